@@ -25,12 +25,13 @@ def _group_cols(df: DataFrame, by):
 
 
 def running_totals(df: DataFrame, by, order: str, sums: dict, tiebreak=(), ranges: int = 64,
-                   with_next: bool = False) -> DataFrame:
+                   with_next: bool = False, with_total: bool = False) -> DataFrame:
     """Add inclusive running sums within each ``by`` group, in ascending (order, *tiebreak).
 
     ``sums`` maps output name -> Column to accumulate. Rows of a group must be
     unique in (order, *tiebreak). With ``with_next``, ``__next`` holds the next
-    greater ``order`` value of the group (null for the last). The broadcast
+    greater ``order`` value of the group (null for the last); with
+    ``with_total``, ``<name>_total`` holds each sum over the whole group. The broadcast
     side holds ``ranges`` cut points per group, so the number of groups must be
     bounded (columns, classes, segments), never rows.
     """
@@ -48,12 +49,15 @@ def running_totals(df: DataFrame, by, order: str, sums: dict, tiebreak=(), range
     offsets = per_range.select(
         *keys, "__rng",
         *[F.coalesce(F.sum(f"__t_{n}").over(below), F.lit(0)).alias(f"__o_{n}") for n in sums],
+        *[F.sum(f"__t_{n}").over(Window.partitionBy(*keys)).alias(f"{n}_total") for n in sums],
         F.lead("__rmin").over(after).alias("__next_rmin"))
     inside = Window.partitionBy(*keys, "__rng").orderBy(order, *tiebreak)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = b.join(F.broadcast(offsets), [*keys, "__rng"])
     cols = [F.col(c) for c in df.columns]
     cols += [(F.sum(f"__v_{n}").over(running) + F.col(f"__o_{n}")).alias(n) for n in sums]
+    if with_total:
+        cols += [F.col(f"{n}_total") for n in sums]
     if with_next:
         cols.append(F.coalesce(F.lead(order).over(inside), F.col("__next_rmin")).alias("__next"))
     out = out.select(*cols)

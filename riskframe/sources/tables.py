@@ -33,13 +33,13 @@ def validate_schema(df: DataFrame, expected: StructType, name: str) -> None:
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Store floating NaN as SQL null, so every aggregate treats it as missing."""
-    exprs = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (DoubleType, FloatType)):
-            exprs.append(F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name))
-        else:
-            exprs.append(F.col(f.name))
-    return df.select(*exprs)
+    fields = df.schema.fields
+    if not any(isinstance(f.dataType, (DoubleType, FloatType)) for f in fields):
+        return df
+    # One SQL projection string per column keeps plan construction to a single call.
+    exprs = [f"nanvl(`{f.name}`, CAST(NULL AS {f.dataType.simpleString()})) AS `{f.name}`"
+             if isinstance(f.dataType, (DoubleType, FloatType)) else f"`{f.name}`" for f in fields]
+    return df.selectExpr(*exprs)
 
 
 def table_path(root: str, name: str) -> str:
