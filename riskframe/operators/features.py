@@ -229,6 +229,9 @@ def sanitized_names(names: list[str]) -> list[tuple[str, str, bool]]:
 
 # ---------------------------------------------------------------- credit features
 
+RATIO_NAMES = ("CREDIT_INCOME_PERCENT", "ANNUITY_INCOME_PERCENT", "CREDIT_TERM", "DAYS_EMPLOYED_PERCENT")
+
+
 @dataclass
 class RatioFeatures:
     """Business ratios, with annuity and days employed median-filled from training rows."""
