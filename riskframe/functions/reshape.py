@@ -10,11 +10,11 @@ def melt(df: DataFrame, columns, keep=(), value_type: str = "double",
          name_col: str = "column_name", value_col: str = "value") -> DataFrame:
     """One row per input row and listed column: ``keep`` columns, column name, value cast to ``value_type``."""
     columns = list(columns)
-    pairs = F.array(*[F.struct(F.lit(c).alias("n"), F.col(f"`{c}`").cast(value_type).alias("v"))
-                      for c in columns])
-    return (df.select(*[F.col(f"`{k}`") for k in keep], F.explode(pairs).alias("__p"))
-              .select(*[F.col(f"`{k}`") for k in keep], F.col("__p.n").alias(name_col),
-                      F.col("__p.v").alias(value_col)))
+    # A map from names to values explodes into far smaller generated code than an
+    # array of structs, which matters for tables with a hundred columns or more.
+    pairs = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),
+                              F.array(*[F.col(f"`{c}`").cast(value_type) for c in columns]))
+    return df.select(*[F.col(f"`{k}`") for k in keep], F.explode(pairs).alias(name_col, value_col))
 
 
 def single_row_to_long(row_df: DataFrame, names, fields: dict, name_col: str = "column_name") -> DataFrame:

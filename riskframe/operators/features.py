@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import col, numeric_columns, safe_ratio, sanitize_name, string_columns
+from riskframe.functions.reshape import melt
 from riskframe.operators.ordered import exact_median_map
 
 
@@ -127,9 +128,8 @@ class BinaryEncoder:
     @classmethod
     def fit(cls, train: DataFrame, columns) -> "BinaryEncoder":
         columns = list(columns)
-        pairs = (train.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), col(c).alias("v"))
-                                                  for c in columns])).alias("p"))
-                      .select("p.c", "p.v").where(F.col("v").isNotNull()).distinct())
+        pairs = (melt(train, columns, value_type="string", name_col="c", value_col="v")
+                      .where(F.col("v").isNotNull()).distinct())
         found = {c: [] for c in columns}
         for r in pairs.groupBy("c").agg(F.slice(F.sort_array(F.collect_set("v")), 1, 3).alias("vs")).collect():
             found[r["c"]] = list(r["vs"])
@@ -158,9 +158,8 @@ class OneHotDropFirst:
     @classmethod
     def fit(cls, train: DataFrame, columns) -> "OneHotDropFirst":
         columns = list(columns)
-        pairs = (train.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), col(c).alias("v"))
-                                                  for c in columns])).alias("p"))
-                      .select("p.c", "p.v").where(F.col("v").isNotNull()).distinct())
+        pairs = (melt(train, columns, value_type="string", name_col="c", value_col="v")
+                      .where(F.col("v").isNotNull()).distinct())
         found = {c: [] for c in columns}
         for r in pairs.groupBy("c").agg(F.sort_array(F.collect_list("v")).alias("vs")).collect():
             found[r["c"]] = list(r["vs"])
@@ -176,10 +175,14 @@ class OneHotDropFirst:
 
     def long(self, df: DataFrame, key: str) -> DataFrame:
         """One row per row and indicator: key, source_column, indicator, value."""
-        structs = [F.struct(F.lit(c).alias("source_column"), F.lit(name).alias("indicator"),
-                            F.coalesce((col(c) == F.lit(v)).cast("double"), F.lit(0.0)).alias("value"))
-                   for c, v, name in self.indicators()]
-        return df.select(col(key), F.explode(F.array(*structs)).alias("__p")).select(key, "__p.*")
+        inds = self.indicators()
+        values = F.map_from_arrays(F.array(*[F.lit(name) for _, _, name in inds]),
+                                   F.array(*[F.coalesce((col(c) == F.lit(v)).cast("double"), F.lit(0.0))
+                                             for c, v, _ in inds]))
+        source = F.map_from_arrays(F.array(*[F.lit(name) for _, _, name in inds]),
+                                   F.array(*[F.lit(c) for c, _, _ in inds]))
+        return (df.select(col(key), F.explode(values).alias("indicator", "value"))
+                  .select(key, F.element_at(source, F.col("indicator")).alias("source_column"), "indicator", "value"))
 
 
 @dataclass

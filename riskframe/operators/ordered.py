@@ -143,9 +143,8 @@ def exact_median_map(df: DataFrame, columns, accuracy: int = 10000) -> dict:
     columns = list(columns)
     if not columns:
         return {}
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("value"))
-        for c in columns])).alias("p")).select("p.column", "p.value")
+    from riskframe.functions.reshape import melt
+    pairs = melt(df, columns, name_col="column", value_col="value")
     rows = exact_quantiles(pairs, ["column"], "value", [0.5], accuracy).collect()
     out = {c: None for c in columns}
     for r in rows:

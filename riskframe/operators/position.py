@@ -82,10 +82,11 @@ def variable_kinds(df: DataFrame, exclude=()) -> list[tuple[str, str]]:
 def available_variables(df: DataFrame, key: str) -> DataFrame:
     """The non-null columns of each row, tagged numeric or categorical."""
     kinds = variable_kinds(df, exclude=(key,))
-    structs = F.array(*[F.struct(F.lit(c).alias("variable"), F.lit(k).alias("kind"),
-                                 col(c).isNotNull().alias("present")) for c, k in kinds])
-    return (df.select(key, F.inline(structs)).where(F.col("present"))
-              .select(key, "variable", "kind"))
+    present = F.map_from_arrays(F.array(*[F.lit(c) for c, _ in kinds]),
+                                F.array(*[col(c).isNotNull() for c, _ in kinds]))
+    kind_of = F.map_from_arrays(F.array(*[F.lit(c) for c, _ in kinds]), F.array(*[F.lit(k) for _, k in kinds]))
+    return (df.select(key, F.explode(present).alias("variable", "present")).where(F.col("present"))
+              .select(key, "variable", F.element_at(kind_of, F.col("variable")).alias("kind")))
 
 
 def bivariate_pairs(df: DataFrame, key: str, x: str, y: str, selected: DataFrame) -> DataFrame:
@@ -181,11 +182,14 @@ def pearson(a, b):
 
 
 def target_correlation(df: DataFrame, label: str, columns, k: int = 15) -> DataFrame:
-    """The k highest and k lowest correlations with the label; undefined ones left out."""
-    y = col(label).cast("double")
-    agg = df.agg(*[pearson(col(c).cast("double"), y).alias(c) for c in columns])
-    long = melt(agg, columns).where(F.col("value").isNotNull() & ~F.isnan("value")).withColumnRenamed("value", "r")
-    sides = long.select("column_name", "r", F.explode(F.array(F.lit("highest"), F.lit("lowest"))).alias("side"))
+    """The k highest and k lowest correlations with the label; undefined ones left out.
+
+    Computed in long form: one small group of regression sums per column.
+    """
+    long = melt(df, columns, keep=[label]).withColumn("__y", col(label).cast("double"))
+    rs = (long.groupBy("column_name").agg(pearson(F.col("value"), F.col("__y")).alias("r"))
+              .where(F.col("r").isNotNull() & ~F.isnan("r")))
+    sides = rs.select("column_name", "r", F.explode(F.array(F.lit("highest"), F.lit("lowest"))).alias("side"))
     order = Window.partitionBy("side").orderBy(
         F.when(F.col("side") == "highest", -F.col("r")).otherwise(F.col("r")), "column_name")
     return (sides.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

@@ -40,15 +40,19 @@ def table_summary(df: DataFrame, name: str) -> DataFrame:
 
 
 def missing_profile(df: DataFrame, name: str, columns=None) -> DataFrame:
-    """Null count and % (1 decimal, half to even) for each column having nulls, in one scan."""
+    """Null count and % (1 decimal, half to even) for each column having nulls, in one scan.
+
+    Cells are counted in long form, grouped by column name, so a hundred
+    columns cost a hundred small groups rather than one huge aggregate.
+    """
     columns = list(columns or df.columns)
-    agg = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count_if(col(c).isNull()).alias(f"{c}__nulls") for c in columns])
-    long = single_row_to_long(agg, columns, {"null_count": "{}__nulls", "rows": "__rows"})
-    return (long.where(F.col("null_count") > 0)
-                .select(F.lit(name).alias("table_name"), "column_name",
-                        F.col("null_count").cast("bigint").alias("null_count"),
-                        F.bround(100.0 * F.col("null_count") / F.col("rows"), 1).alias("null_pct")))
+    long = melt(df, columns, value_type="string")
+    agg = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"),
+                                          F.count_if(F.col("value").isNull()).alias("null_count"))
+    return (agg.where(F.col("null_count") > 0)
+               .select(F.lit(name).alias("table_name"), "column_name",
+                       F.col("null_count").cast("bigint").alias("null_count"),
+                       F.bround(100.0 * F.col("null_count") / F.col("rows"), 1).alias("null_pct")))
 
 
 def nonfinite_profile(df: DataFrame, name: str, columns=None) -> DataFrame:
@@ -57,12 +61,12 @@ def nonfinite_profile(df: DataFrame, name: str, columns=None) -> DataFrame:
     if not columns:
         return df.sparkSession.createDataFrame(
             [], "table_name string, column_name string, pos_inf bigint, neg_inf bigint")
-    agg = df.agg(*[F.count_if(col(c) == F.lit(float("inf"))).alias(f"{c}__pos") for c in columns],
-                 *[F.count_if(col(c) == F.lit(float("-inf"))).alias(f"{c}__neg") for c in columns])
-    long = single_row_to_long(agg, columns, {"pos_inf": "{}__pos", "neg_inf": "{}__neg"})
-    return (long.where((F.col("pos_inf") + F.col("neg_inf")) > 0)
-                .select(F.lit(name).alias("table_name"), "column_name",
-                        F.col("pos_inf").cast("bigint"), F.col("neg_inf").cast("bigint")))
+    long = melt(df, columns)
+    agg = long.groupBy("column_name").agg(
+        F.count_if(F.col("value") == F.lit(float("inf"))).cast("bigint").alias("pos_inf"),
+        F.count_if(F.col("value") == F.lit(float("-inf"))).cast("bigint").alias("neg_inf"))
+    return (agg.where((F.col("pos_inf") + F.col("neg_inf")) > 0)
+               .select(F.lit(name).alias("table_name"), "column_name", "pos_inf", "neg_inf"))
 
 
 def nullity_matrix(df: DataFrame, key: str, blocks: int = 10) -> DataFrame:
@@ -114,28 +118,25 @@ def approx_cardinality_profile(tables: dict, rsd: float = 0.013) -> DataFrame:
 def describe_numeric(df: DataFrame, columns=None) -> DataFrame:
     """Count, mean, sample std, min, exact interpolated quartiles and max per numeric column."""
     columns = list(columns if columns is not None else numeric_columns(df))
-    moments = df.agg(*[e for c in columns for e in (
-        F.count(col(c)).alias(f"{c}__n"), F.avg(col(c)).alias(f"{c}__mean"),
-        F.stddev_samp(col(c)).alias(f"{c}__std"), F.min(col(c)).cast("double").alias(f"{c}__min"),
-        F.max(col(c)).cast("double").alias(f"{c}__max"))])
-    long = single_row_to_long(moments, columns, {"count": "{}__n", "mean": "{}__mean", "std": "{}__std",
-                                                 "min": "{}__min", "max": "{}__max"})
-    quart = exact_quantiles(melt(df, columns), ["column_name"], "value", [0.25, 0.5, 0.75])
-    return (long.join(quart.drop("n"), "column_name", "left")
-                .select("column_name", F.col("count").cast("bigint"), "mean", "std", "min",
-                        F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"),
-                        "max"))
+    long = melt(df, columns)
+    moments = long.groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    quart = exact_quantiles(long, ["column_name"], "value", [0.25, 0.5, 0.75])
+    return (moments.join(quart.drop("n"), "column_name", "left")
+                   .select("column_name", "count", "mean", "std", "min",
+                           F.col("q0").alias("q25"), F.col("q1").alias("q50"), F.col("q2").alias("q75"), "max"))
 
 
 def approx_quartiles(df: DataFrame, name: str, columns=None, accuracy: int = 10000) -> DataFrame:
     """Non-null count and approximate quartiles (rank error about n / accuracy) per numeric column."""
     columns = list(columns if columns is not None else numeric_columns(df))
-    agg = df.agg(*[e for c in columns for e in (
-        F.count(col(c)).alias(f"{c}__n"),
-        F.percentile_approx(col(c).cast("double"), [0.25, 0.5, 0.75], accuracy).alias(f"{c}__q"))])
-    long = single_row_to_long(agg, columns, {"n": "{}__n", "q": "{}__q"})
-    return long.select(F.lit(name).alias("table_name"), "column_name", F.col("n").cast("bigint"),
-                       F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
+    long = melt(df, columns)
+    agg = long.groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("n"),
+        F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("q"))
+    return agg.select(F.lit(name).alias("table_name"), "column_name", "n",
+                      F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75"))
 
 
 def value_counts(df: DataFrame, columns, label: str | None = None) -> DataFrame:
