@@ -9,7 +9,7 @@ from riskframe import presets
 from riskframe.functions.columns import col
 from riskframe.operators import features as fx
 from riskframe.operators.matrix import KEY, FeatureBuild, widen
-from riskframe.session import run_dir
+from riskframe.session import checkpointed, run_dir
 from riskframe.sources.tables import applicants, load
 
 
@@ -92,7 +92,7 @@ def fit_feature_build(spark: SparkSession, root: str) -> tuple[FeatureBuild, Dat
     The widened table is checkpointed to the shared folder, so the several
     fitting passes and the later model fits do not recompute the roll-ups.
     """
-    widened = _widened(spark, root, applicants(spark, root)).checkpoint(eager=True)
+    widened = checkpointed(_widened(spark, root, applicants(spark, root)))
     build = FeatureBuild.fit(widened.where(F.col("TARGET").isNotNull()))
     return build, widened
 

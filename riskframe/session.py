@@ -49,3 +49,9 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/riskframe-out/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Cut lineage by writing ``df`` to the shared checkpoint folder (survives executor loss)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
