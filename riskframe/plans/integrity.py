@@ -72,3 +72,10 @@ def applicant_lookup(spark: SparkSession, root: str) -> DataFrame:
                                 {"in_test": load(spark, root, "application_test"),
                                  "in_train": load(spark, root, "application_train")}, "SK_ID_CURR")
     return out.select("client_id", "in_test", "in_train", F.col("requests").cast("bigint"))
+
+
+def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the raw credit tables and the dictionary, write clean copies, report counts."""
+    from riskframe.session import run_dir
+    from riskframe.sources.ingest import raw_ingest as ingest
+    return ingest(spark, root, run_dir(spark, "raw_ingest"))
