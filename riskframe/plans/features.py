@@ -114,3 +114,48 @@ def scoring_matrix(spark: SparkSession, root: str) -> DataFrame:
     frozen = FeatureBuild.load(spark, f"{out}/state")
     test = load(spark, root, "application_test")
     return frozen.transform(_widened(spark, root, test))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+APPLICANT_AGE_YEARS_SQL = """
+SELECT SK_ID_CURR, abs(DAYS_BIRTH) AS DAYS_BIRTH, abs(DAYS_BIRTH) / 365.0 AS AGE
+FROM (SELECT SK_ID_CURR, DAYS_BIRTH FROM application_train UNION ALL SELECT SK_ID_CURR, DAYS_BIRTH FROM application_test)
+"""
+
+EMPLOYMENT_SENTINEL_FLAGS_SQL = """
+SELECT SK_ID_CURR, nullif(DAYS_EMPLOYED, 365243) AS DAYS_EMPLOYED,
+       coalesce(DAYS_EMPLOYED = 365243, false) AS DAYS_EMPLOYED_ANOM
+FROM (SELECT SK_ID_CURR, DAYS_EMPLOYED FROM application_train UNION ALL
+      SELECT SK_ID_CURR, DAYS_EMPLOYED FROM application_test)
+"""
+
+MINMAX_SCALE_SQL = """
+WITH b AS (SELECT min(AMT_INCOME_TOTAL) a0, max(AMT_INCOME_TOTAL) a1, min(AMT_CREDIT) c0, max(AMT_CREDIT) c1,
+                  min(DAYS_BIRTH) d0, max(DAYS_BIRTH) d1, min(EXT_SOURCE_2) e0, max(EXT_SOURCE_2) e1,
+                  min(CNT_CHILDREN) n0, max(CNT_CHILDREN) n1 FROM application_train),
+apps AS (SELECT SK_ID_CURR, AMT_INCOME_TOTAL, AMT_CREDIT, DAYS_BIRTH, EXT_SOURCE_2, CNT_CHILDREN FROM application_train
+         UNION ALL SELECT SK_ID_CURR, AMT_INCOME_TOTAL, AMT_CREDIT, DAYS_BIRTH, EXT_SOURCE_2, CNT_CHILDREN FROM application_test)
+SELECT SK_ID_CURR,
+  CASE WHEN a1 = a0 THEN CASE WHEN AMT_INCOME_TOTAL IS NOT NULL THEN 0.0 END ELSE (AMT_INCOME_TOTAL - a0) / (a1 - a0) END AS AMT_INCOME_TOTAL,
+  CASE WHEN c1 = c0 THEN CASE WHEN AMT_CREDIT IS NOT NULL THEN 0.0 END ELSE (AMT_CREDIT - c0) / (c1 - c0) END AS AMT_CREDIT,
+  CASE WHEN d1 = d0 THEN CASE WHEN DAYS_BIRTH IS NOT NULL THEN 0.0 END ELSE (DAYS_BIRTH - d0) / (d1 - d0) END AS DAYS_BIRTH,
+  CASE WHEN e1 = e0 THEN CASE WHEN EXT_SOURCE_2 IS NOT NULL THEN 0.0 END ELSE (EXT_SOURCE_2 - e0) / (e1 - e0) END AS EXT_SOURCE_2,
+  CASE WHEN n1 = n0 THEN CASE WHEN CNT_CHILDREN IS NOT NULL THEN 0.0 END ELSE (CNT_CHILDREN - n0) / (n1 - n0) END AS CNT_CHILDREN
+FROM apps, b
+"""
+
+RATIO_FEATURES_SQL = """
+WITH m AS (SELECT quantile_cont(AMT_ANNUITY, 0.5) AS ann,
+                  quantile_cont(nullif(DAYS_EMPLOYED, 365243), 0.5) AS emp FROM application_train),
+apps AS (SELECT SK_ID_CURR, AMT_CREDIT, AMT_INCOME_TOTAL, AMT_ANNUITY, DAYS_EMPLOYED, DAYS_BIRTH FROM application_train
+         UNION ALL SELECT SK_ID_CURR, AMT_CREDIT, AMT_INCOME_TOTAL, AMT_ANNUITY, DAYS_EMPLOYED, DAYS_BIRTH FROM application_test),
+f AS (SELECT SK_ID_CURR, AMT_CREDIT, AMT_INCOME_TOTAL, coalesce(AMT_ANNUITY, m.ann) AS ann,
+             coalesce(nullif(DAYS_EMPLOYED, 365243), m.emp) AS emp, DAYS_BIRTH FROM apps, m)
+SELECT SK_ID_CURR,
+  CAST(AMT_CREDIT AS DOUBLE) / nullif(AMT_INCOME_TOTAL, 0) AS CREDIT_INCOME_PERCENT,
+  CAST(ann AS DOUBLE) / nullif(AMT_INCOME_TOTAL, 0) AS ANNUITY_INCOME_PERCENT,
+  CAST(ann AS DOUBLE) / nullif(AMT_CREDIT, 0) AS CREDIT_TERM,
+  CAST(emp AS DOUBLE) / nullif(DAYS_BIRTH, 0) AS DAYS_EMPLOYED_PERCENT
+FROM f
+"""

@@ -79,3 +79,65 @@ def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     from riskframe.session import run_dir
     from riskframe.sources.ingest import raw_ingest as ingest
     return ingest(spark, root, run_dir(spark, "raw_ingest"))
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+UNION_AUDIT_SQL = """
+WITH stacked AS (
+  SELECT SK_ID_CURR, TARGET, false AS is_test FROM application_train
+  UNION ALL SELECT SK_ID_CURR, NULL, true FROM application_test),
+test_keys AS (SELECT DISTINCT SK_ID_CURR FROM application_test WHERE SK_ID_CURR IS NOT NULL),
+agg AS (
+  SELECT count(*) AS combined_rows,
+         count(*) FILTER (WHERE TARGET IS NOT NULL) AS labelled_rows,
+         count(*) FILTER (WHERE TARGET IS NULL) AS unlabelled_rows,
+         count(*) FILTER (WHERE is_test) AS test_rows,
+         count(*) FILTER (WHERE TARGET IS NULL AND s.SK_ID_CURR NOT IN (SELECT SK_ID_CURR FROM test_keys)
+                          OR TARGET IS NULL AND s.SK_ID_CURR IS NULL) AS unmatched_unlabelled
+  FROM stacked s)
+SELECT CAST(combined_rows AS BIGINT) combined_rows, CAST(labelled_rows AS BIGINT) labelled_rows,
+       CAST(unlabelled_rows AS BIGINT) unlabelled_rows, CAST(test_rows AS BIGINT) test_rows,
+       CAST(unmatched_unlabelled AS BIGINT) unmatched_unlabelled,
+       unlabelled_rows = test_rows AND unmatched_unlabelled = 0 AS consistent
+FROM agg
+"""
+
+COLUMN_DICTIONARY_SQL = """
+SELECT "Row", arg_max(Description, entry_id) AS Description
+FROM column_descriptions WHERE "Row" IS NOT NULL GROUP BY "Row"
+"""
+
+SCORABLE_APPLICANT_IDS_SQL = """
+SELECT DISTINCT CAST(SK_ID_CURR AS BIGINT) AS SK_ID_CURR FROM application_test WHERE SK_ID_CURR IS NOT NULL
+"""
+
+APPLICANT_LOOKUP_SQL = """
+SELECT client_id,
+       client_id IN (SELECT SK_ID_CURR FROM application_test WHERE SK_ID_CURR IS NOT NULL) AS in_test,
+       client_id IN (SELECT SK_ID_CURR FROM application_train WHERE SK_ID_CURR IS NOT NULL) AS in_train,
+       CAST(count(*) AS BIGINT) AS requests
+FROM score_requests WHERE client_id IS NOT NULL GROUP BY client_id
+"""
+
+HISTORY_ORPHANS_SQL = """
+WITH applicants AS (SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test),
+links AS (
+  SELECT 'bureau' AS child_table, 'SK_ID_CURR' AS key_column, 'applicants' AS parent_table,
+         c.SK_ID_CURR AS k, c.SK_ID_CURR IN (SELECT SK_ID_CURR FROM applicants WHERE SK_ID_CURR IS NOT NULL) AS hit
+  FROM bureau c
+  UNION ALL SELECT 'previous_application', 'SK_ID_CURR', 'applicants', c.SK_ID_CURR,
+         c.SK_ID_CURR IN (SELECT SK_ID_CURR FROM applicants WHERE SK_ID_CURR IS NOT NULL) FROM previous_application c
+  UNION ALL SELECT 'bureau_balance', 'SK_ID_BUREAU', 'bureau', c.SK_ID_BUREAU,
+         c.SK_ID_BUREAU IN (SELECT SK_ID_BUREAU FROM bureau WHERE SK_ID_BUREAU IS NOT NULL) FROM bureau_balance c
+  UNION ALL SELECT 'pos_cash_balance', 'SK_ID_PREV', 'previous_application', c.SK_ID_PREV,
+         c.SK_ID_PREV IN (SELECT SK_ID_PREV FROM previous_application WHERE SK_ID_PREV IS NOT NULL) FROM pos_cash_balance c
+  UNION ALL SELECT 'installments_payments', 'SK_ID_PREV', 'previous_application', c.SK_ID_PREV,
+         c.SK_ID_PREV IN (SELECT SK_ID_PREV FROM previous_application WHERE SK_ID_PREV IS NOT NULL) FROM installments_payments c
+  UNION ALL SELECT 'credit_card_balance', 'SK_ID_PREV', 'previous_application', c.SK_ID_PREV,
+         c.SK_ID_PREV IN (SELECT SK_ID_PREV FROM previous_application WHERE SK_ID_PREV IS NOT NULL) FROM credit_card_balance c)
+SELECT child_table, key_column, parent_table, CAST(count(*) AS BIGINT) AS child_rows,
+       CAST(count(*) FILTER (WHERE k IS NOT NULL AND NOT hit) AS BIGINT) AS orphan_rows,
+       CAST(count(DISTINCT k) FILTER (WHERE k IS NOT NULL AND NOT hit) AS BIGINT) AS orphan_keys
+FROM links GROUP BY child_table, key_column, parent_table
+"""

@@ -132,3 +132,73 @@ def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
     csv_sink(build.transform(_widened(spark, root, chosen)), f"{out}/features_csv")
     csv_sink(chosen, f"{out}/raw_csv")
     return sample
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+def _draw_sql(salt: str) -> str:
+    return (f"CAST(CAST('0x' || substr(md5(concat('{salt}', ':', CAST(SK_ID_CURR AS VARCHAR))), 1, 8) AS BIGINT)"
+            " AS DOUBLE) / 4294967296")
+
+
+HOLDOUT_SPLIT_SQL = f"""
+WITH r AS (SELECT SK_ID_CURR, row_number() OVER (ORDER BY {_draw_sql('holdout')}, SK_ID_CURR) AS rk,
+                  count(*) OVER () AS n FROM application_train)
+SELECT SK_ID_CURR, CASE WHEN rk <= ceil(0.3 * n) THEN 'valid' ELSE 'train' END AS part FROM r
+"""
+
+STRATIFIED_FOLDS_SQL = f"""
+SELECT SK_ID_CURR, CAST(TARGET AS INTEGER) AS TARGET,
+       CAST((row_number() OVER (PARTITION BY TARGET ORDER BY {_draw_sql('fold')}, SK_ID_CURR) - 1) % 5 AS INTEGER) AS fold
+FROM application_train
+"""
+
+NUMERIC_POSITION_SQL = """
+WITH long AS (SELECT * FROM (SELECT SK_ID_CURR, CAST(AMT_INCOME_TOTAL AS DOUBLE) AMT_INCOME_TOTAL,
+                               CAST(AMT_CREDIT AS DOUBLE) AMT_CREDIT, CAST(AMT_ANNUITY AS DOUBLE) AMT_ANNUITY,
+                               CAST(DAYS_BIRTH AS DOUBLE) DAYS_BIRTH, CAST(EXT_SOURCE_2 AS DOUBLE) EXT_SOURCE_2
+                        FROM application_test) UNPIVOT INCLUDE NULLS (value FOR variable IN (AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, EXT_SOURCE_2))),
+stats AS (SELECT variable, min(value) pop_min, max(value) pop_max, stddev_samp(value) pop_std,
+                 count(value) n FROM long GROUP BY variable)
+SELECT l.SK_ID_CURR, l.variable, l.value, s.pop_min, s.pop_max, s.pop_std,
+  CASE WHEN l.value IS NULL THEN NULL ELSE
+    50.0 * ((SELECT count(*) FROM long x WHERE x.variable = l.variable AND x.value < l.value)
+          + (SELECT count(*) FROM long x WHERE x.variable = l.variable AND x.value <= l.value)
+          + CASE WHEN (SELECT count(*) FROM long x WHERE x.variable = l.variable AND x.value = l.value) > 0
+                 THEN 1 ELSE 0 END) / s.n END AS percentile
+FROM long l JOIN stats s ON l.variable = s.variable
+"""
+
+CATEGORY_POSITION_SQL = """
+WITH long AS (SELECT * FROM (SELECT SK_ID_CURR, CODE_GENDER, NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, OCCUPATION_TYPE,
+                              NAME_INCOME_TYPE FROM application_test) UNPIVOT INCLUDE NULLS (category FOR variable IN (CODE_GENDER, NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, OCCUPATION_TYPE, NAME_INCOME_TYPE))),
+counts AS (SELECT variable, category, count(*) c FROM long WHERE category IS NOT NULL GROUP BY ALL),
+nn AS (SELECT variable, count(category) n FROM long GROUP BY variable)
+SELECT l.SK_ID_CURR, l.variable, l.category, CAST(c.c AS BIGINT) AS category_count, c.c / nn.n AS share
+FROM long l LEFT JOIN counts c ON l.variable = c.variable AND l.category = c.category
+JOIN nn ON l.variable = nn.variable
+"""
+
+PEER_COMPARISON_SQL = """
+WITH long AS (SELECT * FROM (SELECT SK_ID_CURR, CAST(AMT_INCOME_TOTAL AS DOUBLE) AMT_INCOME_TOTAL,
+                               CAST(AMT_CREDIT AS DOUBLE) AMT_CREDIT, CAST(AMT_ANNUITY AS DOUBLE) AMT_ANNUITY,
+                               CAST(DAYS_BIRTH AS DOUBLE) DAYS_BIRTH, CAST(EXT_SOURCE_2 AS DOUBLE) EXT_SOURCE_2
+                        FROM application_test) UNPIVOT INCLUDE NULLS (value FOR variable IN (AMT_INCOME_TOTAL, AMT_CREDIT, AMT_ANNUITY, DAYS_BIRTH, EXT_SOURCE_2))),
+s AS (SELECT variable, avg(value) pop_mean, quantile_cont(value, 0.5) pop_median FROM long GROUP BY variable)
+SELECT l.SK_ID_CURR, l.variable, l.value, s.pop_mean, s.pop_median, l.value - s.pop_mean AS diff_mean,
+       l.value - s.pop_median AS diff_median
+FROM long l JOIN s ON l.variable = s.variable
+"""
+
+CORRELATION_MATRIX_SQL = """
+WITH t AS (SELECT CAST(TARGET AS DOUBLE) TARGET, EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3,
+                  CAST(DAYS_BIRTH AS DOUBLE) DAYS_BIRTH FROM application_train),
+names AS (SELECT unnest(['TARGET', 'EXT_SOURCE_1', 'EXT_SOURCE_2', 'EXT_SOURCE_3', 'DAYS_BIRTH']) AS n),
+long AS (SELECT * FROM (SELECT row_number() OVER () AS rid, * FROM t) UNPIVOT INCLUDE NULLS (v FOR n IN (TARGET, EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3, DAYS_BIRTH)))
+SELECT a.n AS a, b.n AS b,
+       CASE WHEN regr_sxx(y.v, x.v) > 0 AND regr_syy(y.v, x.v) > 0
+            THEN regr_sxy(y.v, x.v) / sqrt(regr_sxx(y.v, x.v) * regr_syy(y.v, x.v)) END AS r
+FROM names a, names b JOIN long x ON true JOIN long y ON x.rid = y.rid
+WHERE x.n = a.n AND y.n = b.n
+GROUP BY a.n, b.n
+"""

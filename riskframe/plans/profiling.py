@@ -97,3 +97,53 @@ def nonfinite_profile(spark: SparkSession, root: str) -> DataFrame:
     frames = [profile.nonfinite_profile(load(spark, root, t), t) for t in CREDIT_TABLES]
     frames.append(profile.nonfinite_profile(ratio_features(spark, root).drop("SK_ID_CURR"), "ratio_features"))
     return _stack(frames)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+TARGET_RATE_BY_CATEGORY_SQL = """
+WITH long AS (
+  UNPIVOT (SELECT TARGET, NAME_CONTRACT_TYPE, CODE_GENDER, NAME_EDUCATION_TYPE, NAME_HOUSING_TYPE,
+                  NAME_INCOME_TYPE, NAME_FAMILY_STATUS, FLAG_OWN_CAR FROM application_train)
+  ON NAME_CONTRACT_TYPE, CODE_GENDER, NAME_EDUCATION_TYPE, NAME_HOUSING_TYPE, NAME_INCOME_TYPE,
+     NAME_FAMILY_STATUS, FLAG_OWN_CAR
+  INTO NAME column_name VALUE value)
+SELECT column_name, value, CAST(count(*) AS BIGINT) AS rows, 100.0 * avg(TARGET) AS default_pct
+FROM long WHERE value IS NOT NULL GROUP BY column_name, value
+"""
+
+SENTINEL_TARGET_RATE_SQL = """
+SELECT coalesce(DAYS_EMPLOYED = 365243, false) AS is_sentinel, CAST(count(*) AS BIGINT) AS rows,
+       100.0 * avg(TARGET) AS default_pct
+FROM application_train GROUP BY 1
+"""
+
+TARGET_RATE_BY_AGE_BAND_SQL = """
+WITH bands AS (SELECT 20 + 5 * i AS band_lo, 25 + 5 * i AS band_hi FROM range(10) t(i)),
+aged AS (SELECT abs(DAYS_BIRTH) / 365.0 AS age, TARGET FROM application_train)
+SELECT CAST(b.band_lo AS INTEGER) band_lo, CAST(b.band_hi AS INTEGER) band_hi,
+       CAST(count(a.age) AS BIGINT) AS rows, avg(a.TARGET) AS default_rate
+FROM bands b LEFT JOIN aged a ON a.age >= b.band_lo AND a.age < b.band_hi
+GROUP BY b.band_lo, b.band_hi
+"""
+
+TARGET_RATE_BY_HISTORY_SQL = """
+WITH j AS (
+  SELECT 'bureau' AS table_name, b.CREDIT_ACTIVE, b.CREDIT_CURRENCY, t.TARGET
+  FROM bureau b JOIN application_train t ON b.SK_ID_CURR = t.SK_ID_CURR),
+p AS (
+  SELECT 'previous_application' AS table_name, p.NAME_CONTRACT_TYPE, p.NAME_CONTRACT_STATUS,
+         p.NAME_PAYMENT_TYPE, t.TARGET
+  FROM previous_application p JOIN application_train t ON p.SK_ID_CURR = t.SK_ID_CURR),
+long AS (
+  SELECT table_name, column_name, value, TARGET FROM (UNPIVOT j ON CREDIT_ACTIVE, CREDIT_CURRENCY
+         INTO NAME column_name VALUE value)
+  UNION ALL
+  SELECT table_name, column_name, value, TARGET FROM (UNPIVOT p ON NAME_CONTRACT_TYPE, NAME_CONTRACT_STATUS,
+         NAME_PAYMENT_TYPE INTO NAME column_name VALUE value)),
+totals AS (SELECT 'bureau' AS table_name, count(*) AS n FROM j UNION ALL SELECT 'previous_application', count(*) FROM p)
+SELECT l.table_name, column_name, value, CAST(count(*) AS BIGINT) AS history_rows,
+       100.0 * count(*) / any_value(t.n) AS share_pct, 100.0 * avg(TARGET) AS default_pct
+FROM long l JOIN totals t ON l.table_name = t.table_name
+WHERE value IS NOT NULL GROUP BY l.table_name, column_name, value
+"""
