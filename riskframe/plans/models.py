@@ -123,3 +123,90 @@ def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
     filled = MedianImputer.fit(train, SMOTE_COLUMNS).transform(train, keep=[KEY, "TARGET"])
     scaled = MinMaxScaler.fit(filled, SMOTE_COLUMNS).transform(filled, keep=[KEY, "TARGET"])
     return smote(scaled, KEY, SMOTE_COLUMNS, "TARGET", k=5)
+
+
+def _vector_columns(columns, names):
+    from pyspark.ml.functions import vector_to_array
+    arr = vector_to_array(F.col(ml.FEATURES))
+    return [arr[columns.index(n)].alias(n) for n in names]
+
+
+def model_comparison(spark: SparkSession, root: str, parallelism: int = 5) -> DataFrame:
+    """Pooled out-of-fold AUC, accuracy and fit time of five classifiers, without and with SMOTE.
+
+    SMOTE oversamples only the training folds. Neighbours are measured on the
+    scaled external scores, age and credit amount, where an exact search is
+    tractable; the whole feature vector is interpolated with the same draw.
+    """
+    train, _, columns = prepared(spark, root)
+    folds = _folds(spark, root)
+    n = train.count()
+
+    def resample(rows: DataFrame) -> DataFrame:
+        wide = rows.select(KEY, ml.LABEL, ml.FEATURES, *_vector_columns(columns, SMOTE_COLUMNS))
+        out = smote(wide, KEY, SMOTE_COLUMNS, ml.LABEL, k=5, carry=ml.FEATURES)
+        return out.select(KEY, F.col(ml.LABEL).cast("double").alias(ml.LABEL), ml.FEATURES)
+
+    candidates = {
+        "logistic": lambda: ml.logistic(1.0, n * 4 // 5, 1000),
+        "forest": lambda: ml.forest(100, 10),
+        "boosted_depth5": lambda: ml.boosted(100, 5, 0.1),
+        "boosted_31leaf": lambda: ml.boosted(100, 5, 0.1).setMinInstancesPerNode(20),
+    }
+    rows = []
+    for resampling in ("none", "smote"):
+        tagged = train.join(folds.select(KEY, "fold"), KEY)
+        # majority: the most frequent class of each training fold, scored on the held-out fold
+        start = time.perf_counter()
+        parts = []
+        for f in range(5):
+            fit_rows = tagged.where(F.col("fold") != f)
+            if resampling == "smote":
+                fit_rows = resample(fit_rows.drop("fold"))
+            cls = fit_rows.groupBy(ml.LABEL).count().orderBy(F.desc("count"), ml.LABEL).first()[ml.LABEL]
+            parts.append(tagged.where(F.col("fold") == f).select(KEY, ml.LABEL,
+                                                                  F.lit(float(cls == 1.0)).alias("probability")))
+        secs = time.perf_counter() - start
+        scored = parts[0]
+        for p in parts[1:]:
+            scored = scored.unionByName(p)
+        auc, acc = ml.pooled_metrics(scored)
+        rows.append(("majority", resampling, auc, acc, secs))
+        for name, make in candidates.items():
+            scored, secs = ml.out_of_fold(make, train, folds, KEY, 5,
+                                          resample=resample if resampling == "smote" else None,
+                                          parallelism=parallelism)
+            auc, acc = ml.pooled_metrics(scored)
+            rows.append((name, resampling, auc, acc, secs))
+    return spark.createDataFrame(rows, "model string, resampling string, auc double, accuracy double, "
+                                       "fit_seconds double")
+
+
+def random_search(spark: SparkSession, root: str, n_iter: int = 50, seed: int = 42,
+                  parallelism: int = 5) -> DataFrame:
+    """Seeded random search over boosted-tree settings, 5-fold mean AUC per candidate; refits the best.
+
+    Heavy: n_iter x 5 boosted fits. Candidates are drawn without replacement
+    from the grid with a fixed seed.
+    """
+    import random
+    space = [(d, r, t, rs, fs) for d in (3, 5, 10) for r in (0.01, 0.1, 0.2) for t in (100, 200, 300)
+             for rs in (0.7, 0.8, 1.0) for fs in (0.3, 0.7, 1.0)]
+    picks = random.Random(seed).sample(space, min(n_iter, len(space)))
+    train, _, _ = prepared(spark, root)
+    folds = _folds(spark, root)
+    rows = []
+    for d, r, t, rs, fs in picks:
+        scored, secs = ml.out_of_fold(lambda: ml.boosted(t, d, r, rs, fs), train, folds, KEY, 5,
+                                      parallelism=parallelism)
+        _, acc = ml.pooled_metrics(scored)
+        rows.append((d, r, t, rs, fs, ml.per_fold_auc(scored), acc, secs))
+    best = max(rows, key=lambda x: (x[5] if x[5] is not None else -1.0))
+    model = ml.boosted(best[2], best[0], best[1], best[3], best[4]).fit(train)
+    model.write().save(f"{run_dir(spark, 'random_search')}/model")
+    out = spark.createDataFrame(rows, "max_depth int, learning_rate double, n_trees int, row_share double, "
+                                      "feature_share double, mean_auc double, mean_accuracy double, "
+                                      "fit_seconds double")
+    return out.withColumn("is_best", (F.col("max_depth") == best[0]) & (F.col("learning_rate") == best[1])
+                          & (F.col("n_trees") == best[2]) & (F.col("row_share") == best[3])
+                          & (F.col("feature_share") == best[4]))
