@@ -24,8 +24,15 @@ def _group_cols(df: DataFrame, by):
     return df.withColumn(_G, F.lit(0)), [_G]
 
 
+def _largest_group(df: DataFrame, keys) -> int:
+    """Row count of the largest group: one small aggregate, one number to the driver."""
+    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
 def running_totals(df: DataFrame, by, order: str, sums: dict, tiebreak=(), ranges: int = 64,
-                   with_next: bool = False, with_total: bool = False) -> DataFrame:
+                   with_next: bool = False, with_total: bool = False,
+                   task_rows: int = 2_000_000) -> DataFrame:
     """Add inclusive running sums within each ``by`` group, in ascending (order, *tiebreak).
 
     ``sums`` maps output name -> Column to accumulate. Rows of a group must be
@@ -33,13 +40,17 @@ def running_totals(df: DataFrame, by, order: str, sums: dict, tiebreak=(), range
     greater ``order`` value of the group (null for the last); with
     ``with_total``, ``<name>_total`` holds each sum over the whole group. The broadcast
     side holds ``ranges`` cut points per group, so the number of groups must be
-    bounded (columns, classes, segments), never rows.
+    bounded (columns, classes, segments), never rows. Groups are only cut
+    into ranges when the largest holds more than ``task_rows`` rows.
     """
     df, keys = _group_cols(df, by)
-    fracs = [k / ranges for k in range(1, ranges)]
-    cuts = df.groupBy(*keys).agg(F.percentile_approx(F.col(order), fracs, 10000).alias("__cuts"))
-    b = df.join(F.broadcast(cuts), keys).withColumn(
-        "__rng", F.size(F.filter(F.col("__cuts"), lambda x: x < F.col(order)))).drop("__cuts")
+    if _largest_group(df, keys) <= task_rows:
+        b = df.withColumn("__rng", F.lit(0))
+    else:
+        fracs = [k / ranges for k in range(1, ranges)]
+        cuts = df.groupBy(*keys).agg(F.percentile_approx(F.col(order), fracs, 10000).alias("__cuts"))
+        b = df.join(F.broadcast(cuts), keys).withColumn(
+            "__rng", F.size(F.filter(F.col("__cuts"), lambda x: x < F.col(order)))).drop("__cuts")
     for name, expr in sums.items():
         b = b.withColumn(f"__v_{name}", expr)
     per_range = b.groupBy(*keys, "__rng").agg(
@@ -80,12 +91,15 @@ def exact_quantiles(df: DataFrame, by, value: str, probs, accuracy: int = 10000)
     for p in probs:
         fr += [max(0.0, p - slack), min(1.0, p + slack)]
     d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("__v"))
+    if _largest_group(d, keys) < 4 * accuracy:
+        out = _quantiles_whole_groups(df, d, keys, probs)
+        return out.drop(_G) if _G in out.columns else out
     stats = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                  F.percentile_approx("__v", fr, accuracy).alias("__br"))
     bounds = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("n") - 1)
-        # Small groups are resolved whole: below 4 * accuracy rows the approximate
+        # Groups under 4 * accuracy rows are resolved whole: there the approximate
         # rank error can exceed the slack, and such a group fits any task anyway.
         small = F.col("n") < 4 * accuracy
         bounds += [F.when(small, F.lit(float("-inf"))).otherwise(F.col("__br")[2 * i]).alias(f"__lo{i}"),
@@ -134,6 +148,26 @@ def exact_quantiles(df: DataFrame, by, value: str, probs, accuracy: int = 10000)
     return out.drop(_G) if _G in out.columns else out
 
 
+def _quantiles_whole_groups(df: DataFrame, d: DataFrame, keys, probs) -> DataFrame:
+    """Exact quantiles when every group fits one task: rank each group once and pick the order statistics."""
+    w = Window.partitionBy(*keys)
+    ranked = d.select(*keys, "__v", (F.row_number().over(w.orderBy("__v")) - 1).alias("__rn"),
+                      F.count(F.lit(1)).over(w).alias("n"))
+    aggs = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("n") - 1)
+        aggs += [F.max(F.when(F.col("__rn") == F.floor(pos), F.col("__v"))).alias(f"__a{i}"),
+                 F.max(F.when(F.col("__rn") == F.ceil(pos), F.col("__v"))).alias(f"__b{i}"),
+                 F.max(pos - F.floor(pos)).alias(f"__f{i}")]
+    picked = ranked.groupBy(*keys).agg(F.max("n").alias("n"), *aggs)
+    qs = [(F.col(f"__a{i}") + (F.col(f"__b{i}") - F.col(f"__a{i}")) * F.col(f"__f{i}")).alias(f"q{i}")
+          for i in range(len(probs))]
+    groups = df.select(*keys).distinct()
+    return (groups.join(picked.select(*keys, "n", *qs), keys, "left")
+                  .select(*keys, F.coalesce(F.col("n"), F.lit(0)).alias("n"),
+                          *[F.col(f"q{i}") for i in range(len(probs))]))
+
+
 def exact_median_map(df: DataFrame, columns, accuracy: int = 10000) -> dict:
     """Exact median of each column over its non-null values, as {column: median or None}.
 
@@ -143,9 +177,17 @@ def exact_median_map(df: DataFrame, columns, accuracy: int = 10000) -> dict:
     columns = list(columns)
     if not columns:
         return {}
+    from pyspark import StorageLevel
+
     from riskframe.functions.reshape import melt
-    pairs = melt(df, columns, name_col="column", value_col="value")
-    rows = exact_quantiles(pairs, ["column"], "value", [0.5], accuracy).collect()
+    # The stacked values feed several passes (sketch, counts below, bracket); keep them
+    # for the duration of this one collect instead of re-deriving the wide input each time.
+    pairs = (melt(df, columns, name_col="column", value_col="value").where(F.col("value").isNotNull())
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        rows = exact_quantiles(pairs, ["column"], "value", [0.5], accuracy).collect()
+    finally:
+        pairs.unpersist()
     out = {c: None for c in columns}
     for r in rows:
         out[r["column"]] = r["q0"]

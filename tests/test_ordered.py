@@ -11,7 +11,7 @@ def test_running_totals_match_cumsum(spark):
             enumerate(zip(rng.integers(0, 3, 500), rng.integers(0, 60, 500)))]
     df = spark.createDataFrame(rows, "g int, v double, id int")
     out = running_totals(df, ["g"], "v", {"cum": F.lit(1)}, tiebreak=["id"], ranges=8,
-                         with_next=True).collect()
+                         with_next=True, task_rows=10).collect()
     for r in out:
         same = [x for x in rows if x[0] == r.g]
         assert r.cum == sum(1 for x in same if (x[1], x[2]) <= (r.v, r.id))
@@ -24,7 +24,7 @@ def test_running_totals_match_cumsum(spark):
 
 def test_running_totals_without_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 3, 2, 4]], "v double")
-    got = sorted((r.v, r.cum) for r in running_totals(df, [], "v", {"cum": F.col("v")}).collect())
+    got = sorted((r.v, r.cum) for r in running_totals(df, [], "v", {"cum": F.col("v")}, task_rows=2).collect())
     assert got == [(1, 1), (2, 3), (3, 6), (4, 10), (5, 15)]
 
 
@@ -56,3 +56,9 @@ def test_exact_quantiles_bracket_path(spark):
     r = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], accuracy=100).first()
     for i, p in enumerate([0.1, 0.5, 0.9]):
         assert abs(r[f"q{i}"] - float(np.quantile(vals, p))) < 1e-9
+
+
+def test_running_totals_single_range_path(spark):
+    df = spark.createDataFrame([(1, float(v)) for v in [3, 1, 2]], "g int, v double")
+    got = sorted((r.v, r.cum) for r in running_totals(df, ["g"], "v", {"cum": F.lit(1)}).collect())
+    assert got == [(1, 1), (2, 2), (3, 3)]
