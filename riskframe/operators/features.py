@@ -156,10 +156,13 @@ class OneHotDropFirst:
     levels: dict = field(default_factory=dict)
 
     @classmethod
-    def fit(cls, train: DataFrame, columns) -> "OneHotDropFirst":
+    def fit(cls, train: DataFrame, columns, max_levels: int = 10000) -> "OneHotDropFirst":
         columns = list(columns)
         pairs = (melt(train, columns, value_type="string", name_col="c", value_col="v")
                       .where(F.col("v").isNotNull()).distinct())
+        widest = pairs.groupBy("c").count().agg(F.max("count")).first()[0] or 0
+        if widest > max_levels:
+            raise ValueError(f"a column has {widest} levels, above the indicator limit {max_levels}")
         found = {c: [] for c in columns}
         for r in pairs.groupBy("c").agg(F.sort_array(F.collect_list("v")).alias("vs")).collect():
             found[r["c"]] = list(r["vs"])

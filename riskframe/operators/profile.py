@@ -46,9 +46,10 @@ def missing_profile(df: DataFrame, name: str, columns=None) -> DataFrame:
     columns cost a hundred small groups rather than one huge aggregate.
     """
     columns = list(columns or df.columns)
-    long = melt(df, columns, value_type="string")
+    flags = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]), F.array(*[col(c).isNull() for c in columns]))
+    long = df.select(F.explode(flags).alias("column_name", "is_null"))
     agg = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("rows"),
-                                          F.count_if(F.col("value").isNull()).alias("null_count"))
+                                          F.count_if(F.col("is_null")).alias("null_count"))
     return (agg.where(F.col("null_count") > 0)
                .select(F.lit(name).alias("table_name"), "column_name",
                        F.col("null_count").cast("bigint").alias("null_count"),
