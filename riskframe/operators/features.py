@@ -216,9 +216,16 @@ class MinMaxScaler:
         return df.select(*[col(k) for k in keep], *[self.expr(c) for c in self.bounds])
 
 
-def align_schema(df: DataFrame, columns, fill: float = 0.0, keep=()) -> DataFrame:
-    """Reorder to ``columns``, add absent ones as ``fill`` and drop the rest."""
+def align_schema(df: DataFrame, columns, fill: float = 0.0, keep=(), strict: bool = False) -> DataFrame:
+    """Reorder to ``columns``, add absent ones as ``fill`` and drop the rest.
+
+    ``strict`` enforces the layout instead: a missing column is an error.
+    """
     have = set(df.columns)
+    if strict:
+        missing = [c for c in columns if c not in have]
+        if missing:
+            raise ValueError(f"missing model inputs: {missing}")
     return df.select(*[col(k) for k in keep],
                      *[col(c) if c in have else F.lit(fill).cast("double").alias(c) for c in columns])
 

@@ -20,9 +20,12 @@ def similarity(a: str, b: str) -> float:
 
 
 def best_match(names: DataFrame, name_col: str, dictionary: DataFrame, entry_col: str,
-               cutoff: float = 0.6, limit: int = 100000) -> DataFrame:
+               cutoff: float = 0.6, limit: int = 100000, overrides: dict | None = None,
+               fallback: str | None = None) -> DataFrame:
     """(name, match, ratio): the entry of highest ratio (the greater string on ties); match is
-    null below ``cutoff``. ``ratio`` is the best ratio found."""
+    ``fallback`` (null by default) below ``cutoff``. ``ratio`` is the best ratio found.
+    ``overrides`` maps a name straight to its entry (ratio 1.0)."""
+    overrides = dict(overrides or {})
     entries = dictionary.select(F.col(entry_col).alias("e")).where(F.col("e").isNotNull()).distinct()
     n = entries.count()
     if n > limit:
@@ -33,6 +36,10 @@ def best_match(names: DataFrame, name_col: str, dictionary: DataFrame, entry_col
         for pdf in batches:
             out_m, out_r = [], []
             for x in pdf["name"]:
+                if x in overrides:
+                    out_m.append(overrides[x])
+                    out_r.append(1.0)
+                    continue
                 best, best_r = None, -1.0
                 for y in words:
                     # ratio <= 2 min(len) / (len x + len y): skip entries that cannot beat the best
@@ -42,7 +49,7 @@ def best_match(names: DataFrame, name_col: str, dictionary: DataFrame, entry_col
                     r = similarity(x, y)
                     if r > best_r or (r == best_r and best is not None and y > best):
                         best, best_r = y, r
-                out_m.append(best if best is not None and best_r >= cutoff else None)
+                out_m.append(best if best is not None and best_r >= cutoff else fallback)
                 out_r.append(best_r if best is not None else None)
             yield pd.DataFrame({"name": pdf["name"], "match": out_m, "ratio": out_r})
 

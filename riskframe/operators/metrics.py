@@ -131,3 +131,20 @@ def segmented_auc(scored: DataFrame, label: str, score: str, segment: str, overa
     seg = F.explode(F.array(F.lit(overall), F.col(segment))).alias("segment")
     stacked = scored.select(seg, label, score).where(F.col("segment").isNotNull())
     return roc_auc(stacked, label, score, by=["segment"])
+
+
+def scenario_report(scored: DataFrame, label: str, score: str, scenarios: list[tuple]) -> DataFrame:
+    """Confusion counts, cost, accuracy and exact AUC at fixed (threshold, cost_fn, cost_fp) scenarios."""
+    names = [(f"{t}/{a}/{b}", t) for t, a, b in scenarios]
+    c = confusion_counts(scored, label, score, names)
+    costs = F.create_map(*[x for (n, _), (_, a, b) in zip(names, scenarios)
+                           for x in (F.lit(n), F.array(F.lit(int(a)), F.lit(int(b))))])
+    auc = roc_auc(scored, label, score).select(F.col("auc").alias("__auc"))
+    n = F.col("tn") + F.col("fp") + F.col("fn") + F.col("tp")
+    pair = F.element_at(costs, F.col("name"))
+    out = c.select("*", pair[0].alias("cost_fn"), pair[1].alias("cost_fp"))
+    # one-row AUC table: attached by broadcast on a constant key
+    return (out.withColumn("__j", F.lit(1)).join(F.broadcast(auc.withColumn("__j", F.lit(1))), "__j")
+               .select("threshold", F.col("cost_fn").cast("int"), F.col("cost_fp").cast("int"), "tn", "fp", "fn", "tp",
+                       business_cost(F.col("fn"), F.col("fp"), F.col("cost_fn"), F.col("cost_fp")).alias("cost"),
+                       ((F.col("tn") + F.col("tp")) / n).alias("accuracy"), F.col("__auc").alias("auc")))

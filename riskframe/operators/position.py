@@ -128,9 +128,14 @@ def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
                                      "upper_whisker", F.col("outliers").cast("bigint")))
 
 
-def histogram_by_class(df: DataFrame, value, label: str, bins: int = 30) -> DataFrame:
-    """Equal-width counts per class on shared edges from the overall min to max; empty bins kept."""
+def histogram_by_class(df: DataFrame, value, label: str | None, bins: int = 30) -> DataFrame:
+    """Equal-width counts per class on shared edges from the overall min to max; empty bins kept.
+
+    With ``label`` None the whole table is one class (labelled 0).
+    """
     spark = df.sparkSession
+    if label is None:
+        df, label = df.withColumn("__all", F.lit(0)), "__all"
     d = df.select(value.cast("double").alias("__v"), col(label).cast("int").alias(label))
     lo, hi = d.agg(F.min("__v"), F.max("__v")).first()
     if lo is None:
@@ -213,9 +218,24 @@ def value_text(df: DataFrame, name: str):
     return c.cast("string")
 
 
-def entity_card(df: DataFrame, key: str, sections) -> DataFrame:
-    """(key, section, field, value text) per row and field, N/A for missing values."""
+def display_text(df: DataFrame, name: str):
+    """Display form: Y/N flags as yes/no, money as whole amounts with thousands separators."""
+    dtype = df.schema[name].dataType
+    c = col(name)
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.format_number(F.bround(c, 0), 0)
+    if isinstance(dtype, StringType):
+        return F.when(c == "Y", "yes").when(c == "N", "no").otherwise(c)
+    return c.cast("string")
+
+
+def entity_card(df: DataFrame, key: str, sections, display: bool = False) -> DataFrame:
+    """(key, section, field, value text) per row and field, N/A for missing values.
+
+    ``display`` renders flags as yes/no and amounts as whole numbers with separators.
+    """
+    render = display_text if display else value_text
     structs = [F.struct(F.lit(s).alias("section"), F.lit(f).alias("field"),
-                        F.coalesce(value_text(df, f), F.lit("N/A")).alias("value"))
+                        F.coalesce(render(df, f), F.lit("N/A")).alias("value"))
                for s, fields in sections for f in fields]
     return df.select(key, F.inline(F.array(*structs)))

@@ -87,3 +87,21 @@ def column_dictionary(descriptions: DataFrame, name_col: str = "Row", text_col:
     return (descriptions.where(F.col(name_col).isNotNull())
                         .groupBy(name_col)
                         .agg(F.max_by(F.col(text_col), F.col(order_col)).alias(text_col)))
+
+
+def inner_join_suffixed(left: DataFrame, right: DataFrame, on: str,
+                        suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """1:N inner equi-join on ``on``; other column names present on both sides get the suffixes."""
+    clash = (set(left.columns) & set(right.columns)) - {on}
+    lrename = {c: c + suffixes[0] for c in clash}
+    rrename = {c: c + suffixes[1] for c in clash}
+    return left.withColumnsRenamed(lrename).join(right.withColumnsRenamed(rrename), on, "inner")
+
+
+def strict_lookup(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """Rows of the given ids; an id with no row fails the job when the result is computed."""
+    wanted = ids.select(key).where(F.col(key).isNotNull()).distinct()
+    missing = wanted.join(df.select(key), key, "left_anti").limit(1).collect()
+    if missing:
+        raise KeyError(f"unknown id {missing[0][key]}")
+    return entity_lookup(df, key, wanted)
