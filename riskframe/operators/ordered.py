@@ -25,7 +25,7 @@ def _group_cols(df: DataFrame, by):
 
 
 def _largest_group(df: DataFrame, keys) -> int:
-    """Row count of the largest group: one small aggregate, one number to the driver."""
+    """Row count of the largest group: one small aggregate, one number to the Spark driver."""
     top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
     return int(top or 0)
 
@@ -172,7 +172,7 @@ def exact_median_map(df: DataFrame, columns, accuracy: int = 10000) -> dict:
     """Exact median of each column over its non-null values, as {column: median or None}.
 
     The columns are stacked into (column, value) pairs so one job handles them
-    all; only one number per column reaches the driver.
+    all; only one number per column reaches the Spark driver.
     """
     columns = list(columns)
     if not columns:

@@ -116,7 +116,7 @@ def scoring_matrix(spark: SparkSession, root: str) -> DataFrame:
     return frozen.transform(_widened(spark, root, test))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Equivalent SQL (DuckDB dialect, tables registered as views under their names).
 
 APPLICANT_AGE_YEARS_SQL = """
 SELECT SK_ID_CURR, abs(DAYS_BIRTH) AS DAYS_BIRTH, abs(DAYS_BIRTH) / 365.0 AS AGE

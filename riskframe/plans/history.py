@@ -33,7 +33,7 @@ def applicant_history_features(spark: SparkSession, root: str) -> DataFrame:
                       "PREV_APPL_MEAN_INSTALL_MEAN_AMT_PAYMENT")
 
 
-# Reference SQL (DuckDB dialect, tables registered as views) for the instalment slice.
+# Equivalent SQL (DuckDB dialect, tables registered as views) for the instalment slice.
 APPLICANT_HISTORY_FEATURES_SQL = """
 WITH applicants AS (
   SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test),
@@ -49,7 +49,7 @@ SELECT a.SK_ID_CURR, CAST(pa.n AS BIGINT) AS PREVIOUS_APPLICATION_COUNT,
 FROM applicants a LEFT JOIN per_applicant pa ON a.SK_ID_CURR = pa.SK_ID_CURR
 """
 
-# Reference SQL for the bureau roll-up.
+# Equivalent SQL for the bureau roll-up.
 BUREAU_ROLLUP_SQL = """
 WITH applicants AS (
   SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test),

@@ -81,7 +81,7 @@ def raw_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest(spark, root, run_dir(spark, "raw_ingest"))
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Equivalent SQL (DuckDB dialect, tables registered as views under their names).
 
 UNION_AUDIT_SQL = """
 WITH stacked AS (

@@ -134,7 +134,7 @@ def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
     return sample
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Equivalent SQL (DuckDB dialect, tables registered as views under their names).
 
 def _draw_sql(salt: str) -> str:
     return (f"CAST(CAST('0x' || substr(md5(concat('{salt}', ':', CAST(SK_ID_CURR AS VARCHAR))), 1, 8) AS BIGINT)"

@@ -99,7 +99,7 @@ def nonfinite_profile(spark: SparkSession, root: str) -> DataFrame:
     return _stack(frames)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Equivalent SQL (DuckDB dialect, tables registered as views under their names).
 
 TARGET_RATE_BY_CATEGORY_SQL = """
 WITH long AS (

@@ -53,7 +53,7 @@ def test_histogram_without_classes(spark):
 
 
 def test_scenario_report_published_totals(spark):
-    # three published scenario totals: FN and FP counts at the listed costs
+    # scenario totals follow FN * cost_fn + FP * cost_fp
     counts = [(5, 1, 4429, 8150, 30295), (5, 5, 7102, 243, 36725), (15, 5, 5884, 2662, 101570)]
     for cost_fn, cost_fp, fn, fp, total in counts:
         assert fn * cost_fn + fp * cost_fp == total

@@ -92,6 +92,6 @@ def test_neighbours_exact_and_smote_segments(spark):
     for r in out.where("synthetic").collect():
         x = np.array([r.a, r.b])
         # lies on a segment between two minority points
-        assert any(np.allclose(np.cross(q - p, x - p), 0, atol=1e-9) and
+        assert any(abs((q - p)[0] * (x - p)[1] - (q - p)[1] * (x - p)[0]) < 1e-9 and
                    np.dot(x - p, q - p) >= -1e-12 and np.dot(x - q, p - q) >= -1e-12
                    for p in minority for q in minority if not np.array_equal(p, q))
