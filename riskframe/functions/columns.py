@@ -83,3 +83,19 @@ _NON_WORD = re.compile(r"[^\w]", re.UNICODE)
 def sanitize_name(name: str) -> str:
     """Replace each character that is not a Unicode letter, digit or underscore by '_'."""
     return _NON_WORD.sub("_", name)
+
+
+def sql_name(name: str) -> str:
+    """A column name quoted for SQL expression text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A string literal for SQL expression text."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_double(value) -> str:
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    return f"CAST({float(value)!r} AS DOUBLE)" if value == value else "CAST('NaN' AS DOUBLE)"

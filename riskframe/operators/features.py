@@ -14,7 +14,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import col, numeric_columns, safe_ratio, sanitize_name, string_columns
+from riskframe.functions.columns import (col, numeric_columns, safe_ratio, sanitize_name, sql_double, sql_name,
+                                         sql_string, string_columns)
 from riskframe.functions.reshape import melt
 from riskframe.operators.ordered import exact_median_map
 
@@ -112,8 +113,13 @@ class MedianImputer:
         source = col(name) if source is None else source
         return F.coalesce(source.cast("double"), F.lit(self.medians[name])).alias(name)
 
+    def sql(self, name: str) -> str:
+        """The fill as SQL expression text (one string per column keeps wide plans cheap to build)."""
+        q = sql_name(name)
+        return f"coalesce(CAST({q} AS DOUBLE), {sql_double(self.medians[name])}) AS {q}"
+
     def transform(self, df: DataFrame, keep=()) -> DataFrame:
-        return df.select(*[col(k) for k in keep], *[self.expr(c) for c in self.medians])
+        return df.selectExpr(*[sql_name(k) for k in keep], *[self.sql(c) for c in self.medians])
 
 
 @dataclass
@@ -176,6 +182,10 @@ class OneHotDropFirst:
         return [F.coalesce((col(c) == F.lit(v)).cast("double"), F.lit(0.0)).alias(name)
                 for c, v, name in self.indicators()]
 
+    def sql(self) -> list[str]:
+        return [f"coalesce(CAST({sql_name(c)} = {sql_string(v)} AS DOUBLE), 0.0D) AS {sql_name(name)}"
+                for c, v, name in self.indicators()]
+
     def long(self, df: DataFrame, key: str) -> DataFrame:
         """One row per row and indicator: key, source_column, indicator, value."""
         inds = self.indicators()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import presets
-from riskframe.functions.columns import col, numeric_columns
+from riskframe.functions.columns import col, numeric_columns, sql_double, sql_name
 from riskframe.operators import rollup
 from riskframe.operators.features import (BinaryEncoder, MedianImputer, OneHotDropFirst,
                                           PolynomialFeatures, RatioFeatures, load_state, save_state)
@@ -84,20 +84,23 @@ class FeatureBuild:
             base.append(self.binary.expr(c).cast("double").alias(c) if c in presets.BINARY_ENCODED
                         else col(c).cast("double").alias(c))
         label = [col(LABEL)] if LABEL in widened.columns else []
-        return widened.select(
+        narrow = widened.select(
             col(KEY), *label, *base, col("AGE"), col("DAYS_EMPLOYED_ANOM"),
             *[col(c).cast("double").alias(c) for c in history],
             *self.poly.exprs(), *self.ratio.exprs(days_birth=col("__DAYS_BIRTH_STORED")),
-            *self.onehot.exprs())
+            *[col(c) for c in self.onehot.levels])
+        # The indicators are the widest block: build them as SQL text in one call.
+        keep = [sql_name(c) for c in narrow.columns if c not in self.onehot.levels]
+        return narrow.selectExpr(*keep, *self.onehot.sql())
 
     def transform(self, widened: DataFrame) -> DataFrame:
         """Key, label when present, then every feature in the frozen layout, nulls imputed."""
         raw = self._raw_features(widened)
-        label = [col(LABEL).cast("double").alias(LABEL)] if LABEL in raw.columns else []
+        label = [f"CAST({LABEL} AS DOUBLE) AS {LABEL}"] if LABEL in raw.columns else []
         have = set(raw.columns)
-        feats = [self.imputer.expr(c) if c in have else F.lit(self.imputer.medians.get(c, 0.0)).alias(c)
-                 for c in self.columns]
-        return raw.select(col(KEY), *label, *feats)
+        feats = [self.imputer.sql(c) if c in have
+                 else f"{sql_double(self.imputer.medians.get(c, 0.0))} AS {sql_name(c)}" for c in self.columns]
+        return raw.selectExpr(sql_name(KEY), *label, *feats)
 
     def state(self) -> dict:
         return {"ratio": [self.ratio.annuity_median, self.ratio.employed_median, self.ratio.sentinel],
