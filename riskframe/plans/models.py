@@ -150,8 +150,8 @@ def model_comparison(spark: SparkSession, root: str, parallelism: int = 5) -> Da
     candidates = {
         "logistic": lambda: ml.logistic(1.0, n * 4 // 5, 1000),
         "forest": lambda: ml.forest(100, 10),
-        "boosted_depth5": lambda: ml.boosted(100, 5, 0.1),
-        "boosted_31leaf": lambda: ml.boosted(100, 5, 0.1).setMinInstancesPerNode(20),
+        "boosted_depth5": lambda: ml.boosted(100, 5, 0.1, min_leaf_rows=10),
+        "boosted_31leaf": lambda: ml.boosted(100, 5, 0.1, min_leaf_rows=20),
     }
     rows = []
     for resampling in ("none", "smote"):
