@@ -159,3 +159,45 @@ SELECT SK_ID_CURR,
   CAST(emp AS DOUBLE) / nullif(DAYS_BIRTH, 0) AS DAYS_EMPLOYED_PERCENT
 FROM f
 """
+
+MEDIAN_IMPUTE_SQL = """
+WITH m AS (SELECT quantile_cont(AMT_ANNUITY, 0.5) a, quantile_cont(AMT_GOODS_PRICE, 0.5) b,
+                  quantile_cont(EXT_SOURCE_1, 0.5) c, quantile_cont(EXT_SOURCE_2, 0.5) d,
+                  quantile_cont(EXT_SOURCE_3, 0.5) e, quantile_cont(OWN_CAR_AGE, 0.5) f,
+                  quantile_cont(CNT_FAM_MEMBERS, 0.5) g, quantile_cont(DAYS_LAST_PHONE_CHANGE, 0.5) h,
+                  quantile_cont(AMT_REQ_CREDIT_BUREAU_YEAR, 0.5) i, quantile_cont(APARTMENTS_AVG, 0.5) j
+           FROM application_train),
+apps AS (SELECT SK_ID_CURR, AMT_ANNUITY, AMT_GOODS_PRICE, EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3, OWN_CAR_AGE,
+                CNT_FAM_MEMBERS, DAYS_LAST_PHONE_CHANGE, AMT_REQ_CREDIT_BUREAU_YEAR, APARTMENTS_AVG FROM application_train
+         UNION ALL
+         SELECT SK_ID_CURR, AMT_ANNUITY, AMT_GOODS_PRICE, EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3, OWN_CAR_AGE,
+                CNT_FAM_MEMBERS, DAYS_LAST_PHONE_CHANGE, AMT_REQ_CREDIT_BUREAU_YEAR, APARTMENTS_AVG FROM application_test)
+SELECT SK_ID_CURR,
+  CAST(coalesce(AMT_ANNUITY, m.a, 0) AS DOUBLE) AMT_ANNUITY, CAST(coalesce(AMT_GOODS_PRICE, m.b, 0) AS DOUBLE) AMT_GOODS_PRICE,
+  CAST(coalesce(EXT_SOURCE_1, m.c, 0) AS DOUBLE) EXT_SOURCE_1, CAST(coalesce(EXT_SOURCE_2, m.d, 0) AS DOUBLE) EXT_SOURCE_2,
+  CAST(coalesce(EXT_SOURCE_3, m.e, 0) AS DOUBLE) EXT_SOURCE_3, CAST(coalesce(OWN_CAR_AGE, m.f, 0) AS DOUBLE) OWN_CAR_AGE,
+  CAST(coalesce(CNT_FAM_MEMBERS, m.g, 0) AS DOUBLE) CNT_FAM_MEMBERS,
+  CAST(coalesce(DAYS_LAST_PHONE_CHANGE, m.h, 0) AS DOUBLE) DAYS_LAST_PHONE_CHANGE,
+  CAST(coalesce(AMT_REQ_CREDIT_BUREAU_YEAR, m.i, 0) AS DOUBLE) AMT_REQ_CREDIT_BUREAU_YEAR,
+  CAST(coalesce(APARTMENTS_AVG, m.j, 0) AS DOUBLE) APARTMENTS_AVG
+FROM apps, m
+"""
+
+LABEL_ENCODE_BINARY_SQL = """
+WITH apps AS (SELECT SK_ID_CURR, NAME_CONTRACT_TYPE, FLAG_OWN_CAR, FLAG_OWN_REALTY FROM application_train
+              UNION ALL SELECT SK_ID_CURR, NAME_CONTRACT_TYPE, FLAG_OWN_CAR, FLAG_OWN_REALTY FROM application_test),
+lv AS (SELECT min(NAME_CONTRACT_TYPE) a, min(FLAG_OWN_CAR) b, min(FLAG_OWN_REALTY) c FROM application_train)
+SELECT SK_ID_CURR, CAST(NAME_CONTRACT_TYPE <> a AS INTEGER) AS NAME_CONTRACT_TYPE,
+       CAST(FLAG_OWN_CAR <> b AS INTEGER) AS FLAG_OWN_CAR, CAST(FLAG_OWN_REALTY <> c AS INTEGER) AS FLAG_OWN_REALTY
+FROM apps, lv
+"""
+
+AGE_BAND_ASSIGN_SQL = """
+WITH a AS (SELECT SK_ID_CURR, abs(DAYS_BIRTH) / 365.0 AS age FROM
+           (SELECT SK_ID_CURR, DAYS_BIRTH FROM application_train UNION ALL SELECT SK_ID_CURR, DAYS_BIRTH FROM application_test)),
+r AS (SELECT SK_ID_CURR, age, CAST(ceil(age / 5) * 5 AS INTEGER) AS rh, CAST(floor(age / 5) * 5 AS INTEGER) AS ll FROM a)
+SELECT SK_ID_CURR, age,
+       CASE WHEN age > 20 AND age <= 70 THEN '(' || (rh - 5) || ', ' || rh || ']' END AS band_right,
+       CASE WHEN age >= 20 AND age < 70 THEN '[' || ll || ', ' || (ll + 5) || ')' END AS band_left
+FROM r
+"""

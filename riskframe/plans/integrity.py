@@ -141,3 +141,18 @@ SELECT child_table, key_column, parent_table, CAST(count(*) AS BIGINT) AS child_
        CAST(count(DISTINCT k) FILTER (WHERE k IS NOT NULL AND NOT hit) AS BIGINT) AS orphan_keys
 FROM links GROUP BY child_table, key_column, parent_table
 """
+
+KEY_UNIQUENESS_SQL = """
+WITH checks AS (
+  SELECT 'application_train' AS table_name, 'SK_ID_CURR' AS key_column, SK_ID_CURR AS k FROM application_train
+  UNION ALL SELECT 'application_test', 'SK_ID_CURR', SK_ID_CURR FROM application_test
+  UNION ALL SELECT 'applicants', 'SK_ID_CURR', SK_ID_CURR FROM application_train
+  UNION ALL SELECT 'applicants', 'SK_ID_CURR', SK_ID_CURR FROM application_test
+  UNION ALL SELECT 'bureau', 'SK_ID_BUREAU', SK_ID_BUREAU FROM bureau
+  UNION ALL SELECT 'previous_application', 'SK_ID_PREV', SK_ID_PREV FROM previous_application)
+SELECT table_name, key_column, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) - count(k) AS BIGINT) AS null_keys, CAST(count(DISTINCT k) AS BIGINT) AS distinct_keys,
+       CAST(count(k) - count(DISTINCT k) AS BIGINT) AS surplus_rows,
+       count(k) = count(DISTINCT k) AND count(*) = count(k) AS is_unique
+FROM checks GROUP BY table_name, key_column
+"""

@@ -202,3 +202,54 @@ FROM names a, names b JOIN long x ON true JOIN long y ON x.rid = y.rid
 WHERE x.n = a.n AND y.n = b.n
 GROUP BY a.n, b.n
 """
+
+BOX_STATS_SQL = """
+WITH v AS (SELECT NAME_INCOME_TYPE, CAST(AMT_INCOME_TOTAL AS DOUBLE) x FROM application_train
+           WHERE AMT_INCOME_TOTAL IS NOT NULL AND NAME_INCOME_TYPE IS NOT NULL),
+q AS (SELECT NAME_INCOME_TYPE, count(*) n, quantile_cont(x, 0.25) q1, quantile_cont(x, 0.5) median,
+             quantile_cont(x, 0.75) q3 FROM v GROUP BY NAME_INCOME_TYPE)
+SELECT q.NAME_INCOME_TYPE, CAST(n AS BIGINT) n, q1, median, q3,
+       min(x) FILTER (WHERE x >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(x) FILTER (WHERE x <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1)) AS BIGINT) AS outliers
+FROM q JOIN v ON q.NAME_INCOME_TYPE = v.NAME_INCOME_TYPE
+GROUP BY q.NAME_INCOME_TYPE, n, q1, median, q3
+"""
+
+IQR_BANDS_SQL = """
+WITH q AS (SELECT quantile_cont(AMT_ANNUITY, 0.25) q1, quantile_cont(AMT_ANNUITY, 0.75) q3 FROM application_train)
+SELECT SK_ID_CURR, CAST(AMT_ANNUITY AS DOUBLE) AS value,
+       CASE WHEN AMT_ANNUITY IS NULL THEN NULL WHEN AMT_ANNUITY < q1 THEN 'low' WHEN AMT_ANNUITY < q3 THEN 'moderate'
+            WHEN AMT_ANNUITY < q3 + 1.5 * (q3 - q1) THEN 'high' ELSE 'very high' END AS band
+FROM application_train, q
+"""
+
+BIVARIATE_PAIRS_SQL = """
+SELECT SK_ID_CURR, CAST(AMT_INCOME_TOTAL AS DOUBLE) AS x, CAST(AMT_CREDIT AS DOUBLE) AS y,
+       SK_ID_CURR IN (SELECT client_id FROM score_requests
+                      WHERE route = '/client_distribution' AND client_id IS NOT NULL) AS is_selected
+FROM application_test WHERE AMT_INCOME_TOTAL IS NOT NULL AND AMT_CREDIT IS NOT NULL
+"""
+
+HISTOGRAM_BY_CLASS_SQL = """
+WITH a AS (SELECT CAST(TARGET AS INTEGER) AS TARGET, abs(DAYS_BIRTH) / 365.0 AS age FROM application_train),
+e AS (SELECT min(age) lo, max(age) hi, (max(age) - min(age)) / 30.0 AS w FROM a),
+b AS (SELECT TARGET, CASE WHEN w = 0 THEN 0 ELSE least(CAST(floor((age - lo) / w) AS INTEGER), 29) END AS bin
+      FROM a, e WHERE age IS NOT NULL),
+grid AS (SELECT DISTINCT a.TARGET, CAST(g.bin AS INTEGER) AS bin FROM a, range(30) g(bin))
+SELECT grid.TARGET, grid.bin, e.lo + grid.bin * e.w AS lo, e.lo + (grid.bin + 1) * e.w AS hi,
+       CAST(count(b.bin) AS BIGINT) AS count
+FROM grid CROSS JOIN e LEFT JOIN b ON b.TARGET = grid.TARGET AND b.bin = grid.bin
+GROUP BY grid.TARGET, grid.bin, e.lo, e.w
+"""
+
+KDE_BY_CLASS_SQL = """
+WITH v AS (SELECT CAST(TARGET AS INTEGER) AS TARGET, EXT_SOURCE_3 AS x FROM application_train WHERE EXT_SOURCE_3 IS NOT NULL),
+p AS (SELECT TARGET, count(*) n, stddev_samp(x) * pow(count(*), -0.2) AS h, min(x) mn, max(x) mx FROM v GROUP BY TARGET),
+g AS (SELECT TARGET, CAST(i AS INTEGER) AS point, n, h,
+             (mn - 3 * h) + i * ((mx + 3 * h) - (mn - 3 * h)) / 199.0 AS gx FROM p, range(200) r(i))
+SELECT g.TARGET, g.point, g.gx AS x,
+       sum(exp(-pow(g.gx - v.x, 2) / (2 * g.h * g.h))) / (g.n * g.h * sqrt(2 * pi())) AS density
+FROM g JOIN v ON g.TARGET = v.TARGET
+GROUP BY g.TARGET, g.point, g.gx, g.n, g.h
+"""
