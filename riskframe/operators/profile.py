@@ -166,18 +166,24 @@ def target_rate_by_history(history: DataFrame, labels: DataFrame, key: str, colu
                            label: str = "TARGET") -> DataFrame:
     """Share and default rate of each category of a history table, weighted by history row.
 
-    History rows are inner-joined to ``(key, label)``; shares are over all joined rows.
+    History rows are first collapsed to (key, category, rows), so an
+    applicant with a very long history joins as a handful of rows; the
+    collapsed rows are inner-joined to ``(key, label)`` and re-weighted.
+    Shares are over all joined history rows.
     """
-    joined = history.select(key, *[col(c) for c in columns]).join(labels.select(key, label), key)
-    long = melt(joined, columns, keep=[label], value_type="string")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("history_rows"),
-                                                      F.avg(col(label)).alias("__rate"))
+    long = melt(history.where(F.col(key).isNotNull()), columns, keep=[key], value_type="string")
+    per_key = long.groupBy(key, "column_name", "value").agg(F.count(F.lit(1)).alias("__n"))
+    joined = per_key.join(labels.select(key, label), key)
+    counts = joined.groupBy("column_name", "value").agg(
+        F.sum("__n").alias("history_rows"), F.sum(F.col("__n") * col(label)).alias("__pos"),
+        F.sum(F.when(col(label).isNotNull(), F.col("__n"))).alias("__labelled"))
     total = F.sum("history_rows").over(Window.partitionBy("column_name"))
     return (counts.withColumn("__t", total).where(F.col("value").isNotNull())
                   .select(F.lit(name).alias("table_name"), "column_name", "value",
                           F.col("history_rows").cast("bigint"),
                           (100.0 * F.col("history_rows") / F.col("__t")).alias("share_pct"),
-                          (100.0 * F.col("__rate")).alias("default_pct")))
+                          (100.0 * F.try_divide(F.col("__pos"), F.col("__labelled").cast("double")))
+                          .alias("default_pct")))
 
 
 def sentinel_target_rate(df: DataFrame, column: str, sentinel, label: str = "TARGET") -> DataFrame:
