@@ -6,10 +6,8 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DecimalType, DoubleType, FloatType, IntegerType,
-                               LongType, NumericType, ShortType, ByteType, StringType)
+from pyspark.sql.types import BooleanType, DecimalType, DoubleType, FloatType, NumericType, StringType
 
-INTEGER_TYPES = (LongType, IntegerType, ShortType, ByteType)
 FLOAT_TYPES = (DoubleType, FloatType, DecimalType)
 
 
@@ -21,12 +19,6 @@ def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
             and f.name not in skip]
 
 
-def integer_columns(df: DataFrame, exclude=()) -> list[str]:
-    skip = set(exclude)
-    return [f.name for f in df.schema.fields
-            if isinstance(f.dataType, INTEGER_TYPES) and f.name not in skip]
-
-
 def double_columns(df: DataFrame, exclude=()) -> list[str]:
     skip = set(exclude)
     return [f.name for f in df.schema.fields

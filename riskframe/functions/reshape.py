@@ -15,15 +15,3 @@ def melt(df: DataFrame, columns, keep=(), value_type: str = "double",
     pairs = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),
                               F.array(*[F.col(f"`{c}`").cast(value_type) for c in columns]))
     return df.select(*[F.col(f"`{k}`") for k in keep], F.explode(pairs).alias(name_col, value_col))
-
-
-def single_row_to_long(row_df: DataFrame, names, fields: dict, name_col: str = "column_name") -> DataFrame:
-    """Turn a one-row aggregate into one row per name.
-
-    ``fields`` maps output field -> format string over the name, e.g.
-    {"null_count": "{}__nulls"} picks column ``AMT__nulls`` for name ``AMT``.
-    """
-    structs = [F.struct(F.lit(n).alias(name_col),
-                        *[F.col(f"`{fmt.format(n)}`").alias(out) for out, fmt in fields.items()])
-               for n in names]
-    return row_df.select(F.explode(F.array(*structs)).alias("__r")).select("__r.*")

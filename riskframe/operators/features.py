@@ -8,14 +8,13 @@ same applicant gets the same features alone, in a batch, or after reload.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import (col, numeric_columns, safe_ratio, sanitize_name, sql_double, sql_name,
-                                         sql_string, string_columns)
+from riskframe.functions.columns import col, safe_ratio, sanitize_name, sql_double, sql_name, sql_string
 from riskframe.functions.reshape import melt
 from riskframe.operators.ordered import exact_median_map
 
@@ -312,10 +311,6 @@ class PolynomialFeatures:
         return out
 
 
-def state_to_json(obj) -> str:
-    return json.dumps(asdict(obj))
-
-
 def save_state(spark: SparkSession, state: dict, path: str) -> None:
     """Write a small JSON state document as one text file under ``path``."""
     spark.createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.mode("errorifexists").text(path)

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
-from riskframe.functions.columns import (col, double_columns, integer_columns, numeric_columns,
-                                         string_columns)
-from riskframe.functions.reshape import melt, single_row_to_long
+from riskframe.functions.columns import col, double_columns, numeric_columns, string_columns
+from riskframe.functions.reshape import melt
 from riskframe.operators.ordered import exact_quantiles, running_totals
 
 

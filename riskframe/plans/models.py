@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe import presets
-from riskframe.operators import decision, metrics
+from riskframe.operators import decision
 from riskframe.operators import models as ml
 from riskframe.operators import sampling
 from riskframe.operators.features import MedianImputer, MinMaxScaler

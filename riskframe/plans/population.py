@@ -9,7 +9,6 @@ from riskframe import presets
 from riskframe.functions.columns import col, numeric_columns
 from riskframe.operators import position, sampling
 from riskframe.operators.features import days_to_years
-from riskframe.operators.matrix import FeatureBuild
 from riskframe.session import run_dir
 from riskframe.sources.tables import csv_sink, load
 

@@ -7,7 +7,6 @@ Parquet is the interchange format between jobs; ``csv_scan`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 from riskframe.sources.schemas import DECLARED

@@ -2,7 +2,6 @@ import itertools
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from riskframe.operators import explain
 from riskframe.operators.trees import Tree, TreeEnsemble

@@ -68,3 +68,11 @@ def test_csv_round_trip(spark, tmp_path):
     csv_sink(df, path)
     back = csv_scan(spark, [str(tmp_path / "missing"), str(tmp_path / "out")], "*.csv")
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a, b", 2.5), (2, None, None)]
+
+
+def test_select_columns_by_kind_prefix_and_exclusion(spark):
+    from riskframe.functions.columns import select_columns
+    df = spark.createDataFrame([(1, 2.0, "a", True)], "AMT_A long, AMT_B double, NAME string, FLAG boolean")
+    assert select_columns(df, kind="numeric").columns == ["AMT_A", "AMT_B"]
+    assert select_columns(df, prefixes=("AMT_",), exclude=("AMT_B", "absent")).columns == ["AMT_A"]
+    assert select_columns(df, kind="string").columns == ["NAME"]
