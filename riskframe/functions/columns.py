@@ -6,9 +6,8 @@ import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType, DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
-FLOAT_TYPES = (DoubleType, FloatType, DecimalType)
 
 
 def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
