@@ -11,6 +11,8 @@ whole column.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +43,16 @@ def running_totals(df: DataFrame, by, order: str, sums: dict, tiebreak=(), range
     ``with_total``, ``<name>_total`` holds each sum over the whole group. The broadcast
     side holds ``ranges`` cut points per group, so the number of groups must be
     bounded (columns, classes, segments), never rows. Groups are only cut
-    into ranges when the largest holds more than ``task_rows`` rows.
+    into ranges when the largest holds more than ``task_rows`` rows, and then
+    into at least ``ranges`` and at least 2 * largest / task_rows of them.
     """
     df, keys = _group_cols(df, by)
-    if _largest_group(df, keys) <= task_rows:
+    largest = _largest_group(df, keys)
+    if largest <= task_rows:
         b = df.withColumn("__rng", F.lit(0))
     else:
+        # Enough ranges that each holds about half a task's budget of rows.
+        ranges = max(ranges, min(100_000, 2 * math.ceil(largest / task_rows)))
         fracs = [k / ranges for k in range(1, ranges)]
         cuts = df.groupBy(*keys).agg(F.percentile_approx(F.col(order), fracs, 10000).alias("__cuts"))
         b = df.join(F.broadcast(cuts), keys).withColumn(
