@@ -95,3 +95,31 @@ def test_neighbours_exact_and_smote_segments(spark):
         assert any(abs((q - p)[0] * (x - p)[1] - (q - p)[1] * (x - p)[0]) < 1e-9 and
                    np.dot(x - p, q - p) >= -1e-12 and np.dot(x - q, p - q) >= -1e-12
                    for p in minority for q in minority if not np.array_equal(p, q))
+
+
+def test_neighbours_with_heavy_duplicates(spark):
+    rng = np.random.default_rng(13)
+    pts = [(0.5, 0.5)] * 30 + [(0.5, 0.5)] * 0 + [tuple(p) for p in rng.random((25, 2)).round(3)]
+    pts += [(0.2, 0.2)] * 3
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "k long, a double, b double")
+    arr = np.array(pts)
+    nb = nearest_neighbours(df, "k", ["a", "b"], k=5).collect()
+    for i in range(len(pts)):
+        d = np.sqrt(((arr - arr[i]) ** 2).sum(1))
+        d[i] = np.inf
+        want = sorted(range(len(pts)), key=lambda j: (d[j], j))[:5]
+        got = [r.nbr for r in sorted([r for r in nb if r.k == i], key=lambda r: r.rank)]
+        assert got == want, (i, got, want)
+
+
+def test_neighbours_with_distance_ties_on_a_lattice(spark):
+    pts = [(x / 4, y / 4) for x in range(5) for y in range(5)] + [(0.5, 0.5)] * 2
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(pts)], "k long, a double, b double")
+    arr = np.array(pts)
+    nb = nearest_neighbours(df, "k", ["a", "b"], k=5).collect()
+    for i in range(len(pts)):
+        d = np.sqrt(((arr - arr[i]) ** 2).sum(1))
+        d[i] = np.inf
+        want = sorted(range(len(pts)), key=lambda j: (d[j], j))[:5]
+        got = [r.nbr for r in sorted([r for r in nb if r.k == i], key=lambda r: r.rank)]
+        assert got == want, (i, got, want)
