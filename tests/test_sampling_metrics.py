@@ -123,3 +123,15 @@ def test_neighbours_with_distance_ties_on_a_lattice(spark):
         want = sorted(range(len(pts)), key=lambda j: (d[j], j))[:5]
         got = [r.nbr for r in sorted([r for r in nb if r.k == i], key=lambda r: r.rank)]
         assert got == want, (i, got, want)
+
+
+def test_smote_carries_vector_with_same_draw(spark):
+    from pyspark.ml.linalg import Vectors
+    rows = [(i, float(a), float(b), Vectors.dense([float(a), float(b), 1.0]), int(i % 3 == 0))
+            for i, (a, b) in enumerate(np.random.default_rng(3).random((30, 2)))]
+    df = spark.createDataFrame(rows, ["k", "a", "b", "features", "y"])
+    out = smote(df, "k", ["a", "b"], "y", k=5, carry="features")
+    for r in out.where("synthetic").collect():
+        assert abs(r.features[0] - r.a) < 1e-12 and abs(r.features[1] - r.b) < 1e-12 and r.features[2] == 1.0
+    counts = {r.y: r["count"] for r in out.groupBy("y").count().collect()}
+    assert counts[0] == counts[1]
