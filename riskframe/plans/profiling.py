@@ -147,3 +147,33 @@ SELECT l.table_name, column_name, value, CAST(count(*) AS BIGINT) AS history_row
 FROM long l JOIN totals t ON l.table_name = t.table_name
 WHERE value IS NOT NULL GROUP BY l.table_name, column_name, value
 """
+
+# String columns of the application tables, in file order.
+_APPLICATION_STRINGS = ("NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_TYPE_SUITE, "
+                        "NAME_INCOME_TYPE, NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, "
+                        "OCCUPATION_TYPE, WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE, FONDKAPREMONT_MODE, "
+                        "HOUSETYPE_MODE, WALLSMATERIAL_MODE, EMERGENCYSTATE_MODE")
+
+VALUE_COUNTS_SQL = f"""
+WITH s AS (SELECT * FROM (SELECT {_APPLICATION_STRINGS} FROM application_train)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_APPLICATION_STRINGS}))),
+n AS (SELECT count(*) AS rows, count(TARGET) AS labelled FROM application_train),
+strings AS (SELECT column_name, value, CAST(count(*) AS BIGINT) AS count, 100.0 * count(*) / any_value(n.rows) AS pct
+            FROM s, n WHERE value IS NOT NULL GROUP BY column_name, value),
+label AS (SELECT 'TARGET' AS column_name, CAST(TARGET AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS count,
+                 100.0 * count(*) / any_value(n.labelled) AS pct
+          FROM application_train, n WHERE TARGET IS NOT NULL GROUP BY TARGET)
+SELECT * FROM strings UNION ALL SELECT * FROM label
+"""
+
+CARDINALITY_PROFILE_SQL = f"""
+SELECT 'application_train' AS table_name, column_name, CAST(count(DISTINCT value) AS BIGINT) AS distinct_values
+FROM (SELECT * FROM (SELECT {_APPLICATION_STRINGS} FROM application_train)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_APPLICATION_STRINGS})))
+GROUP BY column_name
+UNION ALL
+SELECT 'application_test', column_name, CAST(count(DISTINCT value) AS BIGINT)
+FROM (SELECT * FROM (SELECT {_APPLICATION_STRINGS} FROM application_test)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_APPLICATION_STRINGS})))
+GROUP BY column_name
+"""
