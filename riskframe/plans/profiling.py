@@ -177,3 +177,36 @@ FROM (SELECT * FROM (SELECT {_APPLICATION_STRINGS} FROM application_test)
       UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_APPLICATION_STRINGS})))
 GROUP BY column_name
 """
+
+
+def _per_table(template: str) -> str:
+    return "\nUNION ALL\n".join(template.format(t=t) for t in CREDIT_TABLES)
+
+
+MISSING_PROFILE_SQL = _per_table("""
+SELECT '{t}' AS table_name, column_name, CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS null_count,
+       round_even(100.0 * count(*) FILTER (WHERE value IS NULL) / count(*), 1) AS null_pct
+FROM (SELECT COLUMNS(*)::VARCHAR FROM {t}) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+GROUP BY column_name HAVING count(*) FILTER (WHERE value IS NULL) > 0""")
+
+TABLE_SUMMARY_SQL = _per_table("""
+SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows,
+  CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS INTEGER) AS columns,
+  round_even(100.0 * (SELECT count(*) FROM (SELECT COLUMNS(*)::VARCHAR FROM {t})
+                      UNPIVOT INCLUDE NULLS (value FOR c IN (COLUMNS(*))) WHERE value IS NULL)
+             / ((SELECT count(*) FROM {t}) * (SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}')), 2)
+    AS pct_null_cells,
+  round_even(100.0 * ((SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})))
+             / (SELECT count(*) FROM {t}), 2) AS pct_repeated_rows,
+  CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}' AND data_type IN ('BIGINT', 'INTEGER')) AS INTEGER) AS n_integer,
+  CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}' AND data_type IN ('DOUBLE', 'FLOAT')) AS INTEGER) AS n_double,
+  CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}' AND data_type = 'VARCHAR') AS INTEGER) AS n_string""")
+
+NULLITY_MATRIX_SQL = """
+WITH r AS (SELECT *, CAST(floor(10 * (row_number() OVER (ORDER BY SK_ID_CURR) - 1) / count(*) OVER ()) AS INTEGER) AS block
+           FROM application_train),
+long AS (SELECT block, column_name, value FROM (SELECT block, COLUMNS(* EXCLUDE (block))::VARCHAR FROM r)
+         UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (block)))))
+SELECT block, column_name, CAST(count(*) AS BIGINT) AS rows, count(*) FILTER (WHERE value IS NULL) / count(*) AS null_share
+FROM long GROUP BY block, column_name
+"""
