@@ -31,3 +31,53 @@ def drift_report(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "drift_report")
     report.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# Equivalent SQL (DuckDB dialect, tables registered as views under their names).
+
+_STRINGS = ("NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_TYPE_SUITE, NAME_INCOME_TYPE, "
+            "NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, OCCUPATION_TYPE, WEEKDAY_APPR_PROCESS_START, "
+            "ORGANIZATION_TYPE, FONDKAPREMONT_MODE, HOUSETYPE_MODE, WALLSMATERIAL_MODE, EMERGENCYSTATE_MODE")
+
+DRIFT_JENSEN_SHANNON_SQL = f"""
+WITH b AS (SELECT column_name, value FROM (SELECT {_STRINGS} FROM application_train)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_STRINGS}))),
+c AS (SELECT column_name, value FROM (SELECT {_STRINGS} FROM application_test)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({_STRINGS}))),
+cols AS (SELECT DISTINCT column_name FROM c),
+cb AS (SELECT column_name, value, count(*) n FROM b WHERE value IS NOT NULL GROUP BY ALL),
+cc AS (SELECT column_name, value, count(*) n FROM c WHERE value IS NOT NULL GROUP BY ALL),
+u AS (SELECT coalesce(cb.column_name, cc.column_name) AS column_name, coalesce(cb.n, 0) nb, coalesce(cc.n, 0) nc
+      FROM cb FULL JOIN cc ON cb.column_name = cc.column_name AND cb.value = cc.value),
+t AS (SELECT column_name, sum(nb) tb, sum(nc) tc FROM u GROUP BY column_name),
+s AS (SELECT u.column_name, nb / tb AS p, nc / tc AS q FROM u JOIN t USING (column_name) WHERE tb > 0 AND tc > 0),
+js AS (SELECT column_name,
+              sqrt(greatest(0.5 * sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END)
+                          + 0.5 * sum(CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END), 0)) AS score
+       FROM s GROUP BY column_name)
+SELECT cols.column_name, js.score FROM cols LEFT JOIN js USING (column_name)
+"""
+
+DRIFT_WASSERSTEIN_SQL = f"""
+WITH b AS (SELECT column_name, value FROM (SELECT COLUMNS(* EXCLUDE (SK_ID_CURR, TARGET, {_STRINGS}))::DOUBLE
+                                           FROM application_train)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+c AS (SELECT column_name, value FROM (SELECT COLUMNS(* EXCLUDE (SK_ID_CURR, {_STRINGS}))::DOUBLE FROM application_test)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+cols AS (SELECT DISTINCT column_name FROM c),
+sd AS (SELECT column_name, stddev_pop(value) AS sd FROM b GROUP BY column_name),
+cb AS (SELECT column_name, value, count(*) n FROM b WHERE value IS NOT NULL GROUP BY ALL),
+cc AS (SELECT column_name, value, count(*) n FROM c WHERE value IS NOT NULL GROUP BY ALL),
+u AS (SELECT coalesce(cb.column_name, cc.column_name) AS column_name, coalesce(cb.value, cc.value) AS value,
+             coalesce(cb.n, 0) nb, coalesce(cc.n, 0) nc
+      FROM cb FULL JOIN cc ON cb.column_name = cc.column_name AND cb.value = cc.value),
+r AS (SELECT column_name, value,
+             sum(nb) OVER (PARTITION BY column_name ORDER BY value) AS fb,
+             sum(nc) OVER (PARTITION BY column_name ORDER BY value) AS fc,
+             sum(nb) OVER (PARTITION BY column_name) AS tb, sum(nc) OVER (PARTITION BY column_name) AS tc,
+             lead(value) OVER (PARTITION BY column_name ORDER BY value) AS nxt FROM u),
+a AS (SELECT column_name, sum(coalesce(abs(fb / tb - fc / tc) * (nxt - value), 0)) AS area, max(tb) tb, max(tc) tc
+      FROM r GROUP BY column_name)
+SELECT cols.column_name, CASE WHEN a.tb > 0 AND a.tc > 0 THEN a.area / greatest(coalesce(sd.sd, 0), 0.001) END AS score
+FROM cols LEFT JOIN a USING (column_name) LEFT JOIN sd USING (column_name)
+"""

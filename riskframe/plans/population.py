@@ -252,3 +252,25 @@ SELECT g.TARGET, g.point, g.gx AS x,
 FROM g JOIN v ON g.TARGET = v.TARGET
 GROUP BY g.TARGET, g.point, g.gx, g.n, g.h
 """
+
+TARGET_CORRELATION_SQL = """
+WITH long AS (SELECT y, column_name, value FROM
+                (SELECT CAST(TARGET AS DOUBLE) AS y,
+                        COLUMNS(* EXCLUDE (SK_ID_CURR, TARGET, NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR,
+                                           FLAG_OWN_REALTY, NAME_TYPE_SUITE, NAME_INCOME_TYPE, NAME_EDUCATION_TYPE,
+                                           NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, OCCUPATION_TYPE,
+                                           WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE, FONDKAPREMONT_MODE,
+                                           HOUSETYPE_MODE, WALLSMATERIAL_MODE, EMERGENCYSTATE_MODE))::DOUBLE
+                 FROM application_train)
+              UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (y))))),
+r AS (SELECT column_name,
+             CASE WHEN regr_sxx(y, value) > 0 AND regr_syy(y, value) > 0
+                  THEN regr_sxy(y, value) / sqrt(regr_sxx(y, value) * regr_syy(y, value)) END AS r
+      FROM long GROUP BY column_name),
+ranked AS (SELECT 'highest' AS side, CAST(row_number() OVER (ORDER BY r DESC, column_name) AS INTEGER) AS rank,
+                  column_name, r FROM r WHERE r IS NOT NULL
+           UNION ALL
+           SELECT 'lowest', CAST(row_number() OVER (ORDER BY r ASC, column_name) AS INTEGER), column_name, r
+           FROM r WHERE r IS NOT NULL)
+SELECT side, rank, column_name, r FROM ranked WHERE rank <= 15
+"""

@@ -210,3 +210,13 @@ long AS (SELECT block, column_name, value FROM (SELECT block, COLUMNS(* EXCLUDE
 SELECT block, column_name, CAST(count(*) AS BIGINT) AS rows, count(*) FILTER (WHERE value IS NULL) / count(*) AS null_share
 FROM long GROUP BY block, column_name
 """
+
+DESCRIBE_NUMERIC_SQL = f"""
+WITH long AS (SELECT column_name, value FROM (SELECT COLUMNS(* EXCLUDE ({_APPLICATION_STRINGS}))::DOUBLE
+                                              FROM application_train)
+              UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
+SELECT column_name, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean, stddev_samp(value) AS std,
+       min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
+       quantile_cont(value, 0.75) AS q75, max(value) AS max
+FROM long GROUP BY column_name
+"""
