@@ -274,3 +274,30 @@ ranked AS (SELECT 'highest' AS side, CAST(row_number() OVER (ORDER BY r DESC, co
            FROM r WHERE r IS NOT NULL)
 SELECT side, rank, column_name, r FROM ranked WHERE rank <= 15
 """
+
+_TEST_STRINGS = ("NAME_CONTRACT_TYPE, CODE_GENDER, FLAG_OWN_CAR, FLAG_OWN_REALTY, NAME_TYPE_SUITE, NAME_INCOME_TYPE, "
+                 "NAME_EDUCATION_TYPE, NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, OCCUPATION_TYPE, "
+                 "WEEKDAY_APPR_PROCESS_START, ORGANIZATION_TYPE, FONDKAPREMONT_MODE, HOUSETYPE_MODE, "
+                 "WALLSMATERIAL_MODE, EMERGENCYSTATE_MODE")
+
+AVAILABLE_VARIABLES_SQL = f"""
+SELECT SK_ID_CURR, variable, CASE WHEN variable IN ({', '.join(repr(c) for c in _TEST_STRINGS.split(', '))})
+                                  THEN 'categorical' ELSE 'numeric' END AS kind
+FROM (SELECT SK_ID_CURR, COLUMNS(* EXCLUDE (SK_ID_CURR))::VARCHAR FROM application_test)
+UNPIVOT (value FOR variable IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))
+"""
+
+APPLICANT_CARD_SQL = """
+WITH t AS (SELECT SK_ID_CURR, CODE_GENDER, CAST(CNT_CHILDREN AS VARCHAR) CNT_CHILDREN, FLAG_OWN_CAR, FLAG_OWN_REALTY,
+                  NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, NAME_EDUCATION_TYPE, NAME_INCOME_TYPE, OCCUPATION_TYPE,
+                  CAST(AMT_INCOME_TOTAL AS VARCHAR) AMT_INCOME_TOTAL, NAME_CONTRACT_TYPE,
+                  CAST(AMT_CREDIT AS VARCHAR) AMT_CREDIT, CAST(AMT_ANNUITY AS VARCHAR) AMT_ANNUITY,
+                  CAST(AMT_GOODS_PRICE AS VARCHAR) AMT_GOODS_PRICE FROM application_test)
+SELECT SK_ID_CURR,
+       CASE WHEN field IN ('NAME_CONTRACT_TYPE', 'AMT_CREDIT', 'AMT_ANNUITY', 'AMT_GOODS_PRICE') THEN 'credit'
+            ELSE 'personal' END AS section,
+       field, coalesce(value, 'N/A') AS value
+FROM t UNPIVOT INCLUDE NULLS (value FOR field IN (CODE_GENDER, CNT_CHILDREN, FLAG_OWN_CAR, FLAG_OWN_REALTY,
+     NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, NAME_EDUCATION_TYPE, NAME_INCOME_TYPE, OCCUPATION_TYPE, AMT_INCOME_TOTAL,
+     NAME_CONTRACT_TYPE, AMT_CREDIT, AMT_ANNUITY, AMT_GOODS_PRICE))
+"""
