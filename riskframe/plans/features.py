@@ -201,3 +201,22 @@ SELECT SK_ID_CURR, age,
        CASE WHEN age >= 20 AND age < 70 THEN '[' || ll || ', ' || (ll + 5) || ')' END AS band_left
 FROM r
 """
+
+
+def _polynomial_sql() -> str:
+    inputs = list(presets.POLYNOMIAL_INPUTS)
+    src = {c: (f"abs({c})" if c == "DAYS_BIRTH" else c) for c in inputs}
+    medians = ", ".join(f"quantile_cont(CAST({src[c]} AS DOUBLE), 0.5) AS m_{c}" for c in inputs)
+    filled = ", ".join(f"coalesce(CAST({src[c]} AS DOUBLE), m.m_{c}) AS f_{c}" for c in inputs)
+    terms = ", ".join(" * ".join(f"f_{inputs[i]}" for i in combo) + f' AS "{name}"'
+                      for name, combo in fx.polynomial_terms(inputs, 3))
+    return f"""
+WITH m AS (SELECT {medians} FROM application_train),
+apps AS (SELECT SK_ID_CURR, {', '.join(inputs)} FROM application_train
+         UNION ALL SELECT SK_ID_CURR, {', '.join(inputs)} FROM application_test),
+f AS (SELECT SK_ID_CURR, {filled} FROM apps, m)
+SELECT SK_ID_CURR, 1.0 AS "1", {terms} FROM f
+"""
+
+
+POLYNOMIAL_FEATURES_SQL = _polynomial_sql()
