@@ -81,3 +81,35 @@ a AS (SELECT column_name, sum(coalesce(abs(fb / tb - fc / tc) * (nxt - value), 0
 SELECT cols.column_name, CASE WHEN a.tb > 0 AND a.tc > 0 THEN a.area / greatest(coalesce(sd.sd, 0), 0.001) END AS score
 FROM cols LEFT JOIN a USING (column_name) LEFT JOIN sd USING (column_name)
 """
+
+DRIFT_REPORT_SQL = f"""
+WITH b AS (SELECT column_name, value FROM (SELECT COLUMNS(* EXCLUDE (SK_ID_CURR, TARGET))::VARCHAR FROM application_train)
+           UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+c AS (SELECT column_name, value FROM (SELECT COLUMNS(* EXCLUDE (SK_ID_CURR))::VARCHAR FROM application_test)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+cols AS (SELECT DISTINCT column_name FROM c),
+k AS (SELECT cols.column_name, count(DISTINCT b.value) AS k FROM cols LEFT JOIN b USING (column_name) GROUP BY ALL),
+method AS (SELECT column_name,
+                  CASE WHEN column_name IN ({', '.join(repr(x) for x in _STRINGS.split(', '))}) OR k <= 5
+                       THEN 'jensen_shannon' ELSE 'wasserstein' END AS method FROM k),
+cb AS (SELECT column_name, value, count(*) n FROM b WHERE value IS NOT NULL GROUP BY ALL),
+cc AS (SELECT column_name, value, count(*) n FROM c WHERE value IS NOT NULL GROUP BY ALL),
+u AS (SELECT coalesce(cb.column_name, cc.column_name) AS column_name, coalesce(cb.n, 0) nb, coalesce(cc.n, 0) nc
+      FROM cb FULL JOIN cc ON cb.column_name = cc.column_name AND cb.value = cc.value),
+t AS (SELECT column_name, sum(nb) tb, sum(nc) tc FROM u GROUP BY column_name),
+s AS (SELECT u.column_name, nb / tb AS p, nc / tc AS q FROM u JOIN t USING (column_name) WHERE tb > 0 AND tc > 0),
+js AS (SELECT column_name,
+              sqrt(greatest(0.5 * sum(CASE WHEN p > 0 THEN p * ln(p / ((p + q) / 2)) ELSE 0 END)
+                          + 0.5 * sum(CASE WHEN q > 0 THEN q * ln(q / ((p + q) / 2)) ELSE 0 END), 0)) AS score
+       FROM s GROUP BY column_name),
+ws AS ({DRIFT_WASSERSTEIN_SQL}),
+rows AS (SELECT m.column_name, m.method,
+                CASE WHEN m.method = 'wasserstein' THEN ws.score ELSE js.score END AS score
+         FROM method m LEFT JOIN js USING (column_name) LEFT JOIN ws USING (column_name)),
+flag AS (SELECT *, coalesce(score >= 0.1, false) AS drifted FROM rows)
+SELECT column_name, method, score, drifted,
+       CAST(count(*) FILTER (WHERE drifted) OVER () AS BIGINT) AS n_drifted,
+       count(*) FILTER (WHERE drifted) OVER () / count(*) OVER () AS share_drifted,
+       count(*) FILTER (WHERE drifted) OVER () / count(*) OVER () >= 0.5 AS dataset_drift
+FROM flag
+"""
