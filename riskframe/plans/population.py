@@ -301,3 +301,37 @@ FROM t UNPIVOT INCLUDE NULLS (value FOR field IN (CODE_GENDER, CNT_CHILDREN, FLA
      NAME_FAMILY_STATUS, NAME_HOUSING_TYPE, NAME_EDUCATION_TYPE, NAME_INCOME_TYPE, OCCUPATION_TYPE, AMT_INCOME_TOTAL,
      NAME_CONTRACT_TYPE, AMT_CREDIT, AMT_ANNUITY, AMT_GOODS_PRICE))
 """
+
+POSITION_REQUEST_ANSWERS_SQL = f"""
+WITH req AS (SELECT request_id, arg_min(client_id, received_at) AS client_id, arg_min(variables, received_at) AS variables
+             FROM score_requests WHERE route = '/client_position' GROUP BY request_id),
+asked AS (SELECT DISTINCT request_id, client_id, unnest(variables) AS variable FROM req),
+cols AS (SELECT column_name AS variable,
+                CASE WHEN data_type = 'VARCHAR' THEN 'categorical' ELSE 'numeric' END AS kind
+         FROM information_schema.columns WHERE table_name = 'application_test' AND column_name <> 'SK_ID_CURR'),
+num AS (SELECT SK_ID_CURR, variable, value FROM (SELECT SK_ID_CURR, COLUMNS(* EXCLUDE (SK_ID_CURR, {_TEST_STRINGS}))::DOUBLE
+                                                 FROM application_test)
+        UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (SK_ID_CURR))))),
+vc AS (SELECT variable, value, count(*) AS c FROM num WHERE value IS NOT NULL GROUP BY ALL),
+cum AS (SELECT variable, value, c, sum(c) OVER (PARTITION BY variable ORDER BY value) AS r,
+               sum(c) OVER (PARTITION BY variable) AS n FROM vc),
+pct AS (SELECT num.SK_ID_CURR, num.variable,
+               CASE WHEN num.value IS NOT NULL THEN 50.0 * ((cum.r - cum.c) + cum.r + 1) / cum.n END AS percentile
+        FROM num LEFT JOIN cum ON num.variable = cum.variable AND num.value = cum.value),
+cat AS (SELECT SK_ID_CURR, variable, value FROM (SELECT SK_ID_CURR, {_TEST_STRINGS} FROM application_test)
+        UNPIVOT INCLUDE NULLS (value FOR variable IN ({_TEST_STRINGS}))),
+shr AS (SELECT SK_ID_CURR, variable,
+               CASE WHEN value IS NULL THEN NULL ELSE
+                 count(*) OVER (PARTITION BY variable, value) / count(value) OVER (PARTITION BY variable) END AS share
+        FROM cat),
+known AS (SELECT DISTINCT SK_ID_CURR FROM application_test),
+a AS (SELECT asked.*, cols.kind,
+             CASE WHEN asked.client_id IS NULL OR asked.client_id NOT IN (SELECT SK_ID_CURR FROM known) THEN 'unknown_client'
+                  WHEN cols.kind IS NULL THEN 'unknown_variable' ELSE 'ok' END AS status
+      FROM asked LEFT JOIN cols ON asked.variable = cols.variable)
+SELECT a.request_id, a.variable, a.status, CASE WHEN a.status = 'ok' THEN a.kind END AS kind,
+       CASE WHEN a.status = 'ok' AND a.kind = 'numeric' THEN pct.percentile END AS percentile,
+       CASE WHEN a.status = 'ok' AND a.kind = 'categorical' THEN shr.share END AS share
+FROM a LEFT JOIN pct ON pct.SK_ID_CURR = a.client_id AND pct.variable = a.variable
+       LEFT JOIN shr ON shr.SK_ID_CURR = a.client_id AND shr.variable = a.variable
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -19,7 +20,15 @@ def duck(sql: str, root: str):
     return cols, [tuple(r) for r in cur.fetchall()]
 
 
+def _instant(x):
+    """Timestamps compare as UTC instants whether or not they carry a zone."""
+    if isinstance(x, datetime.datetime) and x.tzinfo is not None:
+        return x.astimezone(datetime.timezone.utc).replace(tzinfo=None)
+    return x
+
+
 def _close(a, b, tol):
+    a, b = _instant(a), _instant(b)
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
@@ -35,7 +44,7 @@ def assert_same(df, sql: str, root: str, tol: float = 1e-9):
     cols, expected = duck(sql, root)
     assert list(df.columns) == cols, (df.columns, cols)
     got = [tuple(r) for r in df.collect()]
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+    key = lambda r: tuple((x is None, str(_instant(x))) for x in r)
     got.sort(key=key)
     expected.sort(key=key)
     assert len(got) == len(expected), (len(got), len(expected))
