@@ -77,3 +77,40 @@ SELECT a.SK_ID_CURR, CAST(p.PREVIOUS_LOANS_COUNT AS BIGINT) AS PREVIOUS_LOANS_CO
   p.* EXCLUDE (SK_ID_CURR, PREVIOUS_LOANS_COUNT)
 FROM applicants a LEFT JOIN per_applicant p ON a.SK_ID_CURR = p.SK_ID_CURR
 """
+
+
+def _numeric_columns(table: str, exclude=()) -> list[str]:
+    """Numeric columns of a declared schema, read from its DDL text (no session needed)."""
+    import re
+
+    from riskframe.sources.schemas import DECLARED
+    return [name for name, kind in re.findall(r"`([^`]+)` (\w+)", DECLARED[table])
+            if kind in ("BIGINT", "INT", "DOUBLE") and name not in exclude]
+
+
+def _previous_rollup_sql() -> str:
+    children = [("credit_card_balance", "CARD_MEAN_"), ("installments_payments", "INSTALL_MEAN_"),
+                ("pos_cash_balance", "POS_MEAN_")]
+    ctes, joins, widened = [], [], []
+    for i, (t, prefix) in enumerate(children):
+        cols = _numeric_columns(t, exclude=("SK_ID_PREV", "SK_ID_CURR"))
+        aggs = ", ".join(f"avg({c}) AS {prefix}{c}" for c in cols)
+        ctes.append(f"c{i} AS (SELECT SK_ID_PREV, {aggs} FROM {t} WHERE SK_ID_PREV IS NOT NULL GROUP BY SK_ID_PREV)")
+        joins.append(f"LEFT JOIN c{i} ON p.SK_ID_PREV = c{i}.SK_ID_PREV")
+        widened += [f"{prefix}{c}" for c in cols]
+    own = _numeric_columns("previous_application", exclude=("SK_ID_CURR",))
+    own_sel = ", ".join(f"p.{c}" for c in own)
+    means = ", ".join(f"avg({c}) AS PREV_APPL_MEAN_{c}" for c in own + widened)
+    return f"""
+WITH applicants AS (SELECT SK_ID_CURR FROM application_train UNION ALL SELECT SK_ID_CURR FROM application_test),
+{', '.join(ctes)},
+w AS (SELECT p.SK_ID_CURR, {own_sel}, {', '.join(widened)} FROM previous_application p {' '.join(joins)}
+      WHERE p.SK_ID_PREV IS NOT NULL),
+g AS (SELECT SK_ID_CURR, count(*) AS n, {means} FROM w WHERE SK_ID_CURR IS NOT NULL GROUP BY SK_ID_CURR)
+SELECT a.SK_ID_CURR, CAST(g.n AS BIGINT) AS PREVIOUS_APPLICATION_COUNT, g.* EXCLUDE (SK_ID_CURR, n)
+FROM applicants a LEFT JOIN g ON a.SK_ID_CURR = g.SK_ID_CURR
+"""
+
+
+# Equivalent SQL for the full earlier-application roll-up, generated from the declared schemas.
+PREVIOUS_ROLLUP_SQL = _previous_rollup_sql()
