@@ -220,3 +220,16 @@ SELECT SK_ID_CURR, 1.0 AS "1", {terms} FROM f
 
 
 POLYNOMIAL_FEATURES_SQL = _polynomial_sql()
+
+_ONE_HOT = ", ".join(presets.ONE_HOT)
+
+ONE_HOT_DROP_FIRST_SQL = f"""
+WITH lv AS (SELECT DISTINCT column_name, value FROM (SELECT {_ONE_HOT} FROM application_train)
+            UNPIVOT (value FOR column_name IN ({_ONE_HOT}))),
+keep AS (SELECT column_name, value FROM lv QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY value) > 1),
+apps AS (SELECT SK_ID_CURR, {_ONE_HOT} FROM application_train UNION ALL SELECT SK_ID_CURR, {_ONE_HOT} FROM application_test),
+along AS (SELECT SK_ID_CURR, column_name, v FROM apps UNPIVOT INCLUDE NULLS (v FOR column_name IN ({_ONE_HOT})))
+SELECT a.SK_ID_CURR, k.column_name AS source_column, k.column_name || '_' || k.value AS indicator,
+       CASE WHEN a.v = k.value THEN 1.0 ELSE 0.0 END AS value
+FROM along a JOIN keep k ON a.column_name = k.column_name
+"""

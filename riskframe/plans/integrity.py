@@ -156,3 +156,14 @@ SELECT table_name, key_column, CAST(count(*) AS BIGINT) AS rows,
        count(k) = count(DISTINCT k) AND count(*) = count(k) AS is_unique
 FROM checks GROUP BY table_name, key_column
 """
+
+RAW_INGEST_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_key_rows,
+       CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS repeated_rows,
+       CAST(count(*) FILTER (WHERE {k} IS NOT NULL) AS BIGINT) AS rows_written
+FROM {t}""" for t, k in [("application_train", "SK_ID_CURR"), ("application_test", "SK_ID_CURR"),
+                          ("bureau", "SK_ID_BUREAU"), ("bureau_balance", "SK_ID_BUREAU"),
+                          ("previous_application", "SK_ID_PREV"), ("pos_cash_balance", "SK_ID_PREV"),
+                          ("installments_payments", "SK_ID_PREV"), ("credit_card_balance", "SK_ID_PREV"),
+                          ("column_descriptions", "entry_id")])

@@ -335,3 +335,9 @@ SELECT a.request_id, a.variable, a.status, CASE WHEN a.status = 'ok' THEN a.kind
 FROM a LEFT JOIN pct ON pct.SK_ID_CURR = a.client_id AND pct.variable = a.variable
        LEFT JOIN shr ON shr.SK_ID_CURR = a.client_id AND shr.variable = a.variable
 """
+
+DASHBOARD_EXTRACT_SQL = f"""
+SELECT SK_ID_CURR, CAST(rk AS INTEGER) AS sample_rank
+FROM (SELECT SK_ID_CURR, row_number() OVER (ORDER BY {_draw_sql('sample')}, SK_ID_CURR) AS rk FROM application_test)
+WHERE rk <= 5000
+"""
