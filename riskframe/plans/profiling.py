@@ -220,3 +220,29 @@ SELECT column_name, CAST(count(value) AS BIGINT) AS count, avg(value) AS mean, s
        quantile_cont(value, 0.75) AS q75, max(value) AS max
 FROM long GROUP BY column_name
 """
+
+
+def _double_columns(table: str) -> list[str]:
+    """Double columns of a declared schema, read from its DDL text."""
+    import re
+
+    from riskframe.sources.schemas import DECLARED
+    return [name for name, kind in re.findall(r"`([^`]+)` (\w+)", DECLARED[table]) if kind == "DOUBLE"]
+
+
+def _nonfinite_sql() -> str:
+    from riskframe.plans.features import RATIO_FEATURES_SQL
+    parts = []
+    sources = [(t, t) for t in CREDIT_TABLES] + [("ratio_features", "ratios")]
+    for name, source in sources:
+        cols = (_double_columns(name) if name != "ratio_features" else
+                ["CREDIT_INCOME_PERCENT", "ANNUITY_INCOME_PERCENT", "CREDIT_TERM", "DAYS_EMPLOYED_PERCENT"])
+        for c in cols:
+            parts.append(f"SELECT '{name}' AS table_name, '{c}' AS column_name, "
+                         f"CAST(count(*) FILTER (WHERE {c} = 'inf'::DOUBLE) AS BIGINT) AS pos_inf, "
+                         f"CAST(count(*) FILTER (WHERE {c} = '-inf'::DOUBLE) AS BIGINT) AS neg_inf FROM {source}")
+    return (f"WITH ratios AS ({RATIO_FEATURES_SQL}),\nall_cols AS (\n" + "\nUNION ALL\n".join(parts)
+            + ")\nSELECT * FROM all_cols WHERE pos_inf + neg_inf > 0\n")
+
+
+NONFINITE_PROFILE_SQL = _nonfinite_sql()

@@ -76,3 +76,11 @@ def test_select_columns_by_kind_prefix_and_exclusion(spark):
     assert select_columns(df, kind="numeric").columns == ["AMT_A", "AMT_B"]
     assert select_columns(df, prefixes=("AMT_",), exclude=("AMT_B", "absent")).columns == ["AMT_A"]
     assert select_columns(df, kind="string").columns == ["NAME"]
+
+
+def test_nonfinite_counts_infinities_only(spark):
+    from riskframe.operators.profile import nonfinite_profile
+    inf = float("inf")
+    df = spark.createDataFrame([(inf, 1.0), (-inf, float("nan")), (inf, None), (1.0, 2.0)], "a double, b double")
+    rows = {r.column_name: (r.pos_inf, r.neg_inf) for r in nonfinite_profile(df, "t").collect()}
+    assert rows == {"a": (2, 1)}
