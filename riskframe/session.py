@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,11 +38,15 @@ def build_session(master: str | None = None, app_name: str = "riskframe",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write tables and cut lineage there, never on a machine-local folder.
+    Jobs write tables and cut lineage there. A local session without the
+    setting gets a folder of its own; on a cluster the setting is needed, as a
+    machine-local folder would not be seen by the other machines.
     """
     path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="riskframe-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
