@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -21,21 +21,59 @@ from riskframe.session import checkpointed
 END_WORDS = 5
 #: Lines from this length on are also compared with one word of difference.
 FUZZY_WORDS = 2 * END_WORDS + 1
+#: Up to so many line digests are sent to every executor, about 30 MB; more are joined by shuffle.
+BROADCAST_LINES = 1_000_000
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _plain(line: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(line), r"[\s\p{Z}]+", " "))
+def plain_lines(text: str, min_words: int) -> Iterator[tuple[int, list[bytes], int]]:
+    """(line number, words in lower case, digest) of each line of at least ``min_words`` words; lines count from 0."""
+    for number, line in enumerate(text.lower().split("\n")):
+        words = [word.encode() for word in line.split()]
+        if len(words) >= min_words:
+            yield number, words, _signed_hash(b" ".join(words))
 
 
-def line_table(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """Return (id, line, plain, words) for every line of at least ``min_words`` words; lines count from 0."""
-    lines = docs.filter(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col).cast("string"), "\n")).alias("line", "raw"))
-    plain = lines.select("id", "line", _plain(F.col("raw")).alias("plain"))
-    words = F.length("plain") - F.length(F.replace("plain", F.lit(" "), F.lit(""))) + 1
-    return plain.withColumn("words", F.when(F.col("plain") == "", 0).otherwise(words)).filter(
-        F.col("words") >= min_words)
+def _signed_hash(data: bytes, seed: int = 0) -> int:
+    value = xxh64_intdigest(data, seed)
+    return value - (1 << 64) if value >> 63 else value
+
+
+def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
+    """Return (id, line, digest, head, tail) per line; the hashes of either end are null for short lines."""
+    names = ["line", "digest", "head", "tail"]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.slice(at, 500)
+                found = []
+                for row, text in enumerate(part.column(1)):
+                    for line, words, digest in plain_lines(text.as_py(), min_words):
+                        ends = (_signed_hash(b" ".join(words[:END_WORDS]), 1), _signed_hash(
+                            b" ".join(words[-END_WORDS:]), 2)) if len(words) >= FUZZY_WORDS else (None, None)
+                        found.append((row, line, digest, *ends))
+                row, *columns = zip(*found) if found else [()] * 5
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(row, pa.int32())),
+                    *(pa.array(c, pa.int32() if n == "line" else pa.int64()) for c, n in zip(columns, names))], ["id", *names])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.mapInArrow(place, f"id {kind}, line int, digest long, head long, tail long")
+
+
+def _line_texts(docs: DataFrame) -> DataFrame:
+    """Return (digest, plain) per line that is long enough for one word of difference."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                found = [(digest, b" ".join(words).decode()) for text in batch.column(1).slice(at, 500)
+                         for _, words, digest in plain_lines(text.as_py(), FUZZY_WORDS)]
+                digest, plain = zip(*found) if found else ((), ())
+                yield pa.RecordBatch.from_arrays([pa.array(digest, pa.int64()), pa.array(plain, pa.string())],
+                                                 ["digest", "plain"])
+
+    return docs.mapInArrow(read, "digest long, plain string")
 
 
 def deletion_keys(words: list[bytes]) -> np.ndarray:
@@ -85,16 +123,18 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["digest", "first", "near"])
 
 
-def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
-    """(digest, near) for each distinct line with an earlier line one edit away; near is that line's place."""
-    ends = lines.filter(F.col("words") >= FUZZY_WORDS).select("digest", F.explode(F.array(
-        F.xxhash64(F.lit(0), F.substring_index("plain", " ", END_WORDS)),
-        F.xxhash64(F.lit(1), F.substring_index("plain", " ", -END_WORDS)))).alias("end"))
+def _near_lines(docs: DataFrame, places: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(digest, near) for each distinct line with an earlier line one edit away; near is that line's place.
+
+    One edit leaves the first or the last five words of a line alone, so only
+    lines that share an end with a different line are looked at word by word.
+    """
+    ends = places.filter("head is not null").select("digest", F.explode(F.array("head", "tail")).alias("end"))
     shared = ends.groupBy("end").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a != b")
-    possible = ends.join(shared.select("end"), "end", "left_semi").select("digest").distinct()
-    places = firsts.join(possible, "digest", "left_semi").select("digest", "first", "first.*")
-    texts = checkpointed(lines.join(places, ["id", "line", "digest"]).select("digest", "first", "plain").dropDuplicates(
-        ["digest"]))
+    possible = checkpointed(ends.join(shared.select("end"), "end", "left_semi").select("digest").distinct())
+    wanted = F.broadcast(possible) if possible.count() <= BROADCAST_LINES else possible
+    plain = _line_texts(docs).join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
+    texts = checkpointed(plain.join(firsts.select("digest", "first"), "digest"))
 
     variants = texts.select("digest", "plain").mapInArrow(_variants, "key long, gap int, digest long")
     met = variants.groupBy("key").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a != b")
@@ -121,17 +161,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts have no lines, rows without an id are left alone, and rows that
     repeat an id count as one document.
     """
-    lines = line_table(docs, id_col, text_col, min_words).withColumn("digest", F.xxhash64("plain"))
-    places = checkpointed(lines.select("id", "line", "digest"))
+    texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    places = checkpointed(_line_places(texts, min_words))
     firsts = checkpointed(places.groupBy("digest").agg(
         F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last")))
-    near = _near_lines(lines, firsts)
+    near = _near_lines(texts, places, firsts)
     drops = firsts.join(near, "digest", "left").filter("near is not null or first != last").select(
         "digest", "first", "near")
     here = F.struct("id", "line")
     again = here != F.col("first")
     kept = F.when(again, F.col("first")).otherwise(F.col("near"))
-    return places.join(drops, "digest").filter(again | F.col("near").isNotNull()).select(
+    return places.select("id", "line", "digest").join(drops, "digest").filter(again | F.col("near").isNotNull()).select(
         "id", "line", kept["id"].alias("kept_id"), kept["line"].alias("kept_line"),
         F.when(again, 0).otherwise(1).alias("edits")).distinct()
 
