@@ -7,7 +7,7 @@ sweep is one aggregate over the rows plus running sums over 91 buckets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordered import running_totals
@@ -59,7 +59,11 @@ def threshold_sweep(scored: DataFrame, label: str, score: str, grid: list[float]
                     .groupBy("bucket").agg(F.count_if("__y").alias("__p"), F.count_if(~F.col("__y")).alias("__n")))
     buckets = spark.range(0, g + 1).select(F.col("id").cast("int").alias("bucket"))
     full = buckets.join(counts, "bucket", "left").fillna(0, ["__p", "__n"])
-    run = running_totals(full, [], "bucket", {"cp": F.col("__p"), "cn": F.col("__n")}, with_total=True)
+    # One row per threshold: a plain window is enough.
+    every = Window.partitionBy(F.lit(0))
+    upto = every.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    run = full.select("bucket", F.sum("__p").over(upto).alias("cp"), F.sum("__n").over(upto).alias("cn"),
+                      F.sum("__p").over(every).alias("cp_total"), F.sum("__n").over(every).alias("cn_total"))
     # Threshold j (0-based) predicts 1 for rows with bucket >= j + 1.
     thresholds = spark.createDataFrame([(j, float(t)) for j, t in enumerate(grid)], "bucket int, threshold double")
     return (thresholds.join(run, "bucket")

@@ -1,21 +1,19 @@
 """Order statistics that stay distributed: running totals and exact quantiles.
 
 A bare ``Window.orderBy`` puts a whole column in one task. ``running_totals``
-instead cuts each group into value ranges at approximate quantiles, runs
-the window inside each range, and adds the totals of the ranges below it
-(a tiny table of groups x ranges). ``exact_quantiles`` brackets each
-target rank with ``percentile_approx`` and resolves the exact order
-statistics from the few rows inside the bracket, so no task ever holds a
-whole column.
+sorts rows into value ranges instead, sums inside each range and adds the
+totals of the ranges below it. ``exact_quantiles`` first reduces the values to
+counts, so a value that most rows share is one row, and reads the quantiles
+off the running counts. Both work the same way at every size.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import checkpointed
+
 _G = "__grp"
 
 
@@ -26,175 +24,79 @@ def _group_cols(df: DataFrame, by):
     return df.withColumn(_G, F.lit(0)), [_G]
 
 
-def _largest_group(df: DataFrame, keys) -> int:
-    """Row count of the largest group: one small aggregate, one number to the Spark driver."""
-    top = df.groupBy(*keys).count().agg(F.max("count")).first()[0]
-    return int(top or 0)
-
-
-def running_totals(df: DataFrame, by, order: str, sums: dict, tiebreak=(), ranges: int = 64,
-                   with_next: bool = False, with_total: bool = False,
-                   task_rows: int = 2_000_000) -> DataFrame:
+def running_totals(df: DataFrame, by, order: str, sums: dict, tiebreak=(), with_next: bool = False,
+                   with_total: bool = False) -> DataFrame:
     """Add inclusive running sums within each ``by`` group, in ascending (order, *tiebreak).
 
     ``sums`` maps output name -> Column to accumulate. Rows of a group must be
-    unique in (order, *tiebreak). With ``with_next``, ``__next`` holds the next
-    greater ``order`` value of the group (null for the last); with
-    ``with_total``, ``<name>_total`` holds each sum over the whole group. The broadcast
-    side holds ``ranges`` cut points per group, so the number of groups must be
-    bounded (columns, classes, segments), never rows. Groups are only cut
-    into ranges when the largest holds more than ``task_rows`` rows, and then
-    into at least ``ranges`` and at least 2 * largest / task_rows of them.
+    unique in (order, *tiebreak). With ``with_next``, ``__next`` holds the
+    ``order`` value of the group's next row (null for the last); with
+    ``with_total``, ``<name>_total`` holds each sum over the whole group.
+    Pass only the columns needed: the ranges are written once to the shared
+    folder, so that their totals and their rows agree.
     """
+    columns = df.columns
     df, keys = _group_cols(df, by)
-    largest = _largest_group(df, keys)
-    if largest <= task_rows:
-        b = df.withColumn("__rng", F.lit(0))
-    else:
-        # Enough ranges that each holds about half a task's budget of rows.
-        ranges = max(ranges, min(100_000, 2 * math.ceil(largest / task_rows)))
-        fracs = [k / ranges for k in range(1, ranges)]
-        cuts = df.groupBy(*keys).agg(F.percentile_approx(F.col(order), fracs, 10000).alias("__cuts"))
-        b = df.join(F.broadcast(cuts), keys).withColumn(
-            "__rng", F.size(F.filter(F.col("__cuts"), lambda x: x < F.col(order)))).drop("__cuts")
-    for name, expr in sums.items():
-        b = b.withColumn(f"__v_{name}", expr)
-    per_range = b.groupBy(*keys, "__rng").agg(
-        *[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums], F.min(order).alias("__rmin"))
-    below = Window.partitionBy(*keys).orderBy("__rng").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*keys).orderBy("__rng")
-    offsets = per_range.select(
-        *keys, "__rng",
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cut = df.select("*", *[expr.alias(f"__v_{n}") for n, expr in sums.items()]) \
+            .repartitionByRange(parts, *keys, order, *tiebreak).withColumn("__part", F.spark_partition_id())
+    cut = checkpointed(cut)
+    totals = cut.groupBy(*keys, "__part").agg(
+        *[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums], F.min(order).alias("__least"))
+    group = Window.partitionBy(*keys)
+    below = group.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(k).alias(f"__k_{k}") for k in keys], F.col("__part").alias("__of"),
         *[F.coalesce(F.sum(f"__t_{n}").over(below), F.lit(0)).alias(f"__o_{n}") for n in sums],
-        *[F.sum(f"__t_{n}").over(Window.partitionBy(*keys)).alias(f"{n}_total") for n in sums],
-        F.lead("__rmin").over(after).alias("__next_rmin"))
-    inside = Window.partitionBy(*keys, "__rng").orderBy(order, *tiebreak)
+        *[F.sum(f"__t_{n}").over(group).alias(f"{n}_total") for n in sums],
+        F.lead("__least").over(group.orderBy("__part")).alias("__next_least"))
+    match = F.col("__part") == F.col("__of")
+    for k in keys:
+        match &= F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    inside = Window.partitionBy(*keys, "__part").orderBy(order, *tiebreak)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = b.join(F.broadcast(offsets), [*keys, "__rng"])
-    cols = [F.col(c) for c in df.columns]
-    cols += [(F.sum(f"__v_{n}").over(running) + F.col(f"__o_{n}")).alias(n) for n in sums]
+    out = [F.col(c) for c in columns]
+    out += [(F.sum(f"__v_{n}").over(running) + F.col(f"__o_{n}")).alias(n) for n in sums]
     if with_total:
-        cols += [F.col(f"{n}_total") for n in sums]
+        out += [F.col(f"{n}_total") for n in sums]
     if with_next:
-        cols.append(F.coalesce(F.lead(order).over(inside), F.col("__next_rmin")).alias("__next"))
-    out = out.select(*cols)
-    return out.drop(_G) if _G in out.columns else out
+        out.append(F.coalesce(F.lead(order).over(inside), F.col("__next_least")).alias("__next"))
+    return cut.join(offsets, match).select(*out)
 
 
-def exact_quantiles(df: DataFrame, by, value: str, probs, accuracy: int = 10000) -> DataFrame:
+def exact_quantiles(df: DataFrame, by, value: str, probs) -> DataFrame:
     """Exact quantiles by linear interpolation at position p * (n - 1) of the non-null values.
 
     One row per ``by`` group: ``n`` and ``q0, q1, ...`` for ``probs`` (null when
-    n = 0 for a group that has only nulls). Each target rank is bracketed by
-    ``percentile_approx`` with slack 3 / accuracy; only rows inside a bracket
-    are ranked, in windows of about 6 n / accuracy rows each; groups under
-    4 * accuracy rows are ranked whole.
+    n = 0 for a group that has only nulls).
     """
     df, keys = _group_cols(df, by)
-    probs = list(probs)
-    slack = 3.0 / accuracy
-    fr = []
-    for p in probs:
-        fr += [max(0.0, p - slack), min(1.0, p + slack)]
-    d = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("__v"))
-    if _largest_group(d, keys) < 4 * accuracy:
-        out = _quantiles_whole_groups(df, d, keys, probs)
-        return out.drop(_G) if _G in out.columns else out
-    stats = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                 F.percentile_approx("__v", fr, accuracy).alias("__br"))
-    bounds = []
+    tally = df.groupBy(*keys, F.col(value).cast("double").alias("__v")).agg(F.count("*").alias("__c"))
+    # Nulls stay as rows that count nothing, so that groups of nulls keep their place.
+    tally = tally.withColumn("__c", F.when(F.col("__v").isNull(), 0).otherwise(F.col("__c")))
+    run = running_totals(tally, keys, "__v", {"__upto": F.col("__c")}, with_total=True)
+    n, found = F.max("__upto_total"), []
     for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("n") - 1)
-        # Groups under 4 * accuracy rows are resolved whole: there the approximate
-        # rank error can exceed the slack, and such a group fits any task anyway.
-        small = F.col("n") < 4 * accuracy
-        bounds += [F.when(small, F.lit(float("-inf"))).otherwise(F.col("__br")[2 * i]).alias(f"__lo{i}"),
-                   F.when(small, F.lit(float("inf"))).otherwise(F.col("__br")[2 * i + 1]).alias(f"__hi{i}"),
-                   F.floor(pos).alias(f"__k0_{i}"), F.ceil(pos).alias(f"__k1_{i}"),
-                   (pos - F.floor(pos)).alias(f"__fr{i}")]
-    stats = stats.select(*keys, "n", *bounds)
-    j = d.join(F.broadcast(stats), keys)
-    below = j.groupBy(*keys).agg(*[F.count_if(F.col("__v") < F.col(f"__lo{i}")).alias(f"__below{i}")
-                                   for i in range(len(probs))])
-    tagged = F.array(*[F.struct(F.lit(i).alias("i"),
-                                ((F.col("__v") >= F.col(f"__lo{i}")) & (F.col("__v") <= F.col(f"__hi{i}"))).alias("hit"))
-                       for i in range(len(probs))])
-    inb = (j.select(*keys, "__v", F.explode(F.filter(tagged, lambda s: s["hit"])).alias("__t"))
-             .select(*keys, "__v", F.col("__t.i").alias("__i")))
-    w = Window.partitionBy(*keys, "__i").orderBy("__v")
-    inb = inb.withColumn("__rn", F.row_number().over(w))
-    inb = inb.join(F.broadcast(stats), keys).join(below, keys)
-    rank = F.lit(0)
-    k0 = F.lit(0)
-    k1 = F.lit(0)
-    frac = F.lit(0.0)
-    for i in range(len(probs)):
-        hit = F.col("__i") == i
-        rank = F.when(hit, F.col(f"__below{i}") + F.col("__rn") - 1).otherwise(rank)
-        k0 = F.when(hit, F.col(f"__k0_{i}")).otherwise(k0)
-        k1 = F.when(hit, F.col(f"__k1_{i}")).otherwise(k1)
-        frac = F.when(hit, F.col(f"__fr{i}")).otherwise(frac)
-    picked = (inb.select(*keys, "__i", "__v", rank.alias("__rank"), k0.alias("__k0"),
-                         k1.alias("__k1"), frac.alias("__frac"))
-                 .groupBy(*keys, "__i")
-                 .agg(F.max(F.when(F.col("__rank") == F.col("__k0"), F.col("__v"))).alias("__v0"),
-                      F.max(F.when(F.col("__rank") == F.col("__k1"), F.col("__v"))).alias("__v1"),
-                      F.first("__frac").alias("__frac")))
-    checked = picked.select(
-        *keys, "__i",
-        F.when(F.col("__v0").isNull() | F.col("__v1").isNull(),
-               F.raise_error(F.lit("quantile bracket missed its rank")))
-         .otherwise(F.col("__v0") + (F.col("__v1") - F.col("__v0")) * F.col("__frac")).alias("__q"))
-    wide = checked.groupBy(*keys).agg(*[F.max(F.when(F.col("__i") == i, F.col("__q"))).alias(f"q{i}")
-                                        for i in range(len(probs))])
-    groups = df.select(*keys).distinct()
-    out = (groups.join(stats.select(*keys, "n"), keys, "left").join(wide, keys, "left")
-                 .select(*keys, F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-                         *[F.col(f"q{i}") for i in range(len(probs))]))
-    return out.drop(_G) if _G in out.columns else out
-
-
-def _quantiles_whole_groups(df: DataFrame, d: DataFrame, keys, probs) -> DataFrame:
-    """Exact quantiles when every group fits one task: rank each group once and pick the order statistics."""
-    w = Window.partitionBy(*keys)
-    ranked = d.select(*keys, "__v", (F.row_number().over(w.orderBy("__v")) - 1).alias("__rn"),
-                      F.count(F.lit(1)).over(w).alias("n"))
-    aggs = []
-    for i, p in enumerate(probs):
-        pos = F.lit(p) * (F.col("n") - 1)
-        aggs += [F.max(F.when(F.col("__rn") == F.floor(pos), F.col("__v"))).alias(f"__a{i}"),
-                 F.max(F.when(F.col("__rn") == F.ceil(pos), F.col("__v"))).alias(f"__b{i}"),
-                 F.max(pos - F.floor(pos)).alias(f"__f{i}")]
-    picked = ranked.groupBy(*keys).agg(F.max("n").alias("n"), *aggs)
-    qs = [(F.col(f"__a{i}") + (F.col(f"__b{i}") - F.col(f"__a{i}")) * F.col(f"__f{i}")).alias(f"q{i}")
-          for i in range(len(probs))]
-    groups = df.select(*keys).distinct()
-    return (groups.join(picked.select(*keys, "n", *qs), keys, "left")
-                  .select(*keys, F.coalesce(F.col("n"), F.lit(0)).alias("n"),
-                          *[F.col(f"q{i}") for i in range(len(probs))]))
-
-
-def exact_median_map(df: DataFrame, columns, accuracy: int = 10000) -> dict:
+        at = F.lit(p) * (F.col("__upto_total") - 1)
+        for name, rank in (("a", F.floor(at)), ("b", F.ceil(at))):
+            here = (F.col("__upto") > rank) & (F.col("__upto") - F.col("__c") <= rank)
+            found.append(F.max(F.when(here, F.col("__v"))).alias(f"__{name}{i}"))
+        found.append(F.max(at - F.floor(at)).alias(f"__f{i}"))
+    picked = run.groupBy(*keys).agg(n.alias("n"), *found)
+    return picked.select(*[k for k in keys if k != _G], "n", *[
+        (F.col(f"__a{i}") + (F.col(f"__b{i}") - F.col(f"__a{i}")) * F.col(f"__f{i}")).alias(f"q{i}")
+        for i in range(len(probs))])
+
+
+def exact_median_map(df: DataFrame, columns) -> dict:
     """Exact median of each column over its non-null values, as {column: median or None}.
 
     The columns are stacked into (column, value) pairs so one job handles them
     all; only one number per column reaches the Spark driver.
     """
+    from riskframe.functions.reshape import melt
     columns = list(columns)
     if not columns:
         return {}
-    from pyspark import StorageLevel
-
-    from riskframe.functions.reshape import melt
-    # The stacked values feed several passes (sketch, counts below, bracket); keep them
-    # for the duration of this one collect instead of re-deriving the wide input each time.
-    pairs = (melt(df, columns, name_col="column", value_col="value").where(F.col("value").isNotNull())
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        rows = exact_quantiles(pairs, ["column"], "value", [0.5], accuracy).collect()
-    finally:
-        pairs.unpersist()
-    out = {c: None for c in columns}
-    for r in rows:
-        out[r["column"]] = r["q0"]
-    return out
+    rows = exact_quantiles(melt(df, columns, name_col="column", value_col="value"), ["column"], "value", [0.5]).collect()
+    return {c: None for c in columns} | {r["column"]: r["q0"] for r in rows}

@@ -72,11 +72,14 @@ def nonfinite_profile(df: DataFrame, name: str, columns=None) -> DataFrame:
 def nullity_matrix(df: DataFrame, key: str, blocks: int = 10) -> DataFrame:
     """Null share per column across ``blocks`` equal blocks of rows ranked by ``key``."""
     cols = df.columns
-    ranked = running_totals(df.withColumn("__tie", F.xxhash64(*[col(c) for c in cols])),
-                            [], key, {"__rank": F.lit(1)}, tiebreak=["__tie"], with_total=True)
-    blocked = ranked.select(
-        F.floor(blocks * (F.col("__rank") - 1) / F.col("__rank_total")).cast("int").alias("block"),
-        *[col(c) for c in cols])
+    place = F.struct(col(key).alias("key"), F.xxhash64(*[col(c) for c in cols]).alias("tie"))
+    ranked = running_totals(df.select(place.alias("place")).select("place.*"), [], "key", {"__rank": F.lit(1)},
+                            tiebreak=["tie"], with_total=True)
+    block = F.floor(blocks * (F.col("__rank") - 1) / F.col("__rank_total"))
+    ends = ranked.groupBy(block.alias("block")).agg(F.max(F.struct("key", "tie")).alias("end"))
+    last = [F.struct(F.lit(r.end.key).alias("key"), F.lit(r.end.tie).alias("tie")) for r in ends.collect()]
+    above = sum(((place > end).cast("int") for end in last), F.lit(0))
+    blocked = df.select(above.alias("block"), *[col(c) for c in cols])
     agg = blocked.groupBy("block").agg(F.count(F.lit(1)).alias("__rows"),
                                        *[F.count_if(col(c).isNull()).alias(f"{c}__nulls") for c in cols])
     structs = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}__nulls`").alias("nulls")) for c in cols]

@@ -62,8 +62,8 @@ def semi_join_split(df: DataFrame, members: DataFrame, key: str) -> DataFrame:
 
 
 def entity_ids(df: DataFrame, key: str = "SK_ID_CURR") -> DataFrame:
-    """Distinct applicant ids as 64-bit integers (ids stored as doubles are read through double)."""
-    return df.select(F.col(key).cast("double").cast("bigint").alias(key)).where(F.col(key).isNotNull()).distinct()
+    """Distinct applicant ids as 64-bit integers."""
+    return df.select(F.col(key).cast("bigint").alias(key)).where(F.col(key).isNotNull()).distinct()
 
 
 def entity_lookup(df: DataFrame, key: str, ids: DataFrame) -> DataFrame:

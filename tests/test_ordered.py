@@ -10,8 +10,8 @@ def test_running_totals_match_cumsum(spark):
     rows = [(int(g), float(v), int(i)) for i, (g, v) in
             enumerate(zip(rng.integers(0, 3, 500), rng.integers(0, 60, 500)))]
     df = spark.createDataFrame(rows, "g int, v double, id int")
-    out = running_totals(df, ["g"], "v", {"cum": F.lit(1)}, tiebreak=["id"], ranges=8,
-                         with_next=True, task_rows=10).collect()
+    out = running_totals(df, ["g"], "v", {"cum": F.lit(1)}, tiebreak=["id"],
+                         with_next=True).collect()
     for r in out:
         same = [x for x in rows if x[0] == r.g]
         assert r.cum == sum(1 for x in same if (x[1], x[2]) <= (r.v, r.id))
@@ -24,7 +24,7 @@ def test_running_totals_match_cumsum(spark):
 
 def test_running_totals_without_groups(spark):
     df = spark.createDataFrame([(float(v),) for v in [5, 1, 3, 2, 4]], "v double")
-    got = sorted((r.v, r.cum) for r in running_totals(df, [], "v", {"cum": F.col("v")}, task_rows=2).collect())
+    got = sorted((r.v, r.cum) for r in running_totals(df, [], "v", {"cum": F.col("v")}).collect())
     assert got == [(1, 1), (2, 3), (3, 6), (4, 10), (5, 15)]
 
 
@@ -48,14 +48,20 @@ def test_median_of_even_count(spark):
     assert exact_quantiles(df, [], "v", [0.5]).first().q0 == 2.5
 
 
-def test_exact_quantiles_bracket_path(spark):
-    # accuracy 100 sends groups of 400+ rows through the approximate bracket
-    rng = np.random.default_rng(7)
-    vals = rng.normal(size=3000).round(2)
-    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
-    r = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], accuracy=100).first()
-    for i, p in enumerate([0.1, 0.5, 0.9]):
-        assert abs(r[f"q{i}"] - float(np.quantile(vals, p))) < 1e-9
+def test_quantiles_of_a_value_that_nearly_all_rows_share(spark):
+    values = [0.0] * 4950 + [float(v) for v in range(1, 51)]
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(8)
+    r = exact_quantiles(df, [], "v", [0.1, 0.5, 0.995]).first()
+    assert (r.n, r.q0, r.q1) == (5000, 0.0, 0.0)
+    assert abs(r.q2 - float(np.quantile(values, 0.995))) < 1e-9
+
+
+def test_equal_order_values_spread_over_tasks(spark):
+    df = spark.range(4000).select("id", F.when(F.col("id") < 3960, 1.0).otherwise(F.col("id").cast("double")).alias("v"))
+    ranked = running_totals(df, [], "v", {"rank": F.lit(1)}, tiebreak=["id"])
+    assert ranked.filter("rank != id + 1").count() == 0
+    largest = max(len(part) for part in ranked.select("id").rdd.glom().collect())
+    assert largest < 3000
 
 
 def test_running_totals_single_range_path(spark):
