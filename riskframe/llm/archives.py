@@ -18,6 +18,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.session import checkpointed
+
+#: Up to so many stored records with copies are sent to every executor, about 50 MB; more are joined by shuffle.
+BROADCAST_STORED = 200_000
 #: Header fields by version, as the version block lists them.
 ARC_FIELDS = {
     b"1": ["url", "ip", "date", "mime", "length"],
@@ -111,13 +115,17 @@ def link_revisits(records: DataFrame, order: Column, min_bytes: int = 0) -> Data
 
     Of equal payloads with ``min_bytes`` or more the record with the largest
     ``order`` stores it, ties going to the larger record id. Payload texts are
-    compared by digest; only small columns are gathered to choose the record.
+    compared by digest; only small columns are gathered to choose the record,
+    and payloads stay where they are unless very many of them have copies.
     """
-    ordered = records.withColumn("order", order)
-    stored = ordered.groupBy("payload_digest").agg(F.max(F.struct("order", "record_id", "url", "date")).alias("stored"))
+    columns = records.columns
+    chosen = records.select("payload_digest", F.struct(order.alias("order"), "record_id", "url", "date").alias("place"))
+    stored = checkpointed(chosen.groupBy("payload_digest").agg(F.max("place").alias("stored"), F.count("*").alias("n")).filter(
+        "n > 1").select(F.col("payload_digest").alias("shared"), "stored"))
+    known = F.broadcast(stored) if stored.count() <= BROADCAST_STORED else stored
     refers = F.when((F.octet_length("payload") >= min_bytes) & (F.col("record_id") != F.col("stored.record_id")),
                     F.struct("stored.url", "stored.date", "stored.record_id"))
-    return ordered.join(stored, "payload_digest").withColumn("refers_to", refers).drop("order", "stored")
+    return records.join(known, F.col("payload_digest") == F.col("shared"), "left").select(*columns, refers.alias("refers_to"))
 
 
 def write_warc(records: DataFrame, path: str, records_per_file: int = 4000) -> None:
