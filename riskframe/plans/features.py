@@ -9,7 +9,7 @@ from riskframe import presets
 from riskframe.functions.columns import col
 from riskframe.operators import features as fx
 from riskframe.operators.matrix import KEY, FeatureBuild, widen
-from riskframe.session import checkpointed, run_dir
+from riskframe.session import run_dir, stored
 from riskframe.sources.tables import applicants, load
 
 
@@ -80,21 +80,25 @@ def sanitized_feature_names(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(fx.sanitized_names(names), "name string, sanitized string, collision boolean")
 
 
-def _widened(spark: SparkSession, root: str, apps: DataFrame) -> DataFrame:
+def widened_applicants(spark: SparkSession, root: str, apps: DataFrame) -> DataFrame:
+    """``apps`` cleaned, with both history roll-ups attached: the input of the feature build."""
     return widen(apps, load(spark, root, "bureau"), load(spark, root, "bureau_balance"),
                  load(spark, root, "previous_application"), load(spark, root, "credit_card_balance"),
                  load(spark, root, "installments_payments"), load(spark, root, "pos_cash_balance"))
 
 
-def fit_feature_build(spark: SparkSession, root: str) -> tuple[FeatureBuild, DataFrame]:
+def fit_feature_build(spark: SparkSession, root: str, fit_rows: DataFrame | None = None) -> tuple[FeatureBuild, DataFrame]:
     """Fit the feature build on training applicants; returns it and the widened table of all applicants.
 
-    The widened table is checkpointed to the shared folder, so the several
-    fitting passes and the later model fits do not recompute the roll-ups.
+    ``fit_rows`` narrows the fit to its keys. The widened table is written to
+    the shared folder, so the several fitting passes and the later model fits
+    do not recompute the roll-ups and read only the columns they need.
     """
-    widened = checkpointed(_widened(spark, root, applicants(spark, root)))
-    build = FeatureBuild.fit(widened.where(F.col("TARGET").isNotNull()))
-    return build, widened
+    widened = stored(widened_applicants(spark, root, applicants(spark, root)), "widened")
+    fit_on = widened.where(F.col("TARGET").isNotNull())
+    if fit_rows is not None:
+        fit_on = fit_on.join(fit_rows.select(KEY), KEY, "left_semi")
+    return FeatureBuild.fit(fit_on), widened
 
 
 def training_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +117,7 @@ def scoring_matrix(spark: SparkSession, root: str) -> DataFrame:
     build.save(spark, f"{out}/state")
     frozen = FeatureBuild.load(spark, f"{out}/state")
     test = load(spark, root, "application_test")
-    return frozen.transform(_widened(spark, root, test))
+    return frozen.transform(widened_applicants(spark, root, test))
 
 
 # Equivalent SQL (DuckDB dialect, tables registered as views under their names).

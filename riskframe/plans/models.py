@@ -3,38 +3,59 @@
 from __future__ import annotations
 
 import time
+from dataclasses import dataclass
 
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import decision
 from riskframe.operators import models as ml
 from riskframe.operators import sampling
-from riskframe.operators.features import MedianImputer, MinMaxScaler
+from riskframe.operators.features import MedianImputer, MinMaxScaler, load_state, save_state
+from riskframe.operators.matrix import FeatureBuild
 from riskframe.operators.smote import smote
-from riskframe.plans.features import fit_feature_build
-from riskframe.session import checkpointed, run_dir
+from riskframe.plans.features import fit_feature_build, widened_applicants
+from riskframe.session import run_dir, stored
 from riskframe.sources.tables import load
 
 KEY = "SK_ID_CURR"
 
 
+@dataclass
+class ModelInputs:
+    """All that is fitted between the raw tables and a model: the feature build and the min-max bounds."""
+
+    build: FeatureBuild
+    scaler: MinMaxScaler
+
+    def vectors(self, widened: DataFrame, label: str | None = None) -> DataFrame:
+        """(key, [label], features vector) of widened applicants."""
+        return ml.assemble(self.build.transform(widened), KEY, label, self.build.columns, self.scaler)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.build.save(spark, f"{folder}/features")
+        save_state(spark, self.scaler.bounds, f"{folder}/bounds")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ModelInputs:
+        return cls(FeatureBuild.load(spark, f"{folder}/features"), MinMaxScaler(load_state(spark, f"{folder}/bounds")))
+
+
 def prepared(spark: SparkSession, root: str, fit_rows: DataFrame | None = None):
-    """(assembled training rows, assembled test rows, feature names).
+    """(assembled training rows, assembled test rows, fitted `ModelInputs`).
 
-    Features come from the fitted build; min-max bounds are fitted on
-    ``fit_rows`` keys (default: all training applicants). Both tables are
-    checkpointed so repeated fits do not recompute the roll-ups.
+    Medians, levels and min-max bounds are all fitted on ``fit_rows`` keys
+    (default: all training applicants). Both tables are written to the shared
+    folder, so repeated fits do not recompute the features.
     """
-    build, widened = fit_feature_build(spark, root)
-    matrix = build.transform(widened)
-    train = matrix.where(F.col("TARGET").isNotNull())
-    test = matrix.where(F.col("TARGET").isNull())
+    build, widened = fit_feature_build(spark, root, fit_rows)
+    train = widened.where(F.col("TARGET").isNotNull())
     fit_on = train if fit_rows is None else train.join(fit_rows.select(KEY), KEY, "left_semi")
-    scaler = MinMaxScaler.fit(fit_on, build.columns)
-    a_train = checkpointed(ml.assemble(train, KEY, "TARGET", build.columns, scaler))
-    a_test = checkpointed(ml.assemble(test, KEY, None, build.columns, scaler))
-    return a_train, a_test, build.columns
+    inputs = ModelInputs(build, MinMaxScaler.fit(build.transform(fit_on), build.columns))
+    return (stored(inputs.vectors(train, "TARGET"), "vectors"),
+            stored(inputs.vectors(widened.where(F.col("TARGET").isNull())), "vectors"), inputs)
 
 
 def _fit_and_score_test(spark, root, estimator_for) -> DataFrame:
@@ -94,24 +115,35 @@ def grid_search_tuning(spark: SparkSession, root: str) -> DataFrame:
     return (out.join(best, "model").withColumn("is_best", F.col("mean_auc") == F.col("__b")).drop("__b"))
 
 
-def retrain_model(spark: SparkSession, root: str) -> DataFrame:
-    """Features, 70/30 split, scaling fitted on the training part, boosted trees, validation metrics."""
+def retrain_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Features, 70/30 split, boosted trees and validation metrics; everything is fitted on the training part.
+
+    The model, its feature state and its metrics are saved in the new folder
+    ``out`` (default: one in the shared folder); `score_applicants` needs no more.
+    """
     split = sampling.holdout_split(load(spark, root, "application_train"), KEY, 0.3)
-    fit_part = split.where(F.col("part") == "train")
-    data, _, columns = prepared(spark, root, fit_rows=fit_part)
+    data, _, inputs = prepared(spark, root, fit_rows=split.where(F.col("part") == "train"))
     parts = data.join(split, KEY)
     train = parts.where(F.col("part") == "train").drop("part")
     valid = parts.where(F.col("part") == "valid").drop("part")
-    model, scored, secs = ml.fit_score(ml.boosted(200, 5, 0.1, 0.8, 0.7), train, valid, KEY)
+    model, scored, _ = ml.fit_score(ml.boosted(200, 5, 0.1, 0.8, 0.7), train, valid, KEY)
     auc, acc = ml.pooled_metrics(scored)
-    out = run_dir(spark, "retrain_model")
+    out = out or run_dir(spark, "retrain_model")
     model.write().save(f"{out}/model")
+    inputs.save(spark, out)
     summary = spark.createDataFrame([(train.count(), valid.count(), acc, auc)],
                                     "train_rows bigint, valid_rows bigint, accuracy double, auc double")
     summary.coalesce(1).write.json(f"{out}/metrics")
     return summary
 
 
+def score_applicants(spark: SparkSession, root: str, saved: str) -> DataFrame:
+    """Default probability of every test applicant from the folder that `retrain_model` saved."""
+    widened = widened_applicants(spark, root, load(spark, root, "application_test"))
+    rows = ModelInputs.load(spark, saved).vectors(widened)
+    return ml.probability(GBTClassificationModel.load(f"{saved}/model").transform(rows)).select(KEY, "probability")
+
+
 SMOTE_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH", "AMT_CREDIT"]
 
 
@@ -123,28 +155,39 @@ def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
     return smote(scaled, KEY, SMOTE_COLUMNS, "TARGET", k=5)
 
 
-def _vector_columns(columns, names):
-    from pyspark.ml.functions import vector_to_array
-    arr = vector_to_array(F.col(ml.FEATURES))
-    return [arr[columns.index(n)].alias(n) for n in names]
+def _oversampled(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """SMOTE on feature vectors; neighbours are measured on the columns of `SMOTE_COLUMNS`."""
+    values = vector_to_array(F.col(ml.FEATURES))
+    wide = rows.select(KEY, ml.LABEL, ml.FEATURES, *(values[columns.index(n)].alias(n) for n in SMOTE_COLUMNS))
+    out = smote(wide, KEY, SMOTE_COLUMNS, ml.LABEL, k=5, carry=ml.FEATURES)
+    return out.select(KEY, F.col(ml.LABEL).cast("double").alias(ml.LABEL), ml.FEATURES)
+
+
+def _majority_scores(data: DataFrame, folds: DataFrame, training: list[DataFrame]) -> tuple[DataFrame, float]:
+    """Out-of-fold probabilities of always naming the most frequent class of the training rows."""
+    start = time.perf_counter()
+    classes = [rows.groupBy(ml.LABEL).count().orderBy(F.desc("count"), ml.LABEL).first()[ml.LABEL] for rows in training]
+    seconds = time.perf_counter() - start
+    guess = F.element_at(F.array(*map(F.lit, classes)), F.col("fold") + 1)
+    return data.join(folds.select(KEY, "fold"), KEY).select(KEY, "fold", ml.LABEL, guess.alias("probability")), seconds
 
 
 def model_comparison(spark: SparkSession, root: str, parallelism: int = 5) -> DataFrame:
     """Pooled out-of-fold AUC, accuracy and fit time of five classifiers, without and with SMOTE.
 
-    SMOTE oversamples only the training folds. Neighbours are measured on the
-    scaled external scores, age and credit amount, where an exact search is
-    tractable; the whole feature vector is interpolated with the same draw.
+    SMOTE oversamples only the training folds, once for all models. Neighbours
+    are measured on the scaled external scores, age and credit amount, where an
+    exact search is tractable; the whole feature vector is interpolated with
+    the same draw.
     """
-    train, _, columns = prepared(spark, root)
-    folds = _folds(spark, root)
-    n = train.count()
-
-    def resample(rows: DataFrame) -> DataFrame:
-        wide = rows.select(KEY, ml.LABEL, ml.FEATURES, *_vector_columns(columns, SMOTE_COLUMNS))
-        out = smote(wide, KEY, SMOTE_COLUMNS, ml.LABEL, k=5, carry=ml.FEATURES)
-        return out.select(KEY, F.col(ml.LABEL).cast("double").alias(ml.LABEL), ml.FEATURES)
-
+    data, _, inputs = prepared(spark, root)
+    folds = stored(_folds(spark, root).select(KEY, "fold"), "folds")
+    n = data.count()
+    tagged = data.join(folds, KEY)
+    plain = ml.run_parallel([lambda f=f: stored(tagged.where(F.col("fold") != f).drop("fold"), "training")
+                             for f in range(5)], parallelism)
+    balanced = ml.run_parallel([lambda rows=rows: stored(_oversampled(rows, inputs.build.columns), "training")
+                                for rows in plain], parallelism)
     candidates = {
         "logistic": lambda: ml.logistic(1.0, n * 4 // 5, 1000),
         "forest": lambda: ml.forest(100, 10),
@@ -152,30 +195,12 @@ def model_comparison(spark: SparkSession, root: str, parallelism: int = 5) -> Da
         "boosted_31leaf": lambda: ml.boosted(100, 5, 0.1, min_leaf_rows=20),
     }
     rows = []
-    for resampling in ("none", "smote"):
-        tagged = train.join(folds.select(KEY, "fold"), KEY)
-        # majority: the most frequent class of each training fold, scored on the held-out fold
-        start = time.perf_counter()
-        parts = []
-        for f in range(5):
-            fit_rows = tagged.where(F.col("fold") != f)
-            if resampling == "smote":
-                fit_rows = resample(fit_rows.drop("fold"))
-            cls = fit_rows.groupBy(ml.LABEL).count().orderBy(F.desc("count"), ml.LABEL).first()[ml.LABEL]
-            parts.append(tagged.where(F.col("fold") == f).select(KEY, ml.LABEL,
-                                                                  F.lit(float(cls == 1.0)).alias("probability")))
-        secs = time.perf_counter() - start
-        scored = parts[0]
-        for p in parts[1:]:
-            scored = scored.unionByName(p)
-        auc, acc = ml.pooled_metrics(scored)
-        rows.append(("majority", resampling, auc, acc, secs))
+    for resampling, training in (("none", plain), ("smote", balanced)):
+        scored, seconds = _majority_scores(data, folds, training)
+        rows.append(("majority", resampling, *ml.pooled_metrics(scored), seconds))
         for name, make in candidates.items():
-            scored, secs = ml.out_of_fold(make, train, folds, KEY, 5,
-                                          resample=resample if resampling == "smote" else None,
-                                          parallelism=parallelism)
-            auc, acc = ml.pooled_metrics(scored)
-            rows.append((name, resampling, auc, acc, secs))
+            scored, seconds = ml.out_of_fold(make, data, folds, KEY, 5, training, parallelism)
+            rows.append((name, resampling, *ml.pooled_metrics(scored), seconds))
     return spark.createDataFrame(rows, "model string, resampling string, auc double, accuracy double, "
                                        "fit_seconds double")
 

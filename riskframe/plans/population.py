@@ -120,7 +120,7 @@ def position_request_answers(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
     """The fixed-size applicant sample of the dashboard; its features and raw rows are written as CSV."""
-    from riskframe.plans.features import _widened, fit_feature_build
+    from riskframe.plans.features import fit_feature_build, widened_applicants
     test = load(spark, root, "application_test")
     sample = sampling.fixed_size_sample(test, KEY, 5000, "sample")
     out = run_dir(spark, "dashboard_extract")
@@ -128,7 +128,7 @@ def dashboard_extract(spark: SparkSession, root: str) -> DataFrame:
     sample = spark.read.parquet(f"{out}/sample")
     build, _ = fit_feature_build(spark, root)
     chosen = test.join(sample.select(KEY), KEY, "left_semi")
-    csv_sink(build.transform(_widened(spark, root, chosen)), f"{out}/features_csv")
+    csv_sink(build.transform(widened_applicants(spark, root, chosen)), f"{out}/features_csv")
     csv_sink(chosen, f"{out}/raw_csv")
     return sample
 

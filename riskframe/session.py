@@ -61,3 +61,10 @@ def checkpointed(df):
     """Cut lineage by writing ``df`` to the shared checkpoint folder (survives executor loss)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, job: str):
+    """Write ``df`` as Parquet to the shared folder and read it back, so that later passes read only their columns."""
+    path = run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

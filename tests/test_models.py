@@ -25,3 +25,13 @@ def test_majority_baseline_has_half_auc(spark):
     assert {r.prediction for r in out.collect()} == {0}
     scored = out.join(target, "k")
     assert metrics.roc_auc(scored, "y", "probability").first().auc == 0.5
+
+
+def test_saved_model_scores_applicants_alone(spark, small, tmp_path):
+    saved = str(tmp_path / "model")
+    summary = models.retrain_model(spark, small, saved).first()
+    assert summary.train_rows + summary.valid_rows == load(spark, small, "application_train").count()
+    scores = models.score_applicants(spark, small, saved)
+    wanted = load(spark, small, "application_test")
+    assert scores.where("probability between 0 and 1").count() == wanted.count()
+    assert not scores.select("SK_ID_CURR").exceptAll(wanted.select("SK_ID_CURR")).count()

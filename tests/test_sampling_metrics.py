@@ -135,3 +135,15 @@ def test_smote_carries_vector_with_same_draw(spark):
         assert abs(r.features[0] - r.a) < 1e-12 and abs(r.features[1] - r.b) < 1e-12 and r.features[2] == 1.0
     counts = {r.y: r["count"] for r in out.groupBy("y").count().collect()}
     assert counts[0] == counts[1]
+
+
+def test_smote_on_identical_minority_rows(spark):
+    rows = [(i, 0.5, 0.5, 1) for i in range(10_000)] + [(i, 0.1, 0.9, 1) for i in range(10_000, 10_003)]
+    rows += [(i, 0.2, 0.3, 0) for i in range(20_000, 40_010)]
+    df = spark.createDataFrame(rows, "k long, a double, b double, y int")
+    same = df.where("k < 10000 or y = 0")
+    for table in (df, same):
+        out = smote(table, "k", ["a", "b"], "y", k=5)
+        assert len({r["count"] for r in out.groupBy("y").count().collect()}) == 1
+    made = smote(same, "k", ["a", "b"], "y", k=5).where("synthetic").select("a", "b").distinct().collect()
+    assert [tuple(r) for r in made] == [(0.5, 0.5)]
