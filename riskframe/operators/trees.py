@@ -10,10 +10,11 @@ the Shapley explainers.
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 import numpy as np
-from pyspark.sql import Column, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import col
@@ -55,38 +56,12 @@ class TreeEnsemble:
         return F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin_expr()))
 
     def margin_numpy(self, X: np.ndarray) -> np.ndarray:
-        """Margins of a batch of rows (rows x features), routing every row level by level."""
+        """Margins of a batch of rows (rows x features)."""
         out = np.zeros(len(X))
         for t in self.trees:
-            feat = np.asarray(t.feature)
-            thr = np.asarray(t.threshold, dtype=float)
-            left = np.asarray(t.left)
-            right = np.asarray(t.right)
-            val = np.asarray(t.value, dtype=float)
-            node = np.zeros(len(X), dtype=int)
-            while True:
-                inner = feat[node] >= 0
-                if not inner.any():
-                    break
-                idx = np.nonzero(inner)[0]
-                f = feat[node[idx]]
-                go_left = X[idx, f] <= thr[node[idx]]
-                node[idx] = np.where(go_left, left[node[idx]], right[node[idx]])
-            out += val[node]
+            out += np.asarray(t.value, dtype=float)[leaves_of(t, X)]
         return self.base + self.scale * out
 
-    def used_features(self) -> list[int]:
-        return sorted({f for t in self.trees for f in t.feature if f >= 0})
-
-    def thresholds(self) -> dict:
-        """Feature index -> sorted distinct split thresholds."""
-        out: dict = {}
-        for t in self.trees:
-            for f, th in zip(t.feature, t.threshold):
-                if f >= 0:
-                    out.setdefault(f, set()).add(float(th))
-        return {f: sorted(v) for f, v in out.items()}
-
     # -------------------------------------------------------------- persistence
     def to_json(self) -> str:
         return json.dumps({"features": self.features, "base": self.base, "scale": self.scale,
@@ -107,14 +82,12 @@ class TreeEnsemble:
 
     # -------------------------------------------------------------- MLlib import
     @classmethod
-    def from_mllib(cls, spark: SparkSession, model, features: list[str], path: str,
-                   kind: str = "gbt") -> "TreeEnsemble":
-        """Import a fitted MLlib GBT or random forest classifier by reading its saved node data.
+    def from_mllib(cls, spark: SparkSession, path: str, features: list[str], kind: str = "gbt") -> "TreeEnsemble":
+        """Import an MLlib GBT or random forest classifier saved at ``path`` by reading its node data.
 
         GBT: margin = 2 * sum(weight * leaf) in log-odds. Forest: the mean of
         the leaves' class-1 probability.
         """
-        model.write().save(path)
         data = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
         weights = {r["treeID"]: r["weights"] for r in spark.read.parquet(f"{path}/treesMetadata").collect()} \
             if kind == "gbt" else {}
@@ -144,3 +117,57 @@ class TreeEnsemble:
         if kind == "gbt":
             return cls(list(features), trees, 0.0, 2.0)
         return cls(list(features), trees, 0.0, 1.0 / max(1, len(trees)))
+
+    def with_covers(self, rows: DataFrame, values: str | None = None) -> "TreeEnsemble":
+        """The same model with each node's cover counted over ``rows``.
+
+        Boosting counts only the rows it sampled for a tree; explanations weigh
+        branches by all training rows.
+        """
+        def count(batches):
+            totals = [np.zeros(len(t.feature), np.int64) for t in self.trees]
+            for pdf in batches:
+                X = as_matrix(pdf["values"], self)
+                for t, total in zip(self.trees, totals):
+                    total += np.bincount(leaves_of(t, X), minlength=len(total))
+            for tree, total in enumerate(totals):
+                seen = np.nonzero(total)[0]
+                yield pd.DataFrame({"tree": tree, "node": seen, "n": total[seen]})
+
+        reached = feature_arrays(rows, self, values).mapInPandas(count, "tree int, node int, n long")
+        found = {(r["tree"], r["node"]): r["n"] for r in
+                 reached.groupBy("tree", "node").agg(F.sum("n").alias("n")).collect()}
+
+        def covered(number: int, t: Tree) -> Tree:
+            cover = [0.0] * len(t.feature)
+
+            def fill(node: int) -> float:
+                cover[node] = float(found.get((number, node), 0)) if t.feature[node] < 0 \
+                    else fill(t.left[node]) + fill(t.right[node])
+                return cover[node]
+
+            fill(0)
+            return replace(t, cover=cover)
+
+        return replace(self, trees=[covered(number, t) for number, t in enumerate(self.trees)])
+
+
+def leaves_of(tree: Tree, X: np.ndarray) -> np.ndarray:
+    """The leaf that each row of ``X`` ends in, routing all rows level by level."""
+    feat, thr = np.asarray(tree.feature), np.asarray(tree.threshold, dtype=float)
+    left, right = np.asarray(tree.left), np.asarray(tree.right)
+    node = np.zeros(len(X), dtype=int)
+    while len(rows := np.nonzero(feat[node] >= 0)[0]):
+        at = node[rows]
+        node[rows] = np.where(X[rows, feat[at]] <= thr[at], left[at], right[at])
+    return node
+
+
+def feature_arrays(df: DataFrame, model: TreeEnsemble, values: str | None = None, *keep: str) -> DataFrame:
+    """(keep, values): the model's inputs as one array column, taken from ``values`` if that is given."""
+    inputs = F.col(values) if values else F.array(*(col(f).cast("double") for f in model.features))
+    return df.select(*(col(k) for k in keep), inputs.alias("values"))
+
+
+def as_matrix(values: pd.Series, model: TreeEnsemble) -> np.ndarray:
+    return np.array(values.tolist(), dtype=float).reshape(len(values), len(model.features))

@@ -80,6 +80,59 @@ def test_interventional_example(spark):
     assert np.allclose(r.contributions, [3.0, 1.0])
 
 
+def random_model(rng, features, trees, depth):
+    def grow():
+        t = Tree([], [], [], [], [], [])
+
+        def node(levels):
+            at = len(t.feature)
+            leaf = levels == 0 or rng.random() < 0.2
+            for column, x in ((t.feature, -1 if leaf else int(rng.integers(features))), (t.threshold, float(rng.random())),
+                              (t.left, -1), (t.right, -1), (t.value, float(rng.normal())), (t.cover, 1.0)):
+                column.append(x)
+            if not leaf:
+                t.left[at] = node(levels - 1)
+                t.right[at] = node(levels - 1)
+            return at
+
+        node(depth)
+        return t
+
+    return TreeEnsemble([f"x{i}" for i in range(features)], [grow() for _ in range(trees)], 0.3, 2.0)
+
+
+def brute_force_pairs(model, x, background):
+    """Mean over background rows z of the Shapley values of margin(x where known, else z)."""
+    n = len(model.features)
+    phi = np.zeros(n)
+    for z in background:
+        v = {S: model.margin_numpy(np.array([[x[i] if i in S else z[i] for i in range(n)]]))[0]
+             for r in range(n + 1) for S in itertools.combinations(range(n), r)}
+        for S in v:
+            for i in set(range(n)) - set(S):
+                w = math.factorial(len(S)) * math.factorial(n - len(S) - 1) / math.factorial(n)
+                phi[i] += w * (v[tuple(sorted((*S, i)))] - v[S]) / len(background)
+    return phi
+
+
+def test_interventional_values_match_brute_force(spark):
+    rng = np.random.default_rng(5)
+    model = random_model(rng, features=4, trees=3, depth=4)
+    points, others = rng.random((5, 4)), rng.random((7, 4))
+    rows = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)], ["k", *model.features])
+    background = spark.createDataFrame([tuple(map(float, p)) for p in others], model.features)
+    got = {r.k: r for r in explain.interventional_shap(rows, "k", model, background).collect()}
+    for i, point in enumerate(points):
+        assert np.allclose(got[i].contributions, brute_force_pairs(model, point, others))
+        assert abs(got[i].base_value - model.margin_numpy(others).mean()) < 1e-9
+        assert abs(got[i].base_value + sum(got[i].contributions) - got[i].margin) < 1e-9
+
+
+def test_covers_count_the_rows_of_each_branch(spark):
+    rows = spark.createDataFrame([(0.2, 0.2), (0.2, 0.8), (0.5, 0.5), (0.9, 0.1)], "a double, b double")
+    assert small_tree().with_covers(rows).trees[0].cover == [4, 3, 1, 2, 1]
+
+
 def test_margin_expression_equals_numpy(spark):
     model = small_tree()
     rng = np.random.default_rng(1)
