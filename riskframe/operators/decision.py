@@ -21,6 +21,15 @@ def score_batch(scored: DataFrame, key: str, policies, probability: str = "proba
                           "__p.threshold", "__p.threshold_label"))
 
 
+def refusals_by_segment(scored: DataFrame, segment: list[str], policies, probability: str = "probability") -> DataFrame:
+    """Applicants, refusals and their shares per policy and segment; policies that refuse nobody are listed too."""
+    refused = F.count_if(F.col(probability) >= F.col("threshold"))
+    return (scored.select(*segment, probability, F.inline(policy_array(policies)))
+                  .groupBy("policy", *segment).agg(F.count("*").alias("applicants"), refused.alias("refused"))
+                  .withColumn("refused_share", F.col("refused") / F.col("applicants"))
+                  .withColumn("approval_rate", 1 - F.col("refused_share")))
+
+
 def score_card(decisions: DataFrame, key: str) -> DataFrame:
     """Score 100 - 100p, cut-off 100 - 100t, distance |100p - 100t|, approved or refused."""
     p, t = F.col("probability"), F.col("threshold")

@@ -152,3 +152,15 @@ def scenario_report(scored: DataFrame, label: str, score: str, scenarios: list[t
                .select("threshold", F.col("cost_fn").cast("int"), F.col("cost_fp").cast("int"), "tn", "fp", "fn", "tp",
                        business_cost(F.col("fn"), F.col("fp"), F.col("cost_fn"), F.col("cost_fp")).alias("cost"),
                        ((F.col("tn") + F.col("tp")) / n).alias("accuracy"), F.col("__auc").alias("auc")))
+
+
+def calibration_bands(scored: DataFrame, key: str, label: str, score: str, bands: int = 10) -> DataFrame:
+    """Predicted against observed rate of ``label`` = 1 in equally filled score bands, ties ordered by key."""
+    ranked = running_totals(scored.select(key, label, score), [], score, {"__rank": F.lit(1)}, tiebreak=[key],
+                            with_total=True)
+    band = F.floor(bands * (F.col("__rank") - 1) / F.col("__rank_total")) + 1
+    return (ranked.groupBy(band.cast("int").alias("band"))
+                  .agg(F.count("*").alias("applicants"), F.min(score).alias("lowest_probability"),
+                       F.max(score).alias("highest_probability"), F.avg(score).alias("mean_probability"),
+                       F.count_if(F.col(label) == 1).alias("defaults"))
+                  .withColumn("default_rate", F.col("defaults") / F.col("applicants")))

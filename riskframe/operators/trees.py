@@ -89,8 +89,9 @@ class TreeEnsemble:
         the leaves' class-1 probability.
         """
         data = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").collect()
-        weights = {r["treeID"]: r["weights"] for r in spark.read.parquet(f"{path}/treesMetadata").collect()} \
-            if kind == "gbt" else {}
+        # Spark versions name these columns differently; their order is the same.
+        named = spark.read.parquet(f"{path}/treesMetadata").toDF("tree", "metadata", "weight")
+        weights = {r["tree"]: r["weight"] for r in named.collect()} if kind == "gbt" else {}
         by_tree: dict = {}
         for r in data:
             by_tree.setdefault(r["treeID"], []).append(r)

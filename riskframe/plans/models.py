@@ -10,12 +10,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.operators import decision
+from riskframe.operators import decision, metrics
 from riskframe.operators import models as ml
 from riskframe.operators import sampling
 from riskframe.operators.features import MedianImputer, MinMaxScaler, load_state, save_state
 from riskframe.operators.matrix import FeatureBuild
 from riskframe.operators.smote import smote
+from riskframe.operators.trees import TreeEnsemble
 from riskframe.plans.features import fit_feature_build, widened_applicants
 from riskframe.session import run_dir, stored
 from riskframe.sources.tables import load
@@ -98,6 +99,12 @@ def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(KEY, F.col("fold").cast("int"), "probability")
 
 
+def score_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted against observed default rate in ten bands of the out-of-fold scores."""
+    labels = load(spark, root, "application_train").select(KEY, "TARGET")
+    return metrics.calibration_bands(out_of_fold_scores(spark, root).join(labels, KEY), KEY, "TARGET", "probability")
+
+
 def grid_search_tuning(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated grid search (3 folds) for the logistic model and the forest."""
     train, _, _ = prepared(spark, root)
@@ -115,33 +122,45 @@ def grid_search_tuning(spark: SparkSession, root: str) -> DataFrame:
     return (out.join(best, "model").withColumn("is_best", F.col("mean_auc") == F.col("__b")).drop("__b"))
 
 
-def retrain_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def retrain_model(spark: SparkSession, root: str, out: str | None = None, trees: int = 200) -> DataFrame:
     """Features, 70/30 split, boosted trees and validation metrics; everything is fitted on the training part.
 
     The model, its feature state and its metrics are saved in the new folder
-    ``out`` (default: one in the shared folder); `score_applicants` needs no more.
+    ``out`` (default: one in the shared folder); scoring and explaining new
+    applicants needs no more (see `riskframe.plans.decisions`).
     """
     split = sampling.holdout_split(load(spark, root, "application_train"), KEY, 0.3)
     data, _, inputs = prepared(spark, root, fit_rows=split.where(F.col("part") == "train"))
     parts = data.join(split, KEY)
     train = parts.where(F.col("part") == "train").drop("part")
     valid = parts.where(F.col("part") == "valid").drop("part")
-    model, scored, _ = ml.fit_score(ml.boosted(200, 5, 0.1, 0.8, 0.7), train, valid, KEY)
+    model, scored, _ = ml.fit_score(ml.boosted(trees, 5, 0.1, 0.8, 0.7), train, valid, KEY)
     auc, acc = ml.pooled_metrics(scored)
     out = out or run_dir(spark, "retrain_model")
     model.write().save(f"{out}/model")
     inputs.save(spark, out)
+    fitted = TreeEnsemble.from_mllib(spark, f"{out}/model", inputs.build.columns)
+    fitted.with_covers(as_values(train), "values").save(spark, f"{out}/trees")
     summary = spark.createDataFrame([(train.count(), valid.count(), acc, auc)],
                                     "train_rows bigint, valid_rows bigint, accuracy double, auc double")
     summary.coalesce(1).write.json(f"{out}/metrics")
     return summary
 
 
+def as_values(vectors: DataFrame) -> DataFrame:
+    """(key, values): feature vectors as arrays, the form that tree explanations read."""
+    return vectors.select(KEY, vector_to_array(ml.FEATURES).alias("values"))
+
+
+def new_applicants(spark: SparkSession, root: str, saved: str) -> DataFrame:
+    """(key, features) of every test applicant, built with the state that `retrain_model` saved."""
+    return ModelInputs.load(spark, saved).vectors(widened_applicants(spark, root, load(spark, root, "application_test")))
+
+
 def score_applicants(spark: SparkSession, root: str, saved: str) -> DataFrame:
     """Default probability of every test applicant from the folder that `retrain_model` saved."""
-    widened = widened_applicants(spark, root, load(spark, root, "application_test"))
-    rows = ModelInputs.load(spark, saved).vectors(widened)
-    return ml.probability(GBTClassificationModel.load(f"{saved}/model").transform(rows)).select(KEY, "probability")
+    model = GBTClassificationModel.load(f"{saved}/model")
+    return ml.probability(model.transform(new_applicants(spark, root, saved))).select(KEY, "probability")
 
 
 SMOTE_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH", "AMT_CREDIT"]

@@ -1,19 +1,15 @@
-"""Answer scoring requests as they arrive: a decision, or an error status.
-
-Requests are de-duplicated on request_id with state bounded by a watermark
-on arrival time; each request is joined to a static table of applicant
-probabilities (stream-static join) and the policy's threshold applied.
-"""
+"""Answer scoring requests as they arrive: a decision, or an error status."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.streaming.requests import first_received, run_available
+
 
-def answer_requests(requests: DataFrame, scored: DataFrame, key: str, policies, default_policy: str,
-                    route: str = "/predict", dedup_horizon: str = "3 days") -> DataFrame:
-    """One answer per request_id on ``route``.
+def answer_requests(requests: DataFrame, scored: DataFrame, key: str, policies, default_policy: str) -> DataFrame:
+    """One answer per row of ``requests``.
 
     status, first match: unknown_policy (seuil_nom not exactly a policy name),
     missing_id, unknown_id (no probability for the id), ok. ``scored`` holds
@@ -21,11 +17,8 @@ def answer_requests(requests: DataFrame, scored: DataFrame, key: str, policies,
     """
     names = [n for n, _, _ in policies]
     thresholds = F.create_map(*[x for n, t, _ in policies for x in (F.lit(n), F.lit(float(t)))])
-    reqs = (requests.where(F.col("route") == route)
-                    .withWatermark("received_at", dedup_horizon)
-                    .dropDuplicatesWithinWatermark(["request_id"]))
     probs = scored.select(F.col(key).alias("client_id"), "probability")
-    joined = reqs.join(probs, "client_id", "left")
+    joined = requests.join(probs, "client_id", "left")
     wanted = F.coalesce(F.col("seuil_nom"), F.lit(default_policy))
     known_policy = wanted.isin(*names)
     status = (F.when(~known_policy, "unknown_policy").when(F.col("client_id").isNull(), "missing_id")
@@ -38,3 +31,24 @@ def answer_requests(requests: DataFrame, scored: DataFrame, key: str, policies,
         F.when(ok, F.col("probability")).alias("probability"),
         F.when(ok, (F.col("probability") >= threshold).cast("int")).alias("prediction"),
         F.when(ok, threshold).alias("threshold"))
+
+
+def answer_stream(requests: DataFrame, scored: DataFrame, key: str, policies, default_policy: str, out: str,
+                  route: str = "/predict") -> DataFrame:
+    """Answer each request on ``route`` once and return all answers so far.
+
+    Answers go to ``out/answers``, progress to ``out/checkpoint``. A request
+    that an earlier batch answered is skipped, so retries give no second
+    answer however late they come, and no request is too late to be answered.
+    """
+    answers = f"{out}/answers"
+
+    def answer(batch: DataFrame, batch_id: int) -> DataFrame:
+        new = first_received(batch.where(F.col("route") == route), "requested_at", "client_id", "seuil_nom")
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(answers).where(F.col("batch_id") < batch_id)
+            new = new.join(earlier.select("request_id"), "request_id", "left_anti")
+        return answer_requests(new, scored, key, policies, default_policy)
+
+    run_available(requests, answers, f"{out}/checkpoint", each=answer)
+    return requests.sparkSession.read.parquet(answers).drop("batch_id")

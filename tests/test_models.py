@@ -35,3 +35,42 @@ def test_saved_model_scores_applicants_alone(spark, small, tmp_path):
     wanted = load(spark, small, "application_test")
     assert scores.where("probability between 0 and 1").count() == wanted.count()
     assert not scores.select("SK_ID_CURR").exceptAll(wanted.select("SK_ID_CURR")).count()
+
+
+def test_imported_boosted_trees_give_the_same_probability(spark, tmp_path):
+    import math
+
+    from pyspark.ml.feature import VectorAssembler
+
+    from riskframe.operators.trees import TreeEnsemble
+    points = [(i, (i * 37 % 101) / 100, (i * 53 % 97) / 96) for i in range(200)]
+    rows = spark.createDataFrame([(i, a, b, float(a + b > 1)) for i, a, b in points], "k long, a double, b double, label double")
+    data = VectorAssembler(inputCols=["a", "b"], outputCol=ml.FEATURES).transform(rows)
+    model = ml.boosted(5, 3, 0.3).fit(data)
+    model.write().save(str(tmp_path / "model"))
+    trees = TreeEnsemble.from_mllib(spark, str(tmp_path / "model"), ["a", "b"])
+    scored = ml.probability(model.transform(data)).withColumn("margin", trees.margin_expr())
+    assert all(abs(1 / (1 + math.exp(-r.margin)) - r.probability) < 1e-9 for r in scored.collect())
+
+
+def test_saved_model_explains_new_applicants(spark, medium, tmp_path):
+    from riskframe.plans import decisions
+    saved = str(tmp_path / "model")
+    models.retrain_model(spark, medium, saved, trees=10)
+    made = decisions.trained_model_decisions(spark, medium, saved)
+    assert made.count() == 4 * load(spark, medium, "application_test").count()
+    told = decisions.trained_model_explanations(spark, medium, saved).groupBy("SK_ID_CURR").agg(
+        (F.first("base_value") + F.sum("contribution")).alias("total"), F.first("margin").alias("margin"))
+    both = told.join(made.where("policy = 'Neutre'"), "SK_ID_CURR")
+    assert both.where("abs(total - margin) > 1e-6 or abs(1 / (1 + exp(-margin)) - probability) > 1e-9").isEmpty()
+    ranks = decisions.trained_model_importance(spark, medium, saved).collect()
+    assert sorted(r["rank"] for r in ranks) == list(range(1, len(ranks) + 1))
+    assert max(r.mean_abs_contribution for r in ranks) > 0
+
+
+def test_calibration_bands_are_filled_in_order(spark):
+    scored = spark.createDataFrame([(i, i % 2, i // 2 / 10) for i in range(12)], "k long, y long, p double")
+    rows = sorted(metrics.calibration_bands(scored, "k", "y", "p", bands=5).collect())
+    assert [r.applicants for r in rows] == [3, 2, 3, 2, 2]
+    assert [r.defaults for r in rows] == [1, 1, 2, 1, 1]
+    assert all(a.highest_probability <= b.lowest_probability for a, b in zip(rows, rows[1:]))
