@@ -6,9 +6,14 @@ Parquet is the interchange format between jobs; ``csv_scan`` and
 
 from __future__ import annotations
 
+import re
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StringType, StructType
 
+from riskframe.functions.columns import col
 from riskframe.sources.schemas import DECLARED
 
 
@@ -65,35 +70,50 @@ def applicants(spark: SparkSession, root: str) -> DataFrame:
     return train.unionByName(test, allowMissingColumns=True)
 
 
+def find_files(spark: SparkSession, roots: list[str], name: str) -> list[str]:
+    """Where ``name``, a file or a folder of part files, lies in the first of ``roots`` that holds it.
+
+    Subfolders are searched and missing roots skipped. Of several copies the
+    first by path is taken; a name with ``*`` stands for every file it matches.
+    """
+    pattern = re.escape(name).replace(r"\*", "[^/]*")
+    place = F.regexp_extract("path", rf"^(.*/{pattern})(/.*)?$", 1).alias("place")
+    for root in roots:
+        try:
+            # Only paths are asked for, so no file is opened.
+            files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        found = sorted(row["place"] for row in files.select(place).where("place != ''").distinct().collect())
+        if found:
+            return found if "*" in name else found[:1]
+    raise FileNotFoundError(f"{name} not found under {roots}")
+
+
 def csv_scan(spark: SparkSession, roots: list[str], name: str, schema: StructType | None = None,
              encoding: str = "UTF-8", columns: list[str] | None = None) -> DataFrame:
     """Read the headed CSV ``name`` from the first root that holds it, searching subfolders.
 
-    Types are inferred unless a schema is given. A name found under no root is an error.
+    Quoted text may hold line breaks. Empty fields are null. Types are inferred
+    unless a schema is given; then reading fails where a header differs from it.
+    A name found under no root is an error.
     """
-    from py4j.protocol import Py4JJavaError
-    from pyspark.errors import AnalysisException
+    reader = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+              .option("encoding", encoding))
+    reader = reader.schema(schema).option("enforceSchema", False) if schema else reader.option("inferSchema", True)
+    df = nan_to_null(reader.csv(find_files(spark, roots, name)))
+    df = df.select(*(F.nullif(col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType)
+                     else col(f.name) for f in df.schema))
+    return df.select(*columns) if columns else df
 
-    last_error: Exception | None = None
-    for root in roots:
-        reader = (spark.read.option("header", True).option("escape", '"')
-                  .option("encoding", encoding).option("recursiveFileLookup", True)
-                  .option("pathGlobFilter", name))
-        reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-        try:
-            df = reader.csv(root)
-            if not df.columns:
-                continue
-            df.limit(1).count()
-        except (AnalysisException, Py4JJavaError) as err:
-            last_error = err
-            continue
-        df = nan_to_null(df)
-        return df.select(*columns) if columns else df
-    raise FileNotFoundError(f"{name} not found under {roots}") from last_error
 
+def csv_sink(df: DataFrame, path: str, encoding: str = "UTF-8") -> str:
+    """Write ``df`` as headed CSV files under ``path`` (no index column); returns the path.
 
-def csv_sink(df: DataFrame, path: str) -> str:
-    """Write ``df`` as headed CSV files under ``path`` (no index column); returns the path."""
-    df.write.mode("errorifexists").option("header", True).option("escape", '"').csv(path)
+    Nulls and empty text become empty fields; other text is kept as it is.
+    """
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"').option("encoding", encoding)
+       .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     return path
