@@ -62,13 +62,13 @@ def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
     return docs.mapInArrow(place, f"id {kind}, line int, digest long, head long, tail long")
 
 
-def _line_texts(docs: DataFrame) -> DataFrame:
+def _line_texts(docs: DataFrame, min_words: int) -> DataFrame:
     """Return (digest, plain) per line that is long enough for one word of difference."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 found = [(digest, b" ".join(words).decode()) for text in batch.column(1).slice(at, 500)
-                         for _, words, digest in plain_lines(text.as_py(), FUZZY_WORDS)]
+                         for _, words, digest in plain_lines(text.as_py(), max(min_words, FUZZY_WORDS))]
                 digest, plain = zip(*found) if found else ((), ())
                 yield pa.RecordBatch.from_arrays([pa.array(digest, pa.int64()), pa.array(plain, pa.string())],
                                                  ["digest", "plain"])
@@ -123,7 +123,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["digest", "first", "near"])
 
 
-def _near_lines(docs: DataFrame, places: DataFrame, firsts: DataFrame) -> DataFrame:
+def _near_lines(docs: DataFrame, places: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
     """(digest, near) for each distinct line with an earlier line one edit away; near is that line's place.
 
     One edit leaves the first or the last five words of a line alone, so only
@@ -133,7 +133,7 @@ def _near_lines(docs: DataFrame, places: DataFrame, firsts: DataFrame) -> DataFr
     shared = ends.groupBy("end").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a != b")
     possible = checkpointed(ends.join(shared.select("end"), "end", "left_semi").select("digest").distinct())
     wanted = F.broadcast(possible) if possible.count() <= BROADCAST_LINES else possible
-    plain = _line_texts(docs).join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
+    plain = _line_texts(docs, min_words).join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
     texts = checkpointed(plain.join(firsts.select("digest", "first"), "digest"))
 
     variants = texts.select("digest", "plain").mapInArrow(_variants, "key long, gap int, digest long")
@@ -155,18 +155,18 @@ def _near_lines(docs: DataFrame, places: DataFrame, firsts: DataFrame) -> DataFr
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
     """Return a row per line to drop: (id, line, kept_id, kept_line, edits).
 
-    Lines under ``min_words`` words (blank lines, headings, closing braces) are
-    left alone, and those under 11 words are compared exactly. The kept line is
+    Every line that has a word is compared for equality. Lines of at least
+    ``min_words`` words, and of 11 at least, may also differ by one word. The kept line is
     the earliest equal one, or else the earliest one within one word. Null
     texts have no lines, rows without an id are left alone, and rows that
     repeat an id count as one document.
     """
     texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    places = checkpointed(_line_places(texts, min_words))
+    places = checkpointed(_line_places(texts, 1))
     firsts = checkpointed(places.groupBy("digest").agg(
         F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last")))
-    near = _near_lines(texts, places, firsts)
+    near = _near_lines(texts, places, firsts, min_words)
     drops = firsts.join(near, "digest", "left").filter("near is not null or first != last").select(
         "digest", "first", "near")
     here = F.struct("id", "line")

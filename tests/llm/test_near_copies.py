@@ -63,12 +63,12 @@ def test_near_copy_groups_with_odd_rows(spark):
     assert simhash.near_copy_groups(docs.limit(0)).count() == 0
 
 
-def _brute_lines(docs, min_words=5):
+def _brute_lines(docs):
     seen, out = [], set()
     for doc, text in sorted(d for d in docs if d[1]):
         for n, line in enumerate(text.split("\n")):
             words = line.lower().split()
-            if len(words) >= min_words:
+            if words:
                 bound = lambda other: words == other or min(len(words), len(other)) >= lines.FUZZY_WORDS and \
                     lines.within_one_edit(words, other)
                 if any(bound(other) for other in seen):
@@ -102,6 +102,12 @@ def test_within_one_edit():
     assert not any(lines.within_one_edit(a, b.split()) for b in ("b c d a", "a c b d", "a b", "x b c y"))
 
 
+def test_short_lines_go_when_they_repeat(spark):
+    docs = spark.createDataFrame([(1, "Contents\nfirst text"), (2, "contents\n\nsecond text")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {
+        1: "Contents\nfirst text", 2: "\nsecond text"}
+
+
 def test_documents_lose_repeated_lines_only(spark):
     same = "this line is in both documents"
     docs = spark.createDataFrame([(1, f"{same}\nfirst text"), (2, f"short\n\n{same}\nsecond text"), (3, same), (4, None), (5, "")],
