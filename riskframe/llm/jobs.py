@@ -35,7 +35,7 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that an earlier document or line already has, up to one word changed."""
+    """Lines that an earlier document or line already has, up to one word in ten changed."""
     found = lines.repeated_lines(_table(spark, root, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "kept_id": "kept_doc_id"})
 

@@ -1,180 +1,297 @@
-"""Repeated and almost repeated lines across documents, by deletion neighbourhoods.
+"""Repeated and almost repeated lines across documents, by the runs of words that they share.
 
-A line is dropped when an earlier line equals it, or differs by one word
-inserted, deleted or replaced. Earlier means a smaller (document id, line
-number). Lines are compared in lower case with white space collapsed.
+A line is dropped when an earlier line equals it, or turns into it by inserting,
+deleting or replacing at most one word in ten (one word in lines under twenty).
+Earlier means a smaller (document id, line number). Lines are compared in lower
+case with white space collapsed.
+
+Edits leave some of a line's blocks of five words alone. Each line therefore
+looks for its blocks in the runs of other lines, and only for the rarest ones:
+one more than it may have edits. Lines up to ten words look for themselves with
+one word left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskframe.session import checkpointed
 
-#: Words at either end of a line that one edit cannot touch both of.
-END_WORDS = 5
-#: Lines from this length on are also compared with one word of difference.
-FUZZY_WORDS = 2 * END_WORDS + 1
+#: Words in a run. A run is known by the lesser hash of its two sequences of four words.
+RUN_WORDS = 5
+#: Lines up to this length also get a key per word left out.
+SHORT_WORDS = 2 * RUN_WORDS
 #: Up to so many line digests are sent to every executor, about 30 MB; more are joined by shuffle.
 BROADCAST_LINES = 1_000_000
+#: Keys travel in packs, one per value of their first ten bits.
+PACK_BITS = 10
+#: Each word flips one of 256 bits of its line's sketch, so that an edit changes two at most.
+SKETCH = ["bits0", "bits1", "bits2", "bits3"]
 _BASE = 0x9E3779B97F4A7C15
 
 
-def plain_lines(text: str, min_words: int) -> Iterator[tuple[int, list[bytes], int]]:
-    """(line number, words in lower case, digest) of each line of at least ``min_words`` words; lines count from 0."""
-    for number, line in enumerate(text.lower().split("\n")):
-        words = [word.encode() for word in line.split()]
-        if len(words) >= min_words:
-            yield number, words, _signed_hash(b" ".join(words))
+def max_edits(words: int) -> int:
+    """Words that may differ between a line of so many words and an earlier one."""
+    return max(1, words // 10)
+
+
+class _Hashes(dict):
+    def __missing__(self, word: str) -> int:
+        value = self[word] = xxh64_intdigest(word)
+        return value
 
 
-def _signed_hash(data: bytes, seed: int = 0) -> int:
-    value = xxh64_intdigest(data, seed)
-    return value - (1 << 64) if value >> 63 else value
+def plain_lines(texts: pa.Array) -> Iterator[tuple[int, int, list[str], int]]:
+    """(row, line number, words in lower case, digest) of each line that has a word; lines count from 0."""
+    for row, text in enumerate(texts.to_pylist()):
+        for number, line in enumerate(text.lower().split("\n")):
+            if words := line.split():
+                yield row, number, words, xxh64_intdigest(" ".join(words))
+
+
+def deletion_keys(hashes: np.ndarray) -> np.ndarray:
+    """Hash of the word sequence without word i, for each i, then of the whole sequence.
+
+    The hash is a polynomial over word hashes modulo 2^64, so that all n + 1
+    keys take time in proportion to n.
+    """
+    n = len(hashes)
+    powers = np.full(n + 1, _BASE, np.uint64)
+    powers[0] = 1
+    np.multiply.accumulate(powers, out=powers)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[1:], dtype=np.uint64)])
+    inverse = np.uint64(pow(_BASE, -1, 1 << 64))
+    without = total[:-1] + (total[-1] - total[1:]) * inverse
+    return np.append(without, total[-1])
+
+
+def word_hashes(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of each word of all lines, number of words of each line)."""
+    sizes = np.array([len(words) for words in lines], np.int64)
+    return np.fromiter(map(_Hashes().__getitem__, chain.from_iterable(lines)), np.uint64, sizes.sum()), sizes
+
+
+def sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Four whole numbers per line: which of 256 kinds of words it has an odd number of."""
+    kinds = np.repeat(np.arange(len(sizes)), sizes) * 256 + (hashes >> np.uint64(56)).astype(np.int64)
+    odd = np.bincount(kinds, minlength=256 * len(sizes)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 4)
+
+
+def line_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, index of the line, whether the line looks for it) for every run, and every word left out of short lines."""
+    starts = np.cumsum(sizes) - sizes
+    short = np.flatnonzero(sizes <= SHORT_WORDS)
+    left_out = [deletion_keys(hashes[starts[i]:starts[i] + sizes[i]]) for i in short]
+    keys, owner, looks = [*left_out], [np.repeat(short, sizes[short] + 1)], [np.ones(sum(map(len, left_out)), bool)]
+    if len(hashes) >= RUN_WORDS:
+        four = np.zeros(len(hashes) - 3, np.uint64)
+        for i in range(4):
+            four = four * np.uint64(_BASE) + hashes[i:len(hashes) - 3 + i]
+        four ^= four >> np.uint64(32)
+        four *= np.uint64(_BASE)
+        line = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(hashes)) - starts[line]
+        whole = np.flatnonzero(place + RUN_WORDS <= sizes[line])
+        keys.append(np.minimum(four[whole], four[whole + 1]))
+        owner.append(line[whole])
+        looks.append(place[whole] % RUN_WORDS == 0)
+    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate(owner), np.concatenate(looks)
 
 
 def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
-    """Return (id, line, digest, head, tail) per line; the hashes of either end are null for short lines."""
-    names = ["line", "digest", "head", "tail"]
+    """Return (id, line, digest, spare, words) and the sketch per line.
 
+    ``spare`` is the number of keys that a line need not look for; it is null
+    for lines under ``min_words``.
+    """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                found = []
-                for row, text in enumerate(part.column(1)):
-                    for line, words, digest in plain_lines(text.as_py(), min_words):
-                        ends = (_signed_hash(b" ".join(words[:END_WORDS]), 1), _signed_hash(
-                            b" ".join(words[-END_WORDS:]), 2)) if len(words) >= FUZZY_WORDS else (None, None)
-                        found.append((row, line, digest, *ends))
-                row, *columns = zip(*found) if found else [()] * 5
+                row, line, words, digest = zip(*found) if (found := list(plain_lines(part.column(1)))) else [()] * 4
+                hashes, sizes = word_hashes(words)
+                key, owner, looks = line_keys(hashes, sizes)
+                order = np.lexsort((key[looks], owner[looks]))
+                key, owner = key[looks][order], owner[looks][order]
+                new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[:len(key)]
+                spare = np.bincount(owner[new], minlength=len(sizes)) - np.maximum(1, sizes // 10) - 1
+                spare = np.where(sizes > SHORT_WORDS, np.maximum(0, spare), 0).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(row, pa.int32())),
-                    *(pa.array(c, pa.int32() if n == "line" else pa.int64()) for c, n in zip(columns, names))], ["id", *names])
+                    part.column(0).take(pa.array(row, pa.int32())), pa.array(line, pa.int32()),
+                    pa.array(np.array(digest, np.uint64).view(np.int64)), pa.array(spare, mask=sizes < min_words),
+                    pa.array(sizes.astype(np.int32)), *(pa.array(bits) for bits in sketches(hashes, sizes).T.copy())],
+                    ["id", "line", "digest", "spare", "words", *SKETCH])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(place, f"id {kind}, line int, digest long, head long, tail long")
+    return docs.mapInArrow(place, f"id {kind}, line int, digest long, spare int, words int, {', '.join(f'{b} long' for b in SKETCH)}")
+
+
+def _shared_keys(docs: DataFrame, min_words: int) -> DataFrame:
+    """Return (key, tag, looks, lines) for keys of at least two different lines; tag is the end of a line's digest.
+
+    A key travels as eight bytes: 32 bits of the key, 31 of the digest, and
+    whether the line looks for it.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 2_000):
+                found = {digest: words for _, _, words, digest in plain_lines(batch.column(1).slice(at, 2_000))
+                         if len(words) >= min_words}
+                key, owner, looks = line_keys(*word_hashes(list(found.values())))
+                tags = np.fromiter(found, np.uint64, len(found)) & np.uint64(0x7FFFFFFF)
+                code = (key << np.uint64(PACK_BITS) >> np.uint64(32) << np.uint64(32)) | tags[owner] << np.uint64(1) | looks
+                packs = (key >> np.uint64(64 - PACK_BITS)).astype(np.uint16)
+                order = np.argsort(code)
+                order = order[np.argsort(packs[order], kind="stable")]
+                code, packs = code[order], packs[order]
+                last = np.append((code[1:] >> np.uint64(1) != code[:-1] >> np.uint64(1)) | (packs[1:] != packs[:-1]), True)[:len(code)]
+                code, packs = code[last], packs[last]
+                names, begins = np.unique(packs, return_index=True)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(names.astype(np.int32)),
+                    pa.array([c.tobytes() for c in np.split(code, begins[1:])][:len(names)], pa.binary())], ["pack", "codes"])
+
+    def meet(table: pa.Table) -> pa.Table:
+        code = np.sort(np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint64))
+        code = code[np.append(code[1:] >> np.uint64(1) != code[:-1] >> np.uint64(1), True)]
+        _, group, lines = np.unique(code >> np.uint64(32), return_inverse=True, return_counts=True)
+        looks = (code & np.uint64(1)).astype(bool)
+        shared = ((lines > 1) & (np.bincount(group, looks) > 0))[group]
+        code = code[shared]
+        return pa.table({
+            "key": (code >> np.uint64(32)).astype(np.int64) | table.column("pack")[0].as_py() << 32,
+            "tag": (code >> np.uint64(1) & np.uint64(0x7FFFFFFF)).astype(np.int32),
+            "looks": looks[shared], "lines": lines[group][shared].astype(np.int32)})
+
+    packed = docs.mapInArrow(pack, "pack int, codes binary")
+    return packed.groupBy("pack").applyInArrow(meet, "key long, tag int, looks boolean, lines int")
 
 
 def _line_texts(docs: DataFrame, min_words: int) -> DataFrame:
-    """Return (digest, plain) per line that is long enough for one word of difference."""
+    """Return (digest, plain) per line of at least ``min_words`` words."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 500):
-                found = [(digest, b" ".join(words).decode()) for text in batch.column(1).slice(at, 500)
-                         for _, words, digest in plain_lines(text.as_py(), max(min_words, FUZZY_WORDS))]
-                digest, plain = zip(*found) if found else ((), ())
-                yield pa.RecordBatch.from_arrays([pa.array(digest, pa.int64()), pa.array(plain, pa.string())],
-                                                 ["digest", "plain"])
+                found = {digest: " ".join(words) for _, _, words, digest in plain_lines(batch.column(1).slice(at, 500))
+                         if len(words) >= min_words}
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.fromiter(found, np.uint64, len(found)).view(np.int64)),
+                    pa.array(list(found.values()), pa.string())], ["digest", "plain"])
 
     return docs.mapInArrow(read, "digest long, plain string")
 
 
-def deletion_keys(words: list[bytes]) -> np.ndarray:
-    """Hash of the word sequence without word i, for each i, then of the whole sequence.
+def word_edits(a: list[str], b: list[str]) -> int:
+    """Least number of inserted, deleted or replaced words that turn ``a`` into ``b``.
 
-    The hash is a polynomial over word hashes modulo 2^64, so that all n + 1
-    keys take time in proportion to n.
+    Columns of the distance table are kept as bits of whole numbers (Myers 1999, Hyyrö 2003).
     """
-    n = len(words)
-    powers = np.full(n + 1, _BASE, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, n)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[1:], dtype=np.uint64)])
-    inverse = np.uint64(pow(_BASE, -1, 1 << 64))
-    without = total[:-1] + (total[-1] - total[1:]) * inverse
-    return np.append(without, total[-1])
-
-
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(digest, plain) to one (key, gap, digest) row per variant; gap -1 marks the whole line."""
-    for batch in batches:
-        for start in range(0, len(batch), 2_000):
-            part = batch.slice(start, 2_000)
-            keys = [deletion_keys(text.as_py().encode().split(b" ")) for text in part.column(1)]
-            counts = [len(k) for k in keys]
-            gaps = [np.append(np.arange(n - 1, dtype=np.int32), np.int32(-1)) for n in counts]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(gaps)),
-                pa.array(np.repeat(part.column(0).to_numpy(zero_copy_only=False), counts))], ["key", "gap", "digest"])
-
-
-def within_one_edit(a: list[str], b: list[str]) -> bool:
-    """True if one inserted, deleted or replaced word at most turns ``a`` into ``b``."""
-    if abs(len(a) - len(b)) > 1:
-        return False
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    if len(a) == len(b):
-        return a[same + 1:] == b[same + 1:]
-    return a[same + 1:] == b[same:] if len(a) > len(b) else a[same:] == b[same + 1:]
+    least = min(len(a), len(b))
+    head = next((i for i in range(least) if a[i] != b[i]), least)
+    tail = next((i for i in range(least - head) if a[-1 - i] != b[-1 - i]), least - head)
+    a, b = a[head:len(a) - tail], b[head:len(b) - tail]
+    if not a or not b:
+        return len(a) + len(b)
+    places: dict[str, int] = {}
+    for i, word in enumerate(a):
+        places[word] = places.get(word, 0) | 1 << i
+    every, last, edits = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
+    up, down = every, 0
+    for word in b:
+        same = places.get(word, 0)
+        across = (((same & up) + up) ^ up) | same
+        more, less = down | ~(across | up), up & across
+        edits += bool(more & last) - bool(less & last)
+        more, less, same = more << 1 | 1, less << 1, same | down
+        up, down = (less | ~(same | more)) & every, more & same & every
+    return edits
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column("plain").to_pylist(), batch.column("earlier_plain").to_pylist())
-        yield batch.filter(pa.array([within_one_edit(a.split(" "), b.split(" ")) for a, b in pairs], pa.bool_())).select(
-            ["digest", "first", "near"])
-
-
-def _near_lines(docs: DataFrame, places: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
-    """(digest, near) for each distinct line with an earlier line one edit away; near is that line's place.
-
-    One edit leaves the first or the last five words of a line alone, so only
-    lines that share an end with a different line are looked at word by word.
+        edits = []
+        for plain, earlier in zip(batch.column("plain").to_pylist(), batch.column("earlier_plain").to_pylist()):
+            a, b = plain.split(" "), earlier.split(" ")
+            most = max_edits(len(a))
+            n = word_edits(a, b) if abs(len(a) - len(b)) <= most else most + 1
+            edits.append(n if n <= most else None)
+        near = pa.array(edits, pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("near"), near],
+                                         ["digest", "near", "edits"]).filter(near.is_valid())
+
+
+def _near_lines(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
+    """(digest, near, edits) for each distinct line with an earlier line close to it; near is that line's place.
+
+    Lines are first compared with the earliest line that has one of their keys,
+    which settles large groups of near-copies in one step. Only lines still
+    without a match are compared with all earlier lines that share a key. Pairs
+    whose sketches differ too much are left out before any text is read.
     """
-    ends = places.filter("head is not null").select("digest", F.explode(F.array("head", "tail")).alias("end"))
-    shared = ends.groupBy("end").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a != b")
-    possible = checkpointed(ends.join(shared.select("end"), "end", "left_semi").select("digest").distinct())
-    wanted = F.broadcast(possible) if possible.count() <= BROADCAST_LINES else possible
-    plain = _line_texts(docs, min_words).join(wanted, "digest", "left_semi").dropDuplicates(["digest"])
-    texts = checkpointed(plain.join(firsts.select("digest", "first"), "digest"))
-
-    variants = texts.select("digest", "plain").mapInArrow(_variants, "key long, gap int, digest long")
-    met = variants.groupBy("key").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).filter("a != b")
-    meeting = checkpointed(variants.join(met.select("key"), "key", "left_semi").join(
-        texts.select("digest", "first"), "digest"))
-    earliest = meeting.groupBy("key", "gap").agg(F.min(F.struct("first", "digest")).alias("e"))
-    sides = meeting.alias("x").join(earliest.alias("y"), "key").filter(
-        "(x.gap = y.gap or x.gap = -1 or y.gap = -1) and y.e.first < x.first")
-    found = sides.select("x.digest", "x.first", F.col("y.e.first").alias("near"), F.col("y.e.digest").alias("other")).distinct()
-    pairs = found.join(texts.select("digest", "plain"), "digest").join(
-        texts.select(F.col("digest").alias("other"), F.col("plain").alias("earlier_plain")), "other")
-    place = texts.schema["first"].dataType.simpleString()
-    checked = pairs.select("digest", "first", "near", "plain", "earlier_plain").mapInArrow(
-        _verified, f"digest long, first {place}, near {place}")
-    return checked.groupBy("digest").agg(F.min("near").alias("near"))
+    tagged = firsts.filter("spare is not null").select(
+        "digest", "spare", F.col("digest").bitwiseAND(0x7FFFFFFF).cast("int").alias("tag"))
+    common_first = Window.partitionBy("digest", "looks").orderBy(F.desc("lines"), "key")
+    shared = checkpointed(_shared_keys(docs, min_words).join(tagged, "tag").select(
+        "key", "digest", (F.col("looks") & (F.row_number().over(common_first) > F.col("spare"))).alias("chosen")))
+    wanted = shared.filter("chosen").select("key").distinct()
+    lines = checkpointed(shared.join(wanted, "key", "left_semi").join(
+        firsts.select("digest", "first", "words", *SKETCH), "digest"))
+    looking = lines.filter("chosen").alias("x")
+    place = firsts.schema["first"].dataType.simpleString()
+    most = "greatest(1, x.words div 10)"
+    changed = " + ".join(f"bit_count(x.{b} ^ y.{b})" for b in SKETCH)
+    possible = F.expr(f"x.key = y.key and y.first < x.first and abs(x.words - y.words) <= {most} and {changed} <= 2 * {most}")
+
+    def pairs(looking: DataFrame, earlier: DataFrame) -> DataFrame:
+        return checkpointed(looking.join(earlier.alias("y"), possible).select(
+            "x.digest", F.col("y.digest").alias("other"), F.col("y.first").alias("near")).distinct())
+
+    def close(found: DataFrame) -> DataFrame:
+        wanted = checkpointed(found.select("digest").union(found.select("other")).distinct())
+        wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
+        texts = checkpointed(_line_texts(docs, min_words).join(wanted, "digest", "left_semi").dropDuplicates(["digest"]))
+        both = found.join(texts, "digest").join(
+            texts.select(F.col("digest").alias("other"), F.col("plain").alias("earlier_plain")), "other")
+        checked = both.select("digest", "near", "plain", "earlier_plain").mapInArrow(
+            _verified, f"digest long, near {place}, edits int")
+        return checkpointed(checked.groupBy("digest").agg(F.min(F.struct("near", "edits")).alias("e")).select("digest", "e.*"))
+
+    earliest = lines.groupBy("key").agg(F.min(F.struct("first", "digest", "words", *SKETCH)).alias("e")).select("key", "e.*")
+    settled = close(pairs(looking, earliest))
+    return settled.union(close(pairs(looking.join(settled.select("digest"), "digest", "left_anti").alias("x"), lines)))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
     """Return a row per line to drop: (id, line, kept_id, kept_line, edits).
 
     Every line that has a word is compared for equality. Lines of at least
-    ``min_words`` words, and of 11 at least, may also differ by one word. The kept line is
-    the earliest equal one, or else the earliest one within one word. Null
-    texts have no lines, rows without an id are left alone, and rows that
-    repeat an id count as one document.
+    ``min_words`` words are also dropped when an earlier one is within
+    ``max_edits``. The kept line is the earliest equal one, or else an earlier
+    one that is close. Null texts have no lines, rows without an id are left
+    alone, and rows that repeat an id count as one document.
     """
     texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    places = checkpointed(_line_places(texts, 1))
+    places = checkpointed(_line_places(texts, min_words))
     firsts = checkpointed(places.groupBy("digest").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last")))
-    near = _near_lines(texts, places, firsts, min_words)
+        F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last"), *(F.max(c).alias(c) for c in ["spare", "words", *SKETCH])))
+    near = _near_lines(texts, firsts, min_words)
     drops = firsts.join(near, "digest", "left").filter("near is not null or first != last").select(
-        "digest", "first", "near")
+        "digest", "first", "near", "edits")
     here = F.struct("id", "line")
     again = here != F.col("first")
     kept = F.when(again, F.col("first")).otherwise(F.col("near"))
     return places.select("id", "line", "digest").join(drops, "digest").filter(again | F.col("near").isNotNull()).select(
         "id", "line", kept["id"].alias("kept_id"), kept["line"].alias("kept_line"),
-        F.when(again, 0).otherwise(1).alias("edits")).distinct()
+        F.when(again, 0).otherwise(F.col("edits")).alias("edits")).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:

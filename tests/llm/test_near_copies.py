@@ -63,15 +63,23 @@ def test_near_copy_groups_with_odd_rows(spark):
     assert simhash.near_copy_groups(docs.limit(0)).count() == 0
 
 
-def _brute_lines(docs):
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row = row, [i]
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def _brute_lines(docs, min_words=5):
     seen, out = [], set()
     for doc, text in sorted(d for d in docs if d[1]):
         for n, line in enumerate(text.split("\n")):
             words = line.lower().split()
             if words:
-                bound = lambda other: words == other or min(len(words), len(other)) >= lines.FUZZY_WORDS and \
-                    lines.within_one_edit(words, other)
-                if any(bound(other) for other in seen):
+                if any(words == other or min(len(words), len(other)) >= min_words and
+                       _edits(words, other) <= max(1, len(words) // 10) for other in seen):
                     out.add((doc, n))
                 seen.append(words)
     return out
@@ -96,10 +104,30 @@ def test_repeated_lines_match_all_pairs(spark):
     assert lines.repeated_lines(table.limit(0)).count() == 0
 
 
-def test_within_one_edit():
+def test_lines_with_more_changes_the_longer_they_are(spark):
+    rng = random.Random(4)
+    docs = []
+    for base in range(40):
+        words = [f"w{rng.randrange(5000)}" for _ in range(rng.choice([5, 7, 9, 10, 11, 19, 20, 35, 60, 120]))]
+        for copy in range(4):
+            changed = list(words)
+            for _ in range(rng.randrange(len(words) // 10 + 3) if copy else 0):
+                at, change = rng.randrange(len(changed)), rng.randrange(3)
+                changed[at:at + (change > 0)] = [f"w{rng.randrange(5000)}"] if change < 2 else []
+            docs.append((base + 40 * copy, " ".join(changed)))
+    found = lines.repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(r.id, r.line) for r in found} == _brute_lines(docs)
+    assert max(r.edits for r in found) > 5
+
+
+def test_word_edits_match_the_distance_table():
     a = "a b c d".split()
-    assert all(lines.within_one_edit(a, b.split()) for b in ("a b c d", "b c d", "a b c", "a x c d", "a b c d e", "z a b c d"))
-    assert not any(lines.within_one_edit(a, b.split()) for b in ("b c d a", "a c b d", "a b", "x b c y"))
+    assert all(lines.word_edits(a, b.split()) <= 1 for b in ("a b c d", "b c d", "a b c", "a x c d", "a b c d e", "z a b c d"))
+    assert all(lines.word_edits(a, b.split()) > 1 for b in ("b c d a", "a c b d", "a b", "x b c y"))
+    rng = random.Random(6)
+    for _ in range(500):
+        a, b = (rng.choices("abcd", k=rng.randrange(12)) for _ in range(2))
+        assert lines.word_edits(a, b) == _edits(a, b)
 
 
 def test_short_lines_go_when_they_repeat(spark):
