@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import (decontaminate, licenses, lines, packing, passages, quality, repetition, simhash)
+from riskframe.llm import (decontaminate, licenses, lines, neighbours, packing, passages, quality, ranked_search, repetition,
+                           simhash)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +64,16 @@ def repetition_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return repetition.repetition_rules(scores).withColumnRenamed("id", "doc_id").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "covered_words", "longest_repeat")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for one embedding in twenty."""
+    vectors = _table(spark, root, "embeddings")
+    found = neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 20 = 0"))
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias("vec_id"), "score")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their words."""
+    found = ranked_search.best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
