@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
+from random import Random
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import decision, metrics
 from riskframe.operators import models as ml
 from riskframe.operators import sampling
+from riskframe.operators.boosting import Boosting, boosted_scores, fit_boosted
 from riskframe.operators.features import MedianImputer, MinMaxScaler, load_state, save_state
 from riskframe.operators.matrix import FeatureBuild
 from riskframe.operators.smote import smote
@@ -22,6 +24,8 @@ from riskframe.session import run_dir, stored
 from riskframe.sources.tables import load
 
 KEY = "SK_ID_CURR"
+#: The deepest forest that MLlib grows.
+MAX_DEPTH = 30
 
 
 @dataclass
@@ -78,7 +82,9 @@ def random_forest(spark: SparkSession, root: str) -> DataFrame:
 
 def boosted_trees(spark: SparkSession, root: str) -> DataFrame:
     """Gradient-boosted trees (depth 5, rate 0.1, 200 trees, row share 0.8), scoring the test applicants."""
-    return _fit_and_score_test(spark, root, lambda n: ml.boosted(200, 5, 0.1, 0.8))
+    train, test, inputs = prepared(spark, root)
+    [(model, _)] = fit_boosted(train, inputs.build.columns, [Boosting(200, 5, rate=0.1, row_share=0.8)])
+    return boosted_scores(test, [model], KEY).select(KEY, "probability")
 
 
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -94,9 +100,35 @@ def _folds(spark, root, k=5):
 
 def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     """A default probability for every labelled applicant from a model that never saw its fold."""
-    train, _, _ = prepared(spark, root)
-    scored, _ = ml.out_of_fold(lambda: ml.boosted(100, 5, 0.1), train, _folds(spark, root), KEY, 5)
-    return scored.select(KEY, F.col("fold").cast("int"), "probability")
+    data, _, inputs = prepared(spark, root)
+    tagged = stored(data.join(_folds(spark, root).select(KEY, "fold"), KEY), "folded")
+    scored, _ = boosted_out_of_fold(tagged, _without_each_fold(tagged), inputs.build.columns, [Boosting(100, 5, rate=0.1)])
+    return scored.select(KEY, "fold", "probability")
+
+
+def _without_each_fold(tagged: DataFrame, k: int = 5) -> list[DataFrame]:
+    return [tagged.where(F.col("fold") != f).drop("fold") for f in range(k)]
+
+
+def boosted_out_of_fold(tagged: DataFrame, training: list[DataFrame], names: list[str], settings: list[Boosting],
+                        stages: list[list[int]] | None = None, parallelism: int = 8) -> tuple[DataFrame, list[float]]:
+    """Scores of every row by models that never saw its fold, one per entry of ``settings``.
+
+    ``tagged`` has each row with its fold; ``training`` has the rows to fit on
+    for each fold. Returns (key, fold, label, model, trees, probability), with
+    the model's place in ``settings``, and the seconds of each setting's fits.
+    """
+    tasks = [(f, nth) for f in range(len(training)) for nth in range(parallelism)]
+    fits = ml.run_parallel([lambda f=f, nth=nth: fit_boosted(training[f], names, settings[nth::parallelism]) if settings[nth::parallelism] else []
+                            for f, nth in tasks], parallelism)
+    models = [[None] * len(settings) for _ in training]
+    seconds = [0.0] * len(settings)
+    for (f, nth), fitted in zip(tasks, fits):
+        for place, (model, took) in zip(range(nth, len(settings), parallelism), fitted):
+            models[f][place] = model
+            seconds[place] += took
+    scores = [boosted_scores(tagged.where(F.col("fold") == f), models[f], KEY, "fold", ml.LABEL, stages=stages) for f in range(len(training))]
+    return reduce(DataFrame.union, scores), seconds
 
 
 def score_calibration(spark: SparkSession, root: str) -> DataFrame:
@@ -111,8 +143,7 @@ def grid_search_tuning(spark: SparkSession, root: str) -> DataFrame:
     folds = _folds(spark, root, 3)
     n = train.count()
     candidates = [("logistic", f"C={c:g}", (lambda c=c: ml.logistic(c, n * 2 // 3, 1000))) for c in (0.01, 0.1, 1, 10)]
-    candidates += [("forest", f"trees={t},depth={'unlimited' if d is None else d}",
-                    (lambda t=t, d=d: ml.forest(t, 30 if d is None else d))) for t in (50, 100) for d in (None, 10)]
+    candidates += [("forest", f"trees={t},depth={d}", (lambda t=t, d=d: ml.forest(t, d))) for t in (50, 100) for d in (MAX_DEPTH, 10)]
     rows = []
     for model, setting, make in candidates:
         scored, _ = ml.out_of_fold(make, train, folds, KEY, 3)
@@ -134,13 +165,11 @@ def retrain_model(spark: SparkSession, root: str, out: str | None = None, trees:
     parts = data.join(split, KEY)
     train = parts.where(F.col("part") == "train").drop("part")
     valid = parts.where(F.col("part") == "valid").drop("part")
-    model, scored, _ = ml.fit_score(ml.boosted(trees, 5, 0.1, 0.8, 0.7), train, valid, KEY)
-    auc, acc = ml.pooled_metrics(scored)
+    [(model, _)] = fit_boosted(train, inputs.build.columns, [Boosting(trees, 5, rate=0.1, row_share=0.8, feature_share=0.7)])
+    auc, acc = ml.pooled_metrics(boosted_scores(valid, [model], KEY, ml.LABEL))
     out = out or run_dir(spark, "retrain_model")
-    model.write().save(f"{out}/model")
     inputs.save(spark, out)
-    fitted = TreeEnsemble.from_mllib(spark, f"{out}/model", inputs.build.columns)
-    fitted.with_covers(as_values(train), "values").save(spark, f"{out}/trees")
+    model.with_covers(as_values(train), "values").save(spark, f"{out}/trees")
     summary = spark.createDataFrame([(train.count(), valid.count(), acc, auc)],
                                     "train_rows bigint, valid_rows bigint, accuracy double, auc double")
     summary.coalesce(1).write.json(f"{out}/metrics")
@@ -159,8 +188,8 @@ def new_applicants(spark: SparkSession, root: str, saved: str) -> DataFrame:
 
 def score_applicants(spark: SparkSession, root: str, saved: str) -> DataFrame:
     """Default probability of every test applicant from the folder that `retrain_model` saved."""
-    model = GBTClassificationModel.load(f"{saved}/model")
-    return ml.probability(model.transform(new_applicants(spark, root, saved))).select(KEY, "probability")
+    model = TreeEnsemble.load(spark, f"{saved}/trees")
+    return boosted_scores(new_applicants(spark, root, saved), [model], KEY).select(KEY, "probability")
 
 
 SMOTE_COLUMNS = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3", "DAYS_BIRTH", "AMT_CREDIT"]
@@ -200,55 +229,63 @@ def model_comparison(spark: SparkSession, root: str, parallelism: int = 5) -> Da
     the same draw.
     """
     data, _, inputs = prepared(spark, root)
+    names = inputs.build.columns
     folds = stored(_folds(spark, root).select(KEY, "fold"), "folds")
     n = data.count()
-    tagged = data.join(folds, KEY)
-    plain = ml.run_parallel([lambda f=f: stored(tagged.where(F.col("fold") != f).drop("fold"), "training")
-                             for f in range(5)], parallelism)
-    balanced = ml.run_parallel([lambda rows=rows: stored(_oversampled(rows, inputs.build.columns), "training")
-                                for rows in plain], parallelism)
-    candidates = {
-        "logistic": lambda: ml.logistic(1.0, n * 4 // 5, 1000),
-        "forest": lambda: ml.forest(100, 10),
-        "boosted_depth5": lambda: ml.boosted(100, 5, 0.1, min_leaf_rows=10),
-        "boosted_31leaf": lambda: ml.boosted(100, 5, 0.1, min_leaf_rows=20),
-    }
+    tagged = stored(data.join(folds, KEY), "folded")
+    plain = _without_each_fold(tagged)
+    balanced = ml.run_parallel([lambda rows=rows: stored(_oversampled(rows, names), "training") for rows in plain], parallelism)
+    candidates = {"logistic": lambda: ml.logistic(1.0, n * 4 // 5, 1000), "forest": lambda: ml.forest(100, 10)}
+    boosted = {"boosted_depth5": Boosting(100, 5, rate=0.1), "boosted_31leaf": Boosting(100, None, leaves=31, rate=0.1)}
     rows = []
     for resampling, training in (("none", plain), ("smote", balanced)):
         scored, seconds = _majority_scores(data, folds, training)
         rows.append(("majority", resampling, *ml.pooled_metrics(scored), seconds))
         for name, make in candidates.items():
             scored, seconds = ml.out_of_fold(make, data, folds, KEY, 5, training, parallelism)
-            rows.append((name, resampling, *ml.pooled_metrics(scored), seconds))
+            rows.append((name, resampling, *ml.pooled_metrics(stored(scored, "scores")), seconds))
+        for name, setting in boosted.items():
+            start = time.perf_counter()
+            scored, _ = boosted_out_of_fold(tagged, training, names, [setting], parallelism=parallelism)
+            seconds = time.perf_counter() - start
+            rows.append((name, resampling, *ml.pooled_metrics(stored(scored, "scores")), seconds))
     return spark.createDataFrame(rows, "model string, resampling string, auc double, accuracy double, "
                                        "fit_seconds double")
 
 
-def random_search(spark: SparkSession, root: str, n_iter: int = 50, seed: int = 42,
-                  parallelism: int = 5) -> DataFrame:
-    """Seeded random search over boosted-tree settings, 5-fold mean AUC per candidate; refits the best.
+def drawn_settings(n_iter: int, seed: int) -> list[Boosting]:
+    """Distinct boosted-tree settings drawn from the search grid."""
+    space = [Boosting(trees, depth, rate=rate, row_share=rows, feature_share=features)
+             for depth in (3, 5, 10) for rate in (0.01, 0.1, 0.2) for trees in (100, 200, 300)
+             for rows in (0.7, 0.8, 1.0) for features in (0.3, 0.7, 1.0)]
+    return Random(seed).sample(space, min(n_iter, len(space)))
+
+
+def random_search_tuning(spark: SparkSession, root: str, n_iter: int = 50, seed: int = 42) -> DataFrame:
+    """Random search over boosted-tree settings by mean AUC over five folds; the best is refitted on all rows and saved.
 
-    Heavy: n_iter x 5 boosted fits. Candidates are drawn without replacement
-    from the grid with a fixed seed.
+    Settings that differ only in their number of trees share one fit per fold,
+    scored after so many trees; each counts its share of the time.
     """
-    import random
-    space = [(d, r, t, rs, fs) for d in (3, 5, 10) for r in (0.01, 0.1, 0.2) for t in (100, 200, 300)
-             for rs in (0.7, 0.8, 1.0) for fs in (0.3, 0.7, 1.0)]
-    picks = random.Random(seed).sample(space, min(n_iter, len(space)))
-    train, _, _ = prepared(spark, root)
-    folds = _folds(spark, root)
-    rows = []
-    for d, r, t, rs, fs in picks:
-        scored, secs = ml.out_of_fold(lambda: ml.boosted(t, d, r, rs, fs), train, folds, KEY, 5,
-                                      parallelism=parallelism)
-        _, acc = ml.pooled_metrics(scored)
-        rows.append((d, r, t, rs, fs, ml.per_fold_auc(scored), acc, secs))
-    best = max(rows, key=lambda x: (x[5] if x[5] is not None else -1.0))
-    model = ml.boosted(best[2], best[0], best[1], best[3], best[4]).fit(train)
-    model.write().save(f"{run_dir(spark, 'random_search')}/model")
-    out = spark.createDataFrame(rows, "max_depth int, learning_rate double, n_trees int, row_share double, "
-                                      "feature_share double, mean_auc double, mean_accuracy double, "
-                                      "fit_seconds double")
-    return out.withColumn("is_best", (F.col("max_depth") == best[0]) & (F.col("learning_rate") == best[1])
-                          & (F.col("n_trees") == best[2]) & (F.col("row_share") == best[3])
-                          & (F.col("feature_share") == best[4]))
+    data, _, inputs = prepared(spark, root)
+    names = inputs.build.columns
+    tagged = stored(data.join(_folds(spark, root).select(KEY, "fold"), KEY), "folded")
+    stages: dict[Boosting, list[int]] = {}
+    for pick in drawn_settings(n_iter, seed):
+        stages.setdefault(replace(pick, trees=0), []).append(pick.trees)
+    longest = [replace(setting, trees=max(trees)) for setting, trees in stages.items()]
+    scored, seconds = boosted_out_of_fold(tagged, _without_each_fold(tagged), names, longest, list(stages.values()))
+    scored = stored(scored, "scores")
+    aucs = metrics.roc_auc(scored, ml.LABEL, "probability", by=["model", "trees", "fold"])
+    hit = ((F.col("probability") >= 0.5).cast("double") == F.col(ml.LABEL)).cast("double")
+    results = aucs.groupBy("model", "trees").agg(F.avg("auc").alias("auc")).join(
+        scored.groupBy("model", "trees").agg(F.avg(hit).alias("accuracy")), ["model", "trees"]).collect()
+    best = max(results, key=lambda r: (r["auc"] or 0, -r["model"], -r["trees"]))
+    winner = replace(longest[best["model"]], trees=best["trees"])
+    folder = run_dir(spark, "random_search")
+    inputs.save(spark, folder)
+    fit_boosted(data, names, [winner])[0][0].save(spark, f"{folder}/trees")
+    rows = [(s.depth, s.rate, r["trees"], s.row_share, s.feature_share, r["auc"], r["accuracy"],
+             seconds[r["model"]] * r["trees"] / s.trees, r == best) for r in results for s in [longest[r["model"]]]]
+    return spark.createDataFrame(rows, "max_depth int, learning_rate double, n_trees int, row_share double, feature_share double, "
+                                       "mean_auc double, mean_accuracy double, fit_seconds double, is_best boolean")

@@ -40,13 +40,14 @@ def test_saved_model_scores_applicants_alone(spark, small, tmp_path):
 def test_imported_boosted_trees_give_the_same_probability(spark, tmp_path):
     import math
 
+    from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.feature import VectorAssembler
 
     from riskframe.operators.trees import TreeEnsemble
     points = [(i, (i * 37 % 101) / 100, (i * 53 % 97) / 96) for i in range(200)]
     rows = spark.createDataFrame([(i, a, b, float(a + b > 1)) for i, a, b in points], "k long, a double, b double, label double")
     data = VectorAssembler(inputCols=["a", "b"], outputCol=ml.FEATURES).transform(rows)
-    model = ml.boosted(5, 3, 0.3).fit(data)
+    model = GBTClassifier(featuresCol=ml.FEATURES, labelCol="label", maxIter=5, maxDepth=3, stepSize=0.3).fit(data)
     model.write().save(str(tmp_path / "model"))
     trees = TreeEnsemble.from_mllib(spark, str(tmp_path / "model"), ["a", "b"])
     scored = ml.probability(model.transform(data)).withColumn("margin", trees.margin_expr())
