@@ -149,13 +149,31 @@ def test_repeated_passages_keep_the_first_and_original_offsets(spark):
     passage = "\n\n".join(" ".join(rng.choices(WORDS, k=20)) for _ in range(3))
     texts = {1: f"Intro one.\n{passage}", 2: f"Än intro.\n{passage.upper()}\nEnd.", 3: "Intro one.\nother", 4: None, 5: ""}
     docs = spark.createDataFrame([(k, v, 0) for k, v in texts.items()], "doc_id long, text string, start int")
-    found = passages.repeated_passages(docs).collect()
+    found = passages.repeated_passages(docs, unit="line").collect()
     assert {r.id for r in found} == {2} and {r.kept_id for r in found} == {1}
     for r in found:
         assert texts[2][r.start:r.end].lower() == texts[1][r.kept_start:r.kept_end]
     assert sum(r.words for r in found) == 60
-    left = passages.remaining_passages(docs).filter("id = 2").orderBy("start").collect()
+    left = passages.remaining_passages(docs, unit="line").filter("id = 2").orderBy("start").collect()
     assert [r.text for r in left] == ["Än intro.", "End."]
     whole = passages.repeated_passages(docs, unit="paragraph", min_words=20).filter(F.col("id") == 2)
     assert whole.count() == 1
     assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_inside_lines_are_found_and_other_text_stays(spark):
+    draw = random.Random(9)
+    words = lambda n: " ".join(f"{draw.choice('bdfgklmnprst')}{draw.choice('aeiou')}{draw.randrange(900)}" for _ in range(n))
+    shared = [words(55) for _ in range(30)]
+    rows = [(i, f"{words(draw.randrange(40, 90))} {shared[i % 30].replace(' ', draw.choice([' ', '  ', chr(10)]))} {words(60)}") for i in range(120)]
+    rows += [(500 + i, words(150)) for i in range(50)] + [(900, None), (901, ""), (902, " \n"), (None, shared[0])]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, kept_id string")
+    found = passages.repeated_passages(docs).collect()
+    texts = dict(rows)
+    covered = {}
+    for row in found:
+        unit, first = texts[row.id][row.start:row.end], texts[row.kept_id][row.kept_start:row.kept_end]
+        assert unit.split() == first.split() and len(unit.split()) == row.words and (row.kept_id, row.kept_start) < (row.id, row.start)
+        assert " ".join(unit.split()) in shared[row.id % 30]
+        covered[row.id] = covered.get(row.id, 0) + row.words
+    assert set(covered) == set(range(30, 120)) and min(covered.values()) >= 20
