@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.streaming.requests import first_received, run_available
+from riskframe.streaming.requests import run_available
 
 
 def answer_requests(requests: DataFrame, scored: DataFrame, key: str, policies, default_policy: str) -> DataFrame:
@@ -37,18 +37,14 @@ def answer_stream(requests: DataFrame, scored: DataFrame, key: str, policies, de
                   route: str = "/predict") -> DataFrame:
     """Answer each request on ``route`` once and return all answers so far.
 
-    Answers go to ``out/answers``, progress to ``out/checkpoint``. A request
-    that an earlier batch answered is skipped, so retries give no second
-    answer however late they come, and no request is too late to be answered.
+    Answers go to ``out/answers``, progress to ``out/checkpoint``. The ids that
+    have been answered are kept in the stream's state store, so retries give no
+    second answer however late they come, no request is too late to be
+    answered, and a batch never reads earlier answers. For many millions of ids
+    choose Spark's RocksDB state store, which keeps them on disk.
     """
+    new = requests.where(F.col("route") == route).select("request_id", "requested_at", "client_id", "seuil_nom")
     answers = f"{out}/answers"
-
-    def answer(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = first_received(batch.where(F.col("route") == route), "requested_at", "client_id", "seuil_nom")
-        if batch_id:
-            earlier = batch.sparkSession.read.parquet(answers).where(F.col("batch_id") < batch_id)
-            new = new.join(earlier.select("request_id"), "request_id", "left_anti")
-        return answer_requests(new, scored, key, policies, default_policy)
-
-    run_available(requests, answers, f"{out}/checkpoint", each=answer)
+    run_available(new.dropDuplicates(["request_id"]), answers, f"{out}/checkpoint",
+                  each=lambda batch, _: answer_requests(batch, scored, key, policies, default_policy))
     return requests.sparkSession.read.parquet(answers).drop("batch_id")
