@@ -69,7 +69,10 @@ class FeatureBuild:
         build = cls(ratio, poly, binary, onehot)
         raw = build._raw_features(widened_train)
         feats = [c for c in raw.columns if c not in (KEY, LABEL)]
-        build.imputer = MedianImputer.fit(raw, feats)
+        # Indicators are never null, so only the other columns need a median.
+        indicators = {name for _, _, name in onehot.indicators()}
+        medians = MedianImputer.fit(raw.drop(*indicators), [c for c in feats if c not in indicators]).medians
+        build.imputer = MedianImputer({c: medians.get(c, 0.0) for c in feats})
         build.columns = feats
         return build
 

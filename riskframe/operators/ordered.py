@@ -9,11 +9,20 @@ off the running counts. Both work the same way at every size.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import sql_name
 from riskframe.session import checkpointed
 
+#: Rows that are drawn to find a range around each median, and half the share of rows that this range is meant to
+#: hold. Six times as wide as the draw's standard error, it misses a median about once in a hundred million columns.
+DRAWN_ROWS, MEDIAN_RANGE = 20_000, 0.021
+
 _G = "__grp"
 
 
@@ -74,6 +83,11 @@ def exact_quantiles(df: DataFrame, by, value: str, probs) -> DataFrame:
     tally = df.groupBy(*keys, F.col(value).cast("double").alias("__v")).agg(F.count("*").alias("__c"))
     # Nulls stay as rows that count nothing, so that groups of nulls keep their place.
     tally = tally.withColumn("__c", F.when(F.col("__v").isNull(), 0).otherwise(F.col("__c")))
+    return _quantiles_of_counts(tally, keys, probs)
+
+
+def _quantiles_of_counts(tally: DataFrame, keys: list[str], probs) -> DataFrame:
+    """`exact_quantiles` from one row per group and value ``__v`` with its count ``__c``."""
     run = running_totals(tally, keys, "__v", {"__upto": F.col("__c")}, with_total=True)
     n, found = F.max("__upto_total"), []
     for i, p in enumerate(probs):
@@ -91,12 +105,40 @@ def exact_quantiles(df: DataFrame, by, value: str, probs) -> DataFrame:
 def exact_median_map(df: DataFrame, columns) -> dict:
     """Exact median of each column over its non-null values, as {column: median or None}.
 
-    The columns are stacked into (column, value) pairs so one job handles them
-    all; only one number per column reaches the Spark driver.
+    A bounded draw of rows gives a narrow range around each median. One scan
+    then counts the values in that range one by one and those on either side of
+    it as a whole, so that few cells are ever shuffled, and the exact median is
+    read off the counts. A column whose median lies outside is counted whole.
     """
-    from riskframe.functions.reshape import melt
     columns = list(columns)
     if not columns:
         return {}
-    rows = exact_quantiles(melt(df, columns, name_col="column", value_col="value"), ["column"], "value", [0.5]).collect()
-    return {c: None for c in columns} | {r["column"]: r["q0"] for r in rows}
+    wide = df.select(*(F.col(sql_name(c)).cast("double").alias(f"c{i}") for i, c in enumerate(columns)))
+    drawn = wide.sample(min(1.0, DRAWN_ROWS / max(1, wide.count())), seed=42).toArrow()
+    known = [column.drop_null().to_numpy() for column in drawn.columns]
+    ranges = [[float(np.quantile(x, 0.5 - MEDIAN_RANGE, method="lower")), float(np.quantile(x, 0.5 + MEDIAN_RANGE, method="higher"))]
+              if len(x) else [-np.inf, np.inf] for x in known]
+    return {c: None for c in columns} | {columns[i]: median for i, median in _medians_within(wide, ranges).items()}
+
+
+def _medians_within(wide: DataFrame, ranges: list[list[float]]) -> dict[int, float]:
+    """Median of each column that has one, by its place; ``ranges`` are the values to count one by one."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (cells, found) in enumerate(zip(batch.columns, ranges)):
+                x = cells.drop_null().to_numpy()
+                if len(x):
+                    low, high = x < found[0], ~(x <= found[1])
+                    values, times = np.unique(x[~(low | high)], return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(values) + 2, i, np.int32)), pa.array(np.concatenate([[-np.inf], values, [np.inf]])),
+                         pa.array(np.concatenate([[low.sum()], times, [high.sum()]]).astype(np.int64))], ["column", "value", "times"])
+
+    tally = wide.mapInArrow(counted, "column int, value double, times long").groupBy("column", F.col("value").alias("__v")).agg(
+        F.sum("times").alias("__c"))
+    medians = {r["column"]: r["q0"] for r in _quantiles_of_counts(tally, ["column"], [0.5]).collect()}
+    missed = [i for i, m in medians.items() if not np.isfinite(m) and np.isfinite(ranges[i]).any()]
+    if missed:
+        again = _medians_within(wide.select(*(f"c{i}" for i in missed)), [[-np.inf, np.inf]] * len(missed))
+        medians |= {missed[i]: m for i, m in again.items()}
+    return medians

@@ -1,3 +1,5 @@
+import random
+
 import numpy as np
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
@@ -68,3 +70,25 @@ def test_running_totals_single_range_path(spark):
     df = spark.createDataFrame([(1, float(v)) for v in [3, 1, 2]], "g int, v double")
     got = sorted((r.v, r.cum) for r in running_totals(df, ["g"], "v", {"cum": F.lit(1)}).collect())
     assert got == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_medians_of_many_columns_equal_sorting(spark):
+    import statistics
+
+    from riskframe.operators import ordered
+    draw = random.Random(6)
+    columns = {
+        "spread out": [draw.gauss(0, 100) for _ in range(6001)], "two.values": [float(draw.random() < 0.5) for _ in range(6001)],
+        "constant": [3] * 6001, "half": [0.0] * 3000 + [1.0] * 3000 + [None], "gaps": [draw.choice([None, 1.0, 2.0, 7.5]) for _ in range(6001)],
+        "endless": [draw.choice([float("inf"), -1.0, 4.0, 5.0]) for _ in range(6001)], "empty": [None] * 6001}
+    types = ", ".join(f"`{name}` {'long' if name == 'constant' else 'double'}" for name in columns)
+    df = spark.createDataFrame(list(zip(*columns.values())), types).repartition(5)
+    for rows, part in ((6001, df), (2, df.limit(2)), (0, df.limit(0))):
+        found = ordered.exact_median_map(part, list(columns))
+        kept = list(zip(*part.collect())) or [()] * len(columns)
+        assert found == {name: statistics.median(known) if (known := [v for v in values if v is not None]) else None
+                         for name, values in zip(columns, kept)}
+    # Ranges that miss the medians cost another scan, not the result.
+    wide = df.select(F.col("spread out").alias("c0"), F.col("gaps").alias("c1"))
+    expected = [statistics.median(v for v in columns[name] if v is not None) for name in ("spread out", "gaps")]
+    assert ordered._medians_within(wide, [[500.0, 501.0], [1.5, 3.0]]) == dict(enumerate(expected))
