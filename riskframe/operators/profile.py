@@ -18,14 +18,16 @@ from riskframe.operators.ordered import exact_quantiles, running_totals
 def table_summary(df: DataFrame, name: str) -> DataFrame:
     """Rows, columns, % null cells, % rows repeating an earlier row and column counts per type.
 
-    One shuffle: rows are grouped on every column (nulls equal), which both
-    counts repeats and, weighted by the group sizes, counts null cells.
+    Rows are told apart by a digest of 128 bits, so that a repeat is found
+    without moving whole rows. Nulls are equal to each other.
     """
     cols = df.columns
-    grouped = df.groupBy(*[col(c) for c in cols]).count()
-    nulls = sum((F.when(col(c).isNull(), F.col("count")).otherwise(F.lit(0)) for c in cols), F.lit(0))
-    agg = grouped.agg(F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("rep"),
-                      F.sum(nulls).alias("null_cells"))
+    empty = [col(c).isNull() for c in cols]
+    # A hash passes over nulls, so their places are hashed as well.
+    digest = [F.xxhash64(F.lit(seed), *(col(c) for c in cols), *empty).alias(f"__d{seed}") for seed in (1, 2)]
+    grouped = df.select(*digest, sum((e.cast("int") for e in empty), F.lit(0)).alias("__nulls")).groupBy("__d1", "__d2").agg(
+        F.count("*").alias("count"), F.sum("__nulls").alias("nulls"))
+    agg = grouped.agg(F.sum("count").alias("rows"), F.sum(F.col("count") - 1).alias("rep"), F.sum("nulls").alias("null_cells"))
     types = [f.dataType for f in df.schema.fields]
     n_int = sum(isinstance(t, (LongType, IntegerType)) for t in types)
     n_dbl = sum(isinstance(t, (DoubleType, FloatType)) for t in types)

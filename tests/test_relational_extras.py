@@ -84,3 +84,10 @@ def test_nonfinite_counts_infinities_only(spark):
     df = spark.createDataFrame([(inf, 1.0), (-inf, float("nan")), (inf, None), (1.0, 2.0)], "a double, b double")
     rows = {r.column_name: (r.pos_inf, r.neg_inf) for r in nonfinite_profile(df, "t").collect()}
     assert rows == {"a": (2, 1)}
+
+
+def test_rows_with_nulls_in_other_places_are_no_repeats(spark):
+    from riskframe.operators.profile import table_summary
+    rows = [(None, 5, "a"), (5, None, "a"), (None, 5, "a"), (None, None, None), (None, None, None), (None, None, "")]
+    found = table_summary(spark.createDataFrame(rows, "x long, y long, z string"), "t").first()
+    assert (found.rows, found.pct_null_cells, found.pct_repeated_rows) == (6, 61.11, 33.33)
