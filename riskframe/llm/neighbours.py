@@ -241,7 +241,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
 
     members = sites.select("site", "ids", "vector").mapInArrow(
         placed, "region int, key long, ids array<long>, vector array<double>, codes array<long>")
-    visits = wanted.select("q", "vector").mapInArrow(visiting, "region int, key long, vector array<double>, codes array<long>")
+    visits = wanted.select("q", "vector").repartition(spark.sparkContext.defaultParallelism).mapInArrow(
+        visiting, "region int, key long, vector array<double>, codes array<long>")
     slices = stored(members.groupBy("region").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices")), "neighbour-slices")
     both = members.join(slices, "region").select(
         "region", F.expr("cast(pmod(xxhash64(key), slices) as int)").alias("part"), F.lit(0).alias("is_query"), "key", "ids",
