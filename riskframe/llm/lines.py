@@ -5,35 +5,40 @@ deleting or replacing at most one word in ten (one word in lines under twenty).
 Earlier means a smaller (document id, line number). Lines are compared in lower
 case with white space collapsed.
 
-Edits leave some of a line's blocks of five words alone. Each line therefore
+Edits leave some of a line's blocks of six words alone. Each line therefore
 looks for its blocks in the runs of other lines, and only for the rarest ones:
-one more than it may have edits. Lines up to ten words look for themselves with
-one word left out.
+one more than it may have edits. Lines up to twelve words look for themselves
+with one word left out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from riskframe.session import checkpointed
+from riskframe.session import stored
 
-#: Words in a run. A run is known by the lesser hash of its two sequences of four words.
-RUN_WORDS = 5
+#: Words in a run. A run is known by the least hash of its sequences of ``GRAM`` words.
+RUN_WORDS, GRAM = 6, 4
 #: Lines up to this length also get a key per word left out.
 SHORT_WORDS = 2 * RUN_WORDS
 #: Up to so many line digests are sent to every executor, about 30 MB; more are joined by shuffle.
 BROADCAST_LINES = 1_000_000
-#: Keys travel in packs, one per value of their first ten bits.
-PACK_BITS = 10
+#: Keys travel in packs, one per value of their first bits: ten, and more beyond so many words a pack.
+PACK_BITS, PACK_WORDS = 10, 1 << 23
 #: Each word flips one of 256 bits of its line's sketch, so that an edit changes two at most.
 SKETCH = ["bits0", "bits1", "bits2", "bits3"]
+#: Characters that are split and hashed at a time; longer texts go alone.
+CHARS = 1 << 21
+#: Which characters are white space; none lies above U+3000.
+_SPACES = np.array([chr(i).isspace() for i in range(0x3002)])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -42,18 +47,61 @@ def max_edits(words: int) -> int:
     return max(1, words // 10)
 
 
-class _Hashes(dict):
-    def __missing__(self, word: str) -> int:
-        value = self[word] = xxh64_intdigest(word)
-        return value
-
-
-def plain_lines(texts: pa.Array) -> Iterator[tuple[int, int, list[str], int]]:
-    """(row, line number, words in lower case, digest) of each line that has a word; lines count from 0."""
-    for row, text in enumerate(texts.to_pylist()):
-        for number, line in enumerate(text.lower().split("\n")):
-            if words := line.split():
-                yield row, number, words, xxh64_intdigest(" ".join(words))
+class Lines(NamedTuple):
+    """Lines that have a word, of several texts. Texts and lines count from 0."""
+    row: np.ndarray
+    number: np.ndarray
+    sizes: np.ndarray
+    digest: np.ndarray
+    #: Hash of each word of all lines, one after the other.
+    hashes: np.ndarray
+    #: The texts in lower case, joined by line breaks, and where each line's words start and end there.
+    plain: str
+    start: np.ndarray
+    end: np.ndarray
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[:1] = 1
+    return np.multiply.accumulate(powers, out=powers)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = values * np.uint64(_BASE)
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(_BASE)
+    return values
+
+
+def split_lines(texts: pa.Array) -> Lines:
+    """Split texts into lines and words; words are hashed all at once, as polynomials over their characters."""
+    parts = [text.lower() for text in texts.to_pylist()]
+    plain = "\n".join(parts)
+    chars = np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32)
+    edges = np.flatnonzero(np.diff(_SPACES[np.minimum(chars, len(_SPACES) - 1)], prepend=True, append=True))
+    start, end = edges[::2], edges[1::2]
+    sums = _mixed(chars.astype(np.uint64))
+    sums *= _powers(_BASE, len(chars))
+    sums = np.append(np.uint64(0), np.cumsum(sums, out=sums))
+    hashes = _mixed((sums[end] - sums[start]) * _powers(pow(_BASE, -1, 1 << 64), len(chars))[start])
+    line = np.searchsorted(np.flatnonzero(chars == ord("\n")), start)
+    begins = np.flatnonzero(np.diff(line, prepend=-1))
+    stops = np.append(begins[1:], len(line))[:len(begins)]
+    data = memoryview(hashes.tobytes())
+    digest = np.fromiter((xxh64_intdigest(data[8 * a:8 * b]) for a, b in zip(begins.tolist(), stops.tolist())),
+                         np.uint64, len(begins))
+    first_line = np.cumsum([0, *(part.count("\n") + 1 for part in parts)])
+    row = np.searchsorted(first_line, line[begins], "right") - 1
+    return Lines(row, line[begins] - first_line[row], stops - begins, digest, hashes, plain, start[begins], end[stops - 1])
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch whose texts (the last column) have about ``CHARS`` characters together."""
+    group = np.cumsum(pc.binary_length(batch.column(batch.num_columns - 1)).to_numpy(zero_copy_only=False)) // CHARS
+    cuts = np.flatnonzero(np.diff(group, prepend=-1)).tolist()
+    for a, b in zip(cuts, [*cuts[1:], len(batch)]):
+        yield batch.slice(a, b - a)
 
 
 def deletion_keys(hashes: np.ndarray) -> np.ndarray:
@@ -62,22 +110,12 @@ def deletion_keys(hashes: np.ndarray) -> np.ndarray:
     The hash is a polynomial over word hashes modulo 2^64, so that all n + 1
     keys take time in proportion to n.
     """
-    n = len(hashes)
-    powers = np.full(n + 1, _BASE, np.uint64)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[1:], dtype=np.uint64)])
+    total = np.append(np.uint64(0), np.cumsum(hashes * _powers(_BASE, len(hashes) + 1)[1:], dtype=np.uint64))
     inverse = np.uint64(pow(_BASE, -1, 1 << 64))
     without = total[:-1] + (total[-1] - total[1:]) * inverse
     return np.append(without, total[-1])
 
 
-def word_hashes(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of each word of all lines, number of words of each line)."""
-    sizes = np.array([len(words) for words in lines], np.int64)
-    return np.fromiter(map(_Hashes().__getitem__, chain.from_iterable(lines)), np.uint64, sizes.sum()), sizes
-
-
 def sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Four whole numbers per line: which of 256 kinds of words it has an odd number of."""
     kinds = np.repeat(np.arange(len(sizes)), sizes) * 256 + (hashes >> np.uint64(56)).astype(np.int64)
@@ -92,101 +130,108 @@ def line_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     left_out = [deletion_keys(hashes[starts[i]:starts[i] + sizes[i]]) for i in short]
     keys, owner, looks = [*left_out], [np.repeat(short, sizes[short] + 1)], [np.ones(sum(map(len, left_out)), bool)]
     if len(hashes) >= RUN_WORDS:
-        four = np.zeros(len(hashes) - 3, np.uint64)
-        for i in range(4):
-            four = four * np.uint64(_BASE) + hashes[i:len(hashes) - 3 + i]
-        four ^= four >> np.uint64(32)
-        four *= np.uint64(_BASE)
+        grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
+        for i in range(GRAM):
+            grams = grams * np.uint64(_BASE) + hashes[i:len(grams) + i]
+        grams = _mixed(grams)
         line = np.repeat(np.arange(len(sizes)), sizes)
         place = np.arange(len(hashes)) - starts[line]
         whole = np.flatnonzero(place + RUN_WORDS <= sizes[line])
-        keys.append(np.minimum(four[whole], four[whole + 1]))
-        owner.append(line[whole])
-        looks.append(place[whole] % RUN_WORDS == 0)
+        key = np.minimum.reduce([grams[whole + i] for i in range(RUN_WORDS - GRAM + 1)])
+        look = place[whole] % RUN_WORDS == 0
+        new = look | np.append(True, (key[1:] != key[:-1]) | (line[whole][1:] != line[whole][:-1]))[:len(key)]
+        keys.append(key[new])
+        owner.append(line[whole][new])
+        looks.append(look[new])
     return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate(owner), np.concatenate(looks)
 
 
 def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
-    """Return (id, line, digest, spare, words) and the sketch per line.
+    """Return (id, version, line, digest, spare, words) and the sketch per line.
 
     ``spare`` is the number of keys that a line need not look for; it is null
     for lines under ``min_words``.
     """
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                row, line, words, digest = zip(*found) if (found := list(plain_lines(part.column(1)))) else [()] * 4
-                hashes, sizes = word_hashes(words)
-                key, owner, looks = line_keys(hashes, sizes)
-                order = np.lexsort((key[looks], owner[looks]))
-                key, owner = key[looks][order], owner[looks][order]
-                new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[:len(key)]
-                spare = np.bincount(owner[new], minlength=len(sizes)) - np.maximum(1, sizes // 10) - 1
-                spare = np.where(sizes > SHORT_WORDS, np.maximum(0, spare), 0).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(row, pa.int32())), pa.array(line, pa.int32()),
-                    pa.array(np.array(digest, np.uint64).view(np.int64)), pa.array(spare, mask=sizes < min_words),
-                    pa.array(sizes.astype(np.int32)), *(pa.array(bits) for bits in sketches(hashes, sizes).T.copy())],
-                    ["id", "line", "digest", "spare", "words", *SKETCH])
+        for part in (part for batch in batches for part in _slices(batch)):
+            found = split_lines(part.column(2))
+            key, owner, looks = line_keys(found.hashes, found.sizes)
+            order = np.lexsort((key[looks], owner[looks]))
+            key, owner = key[looks][order], owner[looks][order]
+            new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[:len(key)]
+            spare = np.bincount(owner[new], minlength=len(found.sizes)) - np.maximum(1, found.sizes // 10) - 1
+            spare = np.where(found.sizes > SHORT_WORDS, np.maximum(0, spare), 0).astype(np.int32)
+            row = pa.array(found.row)
+            yield pa.RecordBatch.from_arrays([
+                part.column(0).take(row), part.column(1).take(row), pa.array(found.number.astype(np.int32)),
+                pa.array(found.digest.view(np.int64)), pa.array(spare, mask=found.sizes < min_words),
+                pa.array(found.sizes.astype(np.int32)), *(pa.array(bits) for bits in sketches(found.hashes, found.sizes).T.copy())],
+                ["id", "version", "line", "digest", "spare", "words", *SKETCH])
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(place, f"id {kind}, line int, digest long, spare int, words int, {', '.join(f'{b} long' for b in SKETCH)}")
+    return docs.mapInArrow(place, f"id {kind}, version long, line int, digest long, spare int, words int, "
+                                  f"{', '.join(f'{b} long' for b in SKETCH)}")
 
 
-def _shared_keys(docs: DataFrame, min_words: int) -> DataFrame:
+def _shared_keys(docs: DataFrame, min_words: int, more_bits: int) -> DataFrame:
     """Return (key, tag, looks, lines) for keys of at least two different lines; tag is the end of a line's digest.
 
     A key travels as eight bytes: 32 bits of the key, 31 of the digest, and
-    whether the line looks for it.
+    whether the line looks for it. Of ``more_bits`` by which the packs' names
+    grow, half make room for longer tags.
     """
+    pack_bits, tag_bits = PACK_BITS + more_bits, 31 + more_bits // 2
+    rest_bits = 63 - tag_bits
+    rest, tag_mask = np.uint64(tag_bits + 1), np.uint64((1 << tag_bits) - 1)
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 2_000):
-                found = {digest: words for _, _, words, digest in plain_lines(batch.column(1).slice(at, 2_000))
-                         if len(words) >= min_words}
-                key, owner, looks = line_keys(*word_hashes(list(found.values())))
-                tags = np.fromiter(found, np.uint64, len(found)) & np.uint64(0x7FFFFFFF)
-                code = (key << np.uint64(PACK_BITS) >> np.uint64(32) << np.uint64(32)) | tags[owner] << np.uint64(1) | looks
-                packs = (key >> np.uint64(64 - PACK_BITS)).astype(np.uint16)
-                order = np.argsort(code)
-                order = order[np.argsort(packs[order], kind="stable")]
-                code, packs = code[order], packs[order]
-                last = np.append((code[1:] >> np.uint64(1) != code[:-1] >> np.uint64(1)) | (packs[1:] != packs[:-1]), True)[:len(code)]
-                code, packs = code[last], packs[last]
-                names, begins = np.unique(packs, return_index=True)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(names.astype(np.int32)),
-                    pa.array([c.tobytes() for c in np.split(code, begins[1:])][:len(names)], pa.binary())], ["pack", "codes"])
+        for part in (part for batch in batches for part in _slices(batch)):
+            found = split_lines(part.column(0))
+            once = np.zeros(len(found.sizes), bool)
+            once[np.unique(found.digest, return_index=True)[1]] = True
+            once &= found.sizes >= min_words
+            key, owner, looks = line_keys(found.hashes[np.repeat(once, found.sizes)], found.sizes[once])
+            tags = found.digest[once] & tag_mask
+            code = (key << np.uint64(pack_bits) >> rest << rest) | tags[owner] << np.uint64(1) | looks
+            packs = (key >> np.uint64(64 - pack_bits)).astype(np.uint16 if pack_bits <= 16 else np.uint32)
+            order = np.argsort(packs, kind="stable")
+            code, packs = code[order], packs[order]
+            begins = np.flatnonzero(np.append(True, packs[1:] != packs[:-1])[:len(packs)])
+            offsets = np.append(begins, len(packs)).astype(np.int32) * 8
+            yield pa.RecordBatch.from_arrays([
+                pa.array(packs[begins].astype(np.int32)),
+                pa.BinaryArray.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(offsets), pa.py_buffer(code)])],
+                ["pack", "codes"])
 
     def meet(table: pa.Table) -> pa.Table:
         code = np.sort(np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint64))
         code = code[np.append(code[1:] >> np.uint64(1) != code[:-1] >> np.uint64(1), True)]
-        _, group, lines = np.unique(code >> np.uint64(32), return_inverse=True, return_counts=True)
+        key = code >> rest
+        group = np.cumsum(np.append(False, key[1:] != key[:-1]))
+        lines = np.bincount(group)
         looks = (code & np.uint64(1)).astype(bool)
         shared = ((lines > 1) & (np.bincount(group, looks) > 0))[group]
-        code = code[shared]
         return pa.table({
-            "key": (code >> np.uint64(32)).astype(np.int64) | table.column("pack")[0].as_py() << 32,
-            "tag": (code >> np.uint64(1) & np.uint64(0x7FFFFFFF)).astype(np.int32),
+            "key": key[shared].astype(np.int64) | table.column("pack")[0].as_py() << rest_bits,
+            "tag": (code[shared] >> np.uint64(1) & tag_mask).astype(np.int64),
             "looks": looks[shared], "lines": lines[group][shared].astype(np.int32)})
 
-    packed = docs.mapInArrow(pack, "pack int, codes binary")
-    return packed.groupBy("pack").applyInArrow(meet, "key long, tag int, looks boolean, lines int")
+    packed = docs.select("text").mapInArrow(pack, "pack int, codes binary")
+    return packed.groupBy("pack").applyInArrow(meet, "key long, tag long, looks boolean, lines int")
 
 
 def _line_texts(docs: DataFrame, min_words: int) -> DataFrame:
     """Return (digest, plain) per line of at least ``min_words`` words."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                found = {digest: " ".join(words) for _, _, words, digest in plain_lines(batch.column(1).slice(at, 500))
-                         if len(words) >= min_words}
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.fromiter(found, np.uint64, len(found)).view(np.int64)),
-                    pa.array(list(found.values()), pa.string())], ["digest", "plain"])
+        for part in (part for batch in batches for part in _slices(batch)):
+            found = split_lines(part.column(0))
+            long = found.sizes >= min_words
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found.digest[long].view(np.int64)),
+                pa.array([found.plain[a:b] for a, b in zip(found.start[long].tolist(), found.end[long].tolist())], pa.string())],
+                ["digest", "plain"])
 
-    return docs.mapInArrow(read, "digest long, plain string")
+    return docs.select("text").mapInArrow(read, "digest long, plain string")
 
 
 def word_edits(a: list[str], b: list[str]) -> int:
@@ -219,7 +264,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         edits = []
         for plain, earlier in zip(batch.column("plain").to_pylist(), batch.column("earlier_plain").to_pylist()):
-            a, b = plain.split(" "), earlier.split(" ")
+            a, b = plain.split(), earlier.split()
             most = max_edits(len(a))
             n = word_edits(a, b) if abs(len(a) - len(b)) <= most else most + 1
             edits.append(n if n <= most else None)
@@ -236,14 +281,16 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame
     without a match are compared with all earlier lines that share a key. Pairs
     whose sketches differ too much are left out before any text is read.
     """
-    tagged = firsts.filter("spare is not null").select(
-        "digest", "spare", F.col("digest").bitwiseAND(0x7FFFFFFF).cast("int").alias("tag"))
+    words = firsts.agg(F.sum(F.col("words").cast("long"))).first()[0] or 0
+    more_bits = max(0, words // PACK_WORDS >> PACK_BITS).bit_length()
+    tag = F.col("digest").bitwiseAND((1 << 31 + more_bits // 2) - 1)
+    tagged = firsts.filter("spare is not null").select("digest", "spare", tag.alias("tag"))
     common_first = Window.partitionBy("digest", "looks").orderBy(F.desc("lines"), "key")
-    shared = checkpointed(_shared_keys(docs, min_words).join(tagged, "tag").select(
-        "key", "digest", (F.col("looks") & (F.row_number().over(common_first) > F.col("spare"))).alias("chosen")))
+    shared = stored(_shared_keys(docs, min_words, more_bits).join(tagged, "tag").select(
+        "key", "digest", (F.col("looks") & (F.row_number().over(common_first) > F.col("spare"))).alias("chosen")), "line-keys")
     wanted = shared.filter("chosen").select("key").distinct()
-    lines = checkpointed(shared.join(wanted, "key", "left_semi").join(
-        firsts.select("digest", "first", "words", *SKETCH), "digest"))
+    lines = stored(shared.join(wanted, "key", "left_semi").join(
+        firsts.select("digest", "first", "words", *SKETCH), "digest"), "key-lines")
     looking = lines.filter("chosen").alias("x")
     place = firsts.schema["first"].dataType.simpleString()
     most = "greatest(1, x.words div 10)"
@@ -251,47 +298,54 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame
     possible = F.expr(f"x.key = y.key and y.first < x.first and abs(x.words - y.words) <= {most} and {changed} <= 2 * {most}")
 
     def pairs(looking: DataFrame, earlier: DataFrame) -> DataFrame:
-        return checkpointed(looking.join(earlier.alias("y"), possible).select(
-            "x.digest", F.col("y.digest").alias("other"), F.col("y.first").alias("near")).distinct())
+        return stored(looking.join(earlier.alias("y"), possible).select(
+            "x.digest", F.col("y.digest").alias("other"), F.col("y.first").alias("near")).distinct(), "line-pairs")
 
     def close(found: DataFrame) -> DataFrame:
-        wanted = checkpointed(found.select("digest").union(found.select("other")).distinct())
+        wanted = stored(found.select("digest").union(found.select("other")).distinct(), "wanted-lines")
         wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
-        texts = checkpointed(_line_texts(docs, min_words).join(wanted, "digest", "left_semi").dropDuplicates(["digest"]))
+        texts = stored(_line_texts(docs, min_words).join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "line-texts")
         both = found.join(texts, "digest").join(
             texts.select(F.col("digest").alias("other"), F.col("plain").alias("earlier_plain")), "other")
         checked = both.select("digest", "near", "plain", "earlier_plain").mapInArrow(
             _verified, f"digest long, near {place}, edits int")
-        return checkpointed(checked.groupBy("digest").agg(F.min(F.struct("near", "edits")).alias("e")).select("digest", "e.*"))
+        return stored(checked.groupBy("digest").agg(F.min(F.struct("near", "edits")).alias("e")).select("digest", "e.*"), "near-lines")
 
     earliest = lines.groupBy("key").agg(F.min(F.struct("first", "digest", "words", *SKETCH)).alias("e")).select("key", "e.*")
     settled = close(pairs(looking, earliest))
     return settled.union(close(pairs(looking.join(settled.select("digest"), "digest", "left_anti").alias("x"), lines)))
 
 
+def _repeated(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """Return (id, version, line, kept, edits) per line to drop; version tells texts with the same id apart."""
+    texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("version"),
+        F.col(text_col).cast("string").alias("text"))
+    places = stored(_line_places(texts, min_words), "lines")
+    here = F.struct("id", "version", "line")
+    firsts = stored(places.groupBy("digest").agg(
+        F.min(here).alias("first"), F.max(here).alias("last"), *(F.max(c).alias(c) for c in ["spare", "words", *SKETCH])).withColumn(
+        "repeated", F.col("first") != F.col("last")).drop("last"), "distinct-lines")
+    near = _near_lines(texts, firsts, min_words)
+    drops = firsts.select("digest", "first", "repeated").join(near, "digest", "left").filter("near is not null or repeated")
+    again = here != F.col("first")
+    return places.select("id", "version", "line", "digest").join(drops, "digest").filter(again | F.col("near").isNotNull()).select(
+        "id", "version", "line", F.when(again, F.col("first")).otherwise(F.col("near")).alias("kept"),
+        F.when(again, 0).otherwise(F.col("edits")).alias("edits")).distinct()
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
     """Return a row per line to drop: (id, line, kept_id, kept_line, edits).
 
     Every line that has a word is compared for equality. Lines of at least
     ``min_words`` words are also dropped when an earlier one is within
     ``max_edits``. The kept line is the earliest equal one, or else an earlier
-    one that is close. Null texts have no lines, rows without an id are left
-    alone, and rows that repeat an id count as one document.
+    one that is close. Null texts have no lines and rows without an id are left
+    alone. Rows that repeat both id and text count as one document; different
+    texts with the same id are different documents.
     """
-    texts = docs.filter(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    places = checkpointed(_line_places(texts, min_words))
-    firsts = checkpointed(places.groupBy("digest").agg(
-        F.min(F.struct("id", "line")).alias("first"), F.max(F.struct("id", "line")).alias("last"), *(F.max(c).alias(c) for c in ["spare", "words", *SKETCH])))
-    near = _near_lines(texts, firsts, min_words)
-    drops = firsts.join(near, "digest", "left").filter("near is not null or first != last").select(
-        "digest", "first", "near", "edits")
-    here = F.struct("id", "line")
-    again = here != F.col("first")
-    kept = F.when(again, F.col("first")).otherwise(F.col("near"))
-    return places.select("id", "line", "digest").join(drops, "digest").filter(again | F.col("near").isNotNull()).select(
-        "id", "line", kept["id"].alias("kept_id"), kept["line"].alias("kept_line"),
-        F.when(again, 0).otherwise(F.col("edits")).alias("edits")).distinct()
+    return _repeated(docs, id_col, text_col, min_words).select(
+        "id", "line", F.col("kept.id").alias("kept_id"), F.col("kept.line").alias("kept_line"), "edits")
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
@@ -300,9 +354,10 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A document whose last line with a word goes this way is left out. Documents
     that had no text to begin with stay.
     """
-    gone = repeated_lines(docs, id_col, text_col, min_words).groupBy(F.col("id").alias("__gone_id")).agg(
-        F.collect_set("line").alias("__gone"))
-    joined = docs.join(gone, F.col(id_col) == F.col("__gone_id"), "left")
+    gone = _repeated(docs, id_col, text_col, min_words).groupBy(
+        F.col("id").alias("__gone_id"), F.col("version").alias("__gone_version")).agg(F.collect_set("line").alias("__gone"))
+    version = F.xxhash64(F.col(text_col).cast("string"))
+    joined = docs.join(gone, (F.col(id_col) == F.col("__gone_id")) & (version == F.col("__gone_version")), "left")
     left = F.array_join(F.filter(F.split(F.col(text_col), "\n"), lambda _, i: ~F.array_contains("__gone", i)), "\n")
     text = F.when(F.col("__gone").isNull(), F.col(text_col)).otherwise(left)
     return joined.withColumn(text_col, text).filter(

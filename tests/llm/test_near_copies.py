@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,38 @@ def test_lines_with_more_changes_the_longer_they_are(spark):
     assert max(r.edits for r in found) > 5
 
 
+def test_lines_are_split_as_python_splits_them():
+    texts = ["", " \n", "One  two\n\n\tTHREE\u3000four\x1c", "\n", "ÄÖ İx\u2003y \r\nend", "one two", "x" * 3000 + " y"]
+    found = lines.split_lines(pa.array(texts))
+    expected = [(row, number, line.lower().split()) for row, text in enumerate(texts)
+                for number, line in enumerate(text.split("\n")) if line.split()]
+    assert list(zip(found.row, found.number, found.sizes)) == [(r, n, len(words)) for r, n, words in expected]
+    assert [found.plain[a:b].split() for a, b in zip(found.start, found.end)] == [words for _, _, words in expected]
+    words = [w for _, _, line in expected for w in line]
+    assert len(set(words)) == len(set(found.hashes.tolist())) == len(set(zip(words, found.hashes.tolist())))
+    assert found.digest[0] == found.digest[-2] and len(set(found.digest.tolist())) == len(expected) - 1
+
+
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    docs = spark.createDataFrame([(1, "kept line\nfirst"), (2, "kept line\nsecond"), (2, "alone here\nthird"), (2, "alone here\nthird")],
+                                 "doc_id long, text string")
+    assert sorted(r.text for r in lines.drop_repeated_lines(docs).collect()) == [
+        "alone here\nthird", "alone here\nthird", "kept line\nfirst", "second"]
+
+
+def test_more_packs_for_more_words_give_the_same_lines(spark, monkeypatch):
+    rng = random.Random(12)
+    docs = []
+    for doc in range(40):
+        words = [f"w{doc % 10}x{i}" for i in range(30)]
+        words[rng.randrange(30)] = f"w{doc}"
+        docs.append((doc, " ".join(words)))
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    monkeypatch.setattr(lines, "PACK_BITS", 2)
+    monkeypatch.setattr(lines, "PACK_WORDS", 10)
+    assert {(r.id, r.line) for r in lines.repeated_lines(table).collect()} == _brute_lines(docs)
+
+
 def test_word_edits_match_the_distance_table():
     a = "a b c d".split()
     assert all(lines.word_edits(a, b.split()) <= 1 for b in ("a b c d", "b c d", "a b c", "a x c d", "a b c d e", "z a b c d"))
