@@ -14,6 +14,7 @@ with one word left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -29,14 +30,14 @@ from riskframe.session import stored
 RUN_WORDS, GRAM = 6, 4
 #: Lines up to this length also get a key per word left out.
 SHORT_WORDS = 2 * RUN_WORDS
-#: Up to so many line digests are sent to every executor, about 30 MB; more are joined by shuffle.
+#: Up to so many places of lines are sent to every executor, about 30 MB; more are joined by shuffle.
 BROADCAST_LINES = 1_000_000
 #: Keys travel in packs, one per value of their first bits: ten, and more beyond so many words a pack.
 PACK_BITS, PACK_WORDS = 10, 1 << 23
 #: Each word flips one of 256 bits of its line's sketch, so that an edit changes two at most.
 SKETCH = ["bits0", "bits1", "bits2", "bits3"]
 #: Characters that are split and hashed at a time; longer texts go alone.
-CHARS = 1 << 21
+CHARS = 1 << 19
 #: Which characters are white space; none lies above U+3000.
 _SPACES = np.array([chr(i).isspace() for i in range(0x3002)])
 _BASE = 0x9E3779B97F4A7C15
@@ -55,18 +56,22 @@ class Lines(NamedTuple):
     digest: np.ndarray
     #: Hash of each word of all lines, one after the other.
     hashes: np.ndarray
-    #: The texts in lower case, joined by line breaks, and where each line's words start and end there.
-    plain: str
-    start: np.ndarray
-    end: np.ndarray
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _new_powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base, np.uint64)
     powers[:1] = 1
     return np.multiply.accumulate(powers, out=powers)
 
 
+_usual_powers = lru_cache(_new_powers)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    """The first n powers, modulo 2^64; those for slices of usual size are kept."""
+    return _usual_powers(base, 2 * CHARS)[:n] if n <= 2 * CHARS else _new_powers(base, n)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = values * np.uint64(_BASE)
     values ^= values >> np.uint64(32)
@@ -77,9 +82,8 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def split_lines(texts: pa.Array) -> Lines:
     """Split texts into lines and words; words are hashed all at once, as polynomials over their characters."""
     parts = [text.lower() for text in texts.to_pylist()]
-    plain = "\n".join(parts)
-    chars = np.frombuffer(plain.encode("utf-32-le", "surrogatepass"), np.uint32)
-    edges = np.flatnonzero(np.diff(_SPACES[np.minimum(chars, len(_SPACES) - 1)], prepend=True, append=True))
+    chars = np.frombuffer("\n".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    edges = np.flatnonzero(np.diff(_SPACES.take(chars, mode="clip"), prepend=True, append=True))
     start, end = edges[::2], edges[1::2]
     sums = _mixed(chars.astype(np.uint64))
     sums *= _powers(_BASE, len(chars))
@@ -93,7 +97,7 @@ def split_lines(texts: pa.Array) -> Lines:
                          np.uint64, len(begins))
     first_line = np.cumsum([0, *(part.count("\n") + 1 for part in parts)])
     row = np.searchsorted(first_line, line[begins], "right") - 1
-    return Lines(row, line[begins] - first_line[row], stops - begins, digest, hashes, plain, start[begins], end[stops - 1])
+    return Lines(row, line[begins] - first_line[row], stops - begins, digest, hashes)
 
 
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -104,16 +108,19 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(a, b - a)
 
 
-def deletion_keys(hashes: np.ndarray) -> np.ndarray:
-    """Hash of the word sequence without word i, for each i, then of the whole sequence.
+def deletion_keys(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(key, which line) of the word sequence without word i, for each i, and of the whole sequence, per short line.
 
     The hash is a polynomial over word hashes modulo 2^64, so that all n + 1
-    keys take time in proportion to n.
+    keys of a line come from its running totals.
     """
-    total = np.append(np.uint64(0), np.cumsum(hashes * _powers(_BASE, len(hashes) + 1)[1:], dtype=np.uint64))
-    inverse = np.uint64(pow(_BASE, -1, 1 << 64))
-    without = total[:-1] + (total[-1] - total[1:]) * inverse
-    return np.append(without, total[-1])
+    place = np.arange(SHORT_WORDS)
+    inside = place < sizes[:, None]
+    words = np.where(inside, hashes[np.where(inside, starts[:, None] + place, 0)], np.uint64(0))
+    total = np.cumsum(words * _powers(_BASE, SHORT_WORDS + 1)[1:], axis=1, dtype=np.uint64)
+    before = np.pad(total, ((0, 0), (1, 0)))[:, :-1]
+    without = before + (total[:, -1:] - total) * np.uint64(pow(_BASE, -1, 1 << 64))
+    return np.append(without[inside], total[:, -1]), np.append(np.nonzero(inside)[0], np.arange(len(sizes)))
 
 
 def sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -123,27 +130,29 @@ def sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 4)
 
 
-def line_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(key, index of the line, whether the line looks for it) for every run, and every word left out of short lines."""
+def line_keys(hashes: np.ndarray, sizes: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(key, index of the line, whether the line looks for it) for every run, and every word left out of short lines.
+
+    With ``own``, only the keys that lines look for.
+    """
     starts = np.cumsum(sizes) - sizes
     short = np.flatnonzero(sizes <= SHORT_WORDS)
-    left_out = [deletion_keys(hashes[starts[i]:starts[i] + sizes[i]]) for i in short]
-    keys, owner, looks = [*left_out], [np.repeat(short, sizes[short] + 1)], [np.ones(sum(map(len, left_out)), bool)]
-    if len(hashes) >= RUN_WORDS:
-        grams = np.zeros(len(hashes) - GRAM + 1, np.uint64)
-        for i in range(GRAM):
-            grams = grams * np.uint64(_BASE) + hashes[i:len(grams) + i]
-        grams = _mixed(grams)
-        line = np.repeat(np.arange(len(sizes)), sizes)
-        place = np.arange(len(hashes)) - starts[line]
-        whole = np.flatnonzero(place + RUN_WORDS <= sizes[line])
-        key = np.minimum.reduce([grams[whole + i] for i in range(RUN_WORDS - GRAM + 1)])
-        look = place[whole] % RUN_WORDS == 0
-        new = look | np.append(True, (key[1:] != key[:-1]) | (line[whole][1:] != line[whole][:-1]))[:len(key)]
-        keys.append(key[new])
-        owner.append(line[whole][new])
-        looks.append(look[new])
-    return np.concatenate([np.zeros(0, np.uint64), *keys]), np.concatenate(owner), np.concatenate(looks)
+    if not len(hashes):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, bool)
+    left_out, which = deletion_keys(hashes, starts[short], sizes[short])
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    place = np.arange(len(hashes)) - starts[line]
+    look = place % RUN_WORDS == 0
+    whole = np.flatnonzero((place + RUN_WORDS <= sizes[line]) & (look | (not own)))
+    line, look = line[whole], look[whole]
+    grams = np.zeros(max(0, len(hashes) - GRAM + 1), np.uint64)
+    for i in range(GRAM):
+        grams = grams * np.uint64(_BASE) + hashes[i:len(grams) + i]
+    grams = _mixed(grams)
+    key = np.minimum.reduce([grams[whole + i] for i in range(RUN_WORDS - GRAM + 1)])
+    new = look | np.append(True, (key[1:] != key[:-1]) | (line[1:] != line[:-1]))[:len(key)]
+    return (np.append(left_out, key[new]), np.append(short[which], line[new]),
+            np.append(np.ones(len(left_out), bool), look[new]))
 
 
 def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
@@ -155,9 +164,9 @@ def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in _slices(batch)):
             found = split_lines(part.column(2))
-            key, owner, looks = line_keys(found.hashes, found.sizes)
-            order = np.lexsort((key[looks], owner[looks]))
-            key, owner = key[looks][order], owner[looks][order]
+            key, owner, _ = line_keys(found.hashes, found.sizes, own=True)
+            order = np.lexsort((key, owner))
+            key, owner = key[order], owner[order]
             new = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[:len(key)]
             spare = np.bincount(owner[new], minlength=len(found.sizes)) - np.maximum(1, found.sizes // 10) - 1
             spare = np.where(found.sizes > SHORT_WORDS, np.maximum(0, spare), 0).astype(np.int32)
@@ -220,18 +229,14 @@ def _shared_keys(docs: DataFrame, min_words: int, more_bits: int) -> DataFrame:
     return packed.groupBy("pack").applyInArrow(meet, "key long, tag long, looks boolean, lines int")
 
 
-def _line_texts(docs: DataFrame, min_words: int) -> DataFrame:
-    """Return (digest, plain) per line of at least ``min_words`` words."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in _slices(batch)):
-            found = split_lines(part.column(0))
-            long = found.sizes >= min_words
-            yield pa.RecordBatch.from_arrays([
-                pa.array(found.digest[long].view(np.int64)),
-                pa.array([found.plain[a:b] for a, b in zip(found.start[long].tolist(), found.end[long].tolist())], pa.string())],
-                ["digest", "plain"])
-
-    return docs.select("text").mapInArrow(read, "digest long, plain string")
+def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Return (digest, plain) for lines given by (digest, place); each text is split once, where it is read."""
+    places = stored(wanted.select("digest", "place.*").groupBy("id", "version").agg(
+        F.collect_list(F.struct("digest", "line")).alias("places")), "wanted-lines")
+    lines = places.agg(F.sum(F.size("places"))).first()[0] or 0
+    found = docs.join(F.broadcast(places) if lines <= BROADCAST_LINES else places, ["id", "version"])
+    each = found.select(F.split("text", "\n").alias("parts"), "places").select("parts", F.explode("places").alias("at"))
+    return each.select("at.digest", F.get("parts", F.col("at.line")).alias("plain")).dropDuplicates(["digest"])
 
 
 def word_edits(a: list[str], b: list[str]) -> int:
@@ -261,16 +266,22 @@ def word_edits(a: list[str], b: list[str]) -> int:
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @lru_cache(200)
+    def split(line: str) -> tuple[list[str], set[str]]:
+        words = line.lower().split()
+        return words, set(words)
+
+    def edits(line: str, earlier: str) -> int | None:
+        (a, words), (b, others) = split(line), split(earlier)
+        most = max_edits(len(a))
+        # Every word that only one of them has takes an edit.
+        if max(abs(len(a) - len(b)), len(words - others), len(others - words)) <= most and (n := word_edits(a, b)) <= most:
+            return n
+
     for batch in batches:
-        edits = []
-        for plain, earlier in zip(batch.column("plain").to_pylist(), batch.column("earlier_plain").to_pylist()):
-            a, b = plain.split(), earlier.split()
-            most = max_edits(len(a))
-            n = word_edits(a, b) if abs(len(a) - len(b)) <= most else most + 1
-            edits.append(n if n <= most else None)
-        near = pa.array(edits, pa.int32())
-        yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("near"), near],
-                                         ["digest", "near", "edits"]).filter(near.is_valid())
+        found = pa.array(map(edits, batch.column("plain").to_pylist(), batch.column("earlier_plain").to_pylist()), pa.int32())
+        yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("near"), found],
+                                         ["digest", "near", "edits"]).filter(found.is_valid())
 
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame:
@@ -299,12 +310,10 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame
 
     def pairs(looking: DataFrame, earlier: DataFrame) -> DataFrame:
         return stored(looking.join(earlier.alias("y"), possible).select(
-            "x.digest", F.col("y.digest").alias("other"), F.col("y.first").alias("near")).distinct(), "line-pairs")
+            "x.digest", F.col("x.first").alias("place"), F.col("y.digest").alias("other"), F.col("y.first").alias("near")).distinct(), "line-pairs")
 
     def close(found: DataFrame) -> DataFrame:
-        wanted = stored(found.select("digest").union(found.select("other")).distinct(), "wanted-lines")
-        wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_LINES else wanted
-        texts = stored(_line_texts(docs, min_words).join(wanted, "digest", "left_semi").dropDuplicates(["digest"]), "line-texts")
+        texts = stored(_line_texts(docs, found.select("digest", "place").union(found.select("other", "near")).distinct()), "line-texts")
         both = found.join(texts, "digest").join(
             texts.select(F.col("digest").alias("other"), F.col("plain").alias("earlier_plain")), "other")
         checked = both.select("digest", "near", "plain", "earlier_plain").mapInArrow(

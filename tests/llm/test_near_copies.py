@@ -127,7 +127,6 @@ def test_lines_are_split_as_python_splits_them():
     expected = [(row, number, line.lower().split()) for row, text in enumerate(texts)
                 for number, line in enumerate(text.split("\n")) if line.split()]
     assert list(zip(found.row, found.number, found.sizes)) == [(r, n, len(words)) for r, n, words in expected]
-    assert [found.plain[a:b].split() for a, b in zip(found.start, found.end)] == [words for _, _, words in expected]
     words = [w for _, _, line in expected for w in line]
     assert len(set(words)) == len(set(found.hashes.tolist())) == len(set(zip(words, found.hashes.tolist())))
     assert found.digest[0] == found.digest[-2] and len(set(found.digest.tolist())) == len(expected) - 1
