@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.rows import row_key
+
 #: Characters of benchmark text searched in one pass over the documents; the automaton takes about 100 times that.
 BLOCK_CHARS = 2_000_000
 
@@ -156,5 +158,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       **options) -> DataFrame:
     """Return the rows of ``docs`` in which no benchmark item is found. Takes the options of `benchmark_matches`."""
-    found = benchmark_matches(docs, benchmark, id_col, text_col, **options).select(F.col("id").alias("__leaky")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("__leaky"), "left_anti")
+    key = row_key(id_col, text_col)
+    searched = docs.filter(F.col(id_col).isNotNull()).select(key.alias("key"), F.col(text_col).alias("text"))
+    found = benchmark_matches(searched, benchmark, "key", "text", **options).select(F.col("id").alias("__leaky")).distinct()
+    return docs.join(found, key == F.col("__leaky"), "left_anti")

@@ -267,15 +267,16 @@ def word_edits(a: list[str], b: list[str]) -> int:
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     @lru_cache(200)
-    def split(line: str) -> tuple[list[str], set[str]]:
+    def split(line: str) -> tuple[list[str], set[tuple[str, str, str]]]:
         words = line.lower().split()
-        return words, set(words)
+        return words, set(zip(words, words[1:], words[2:]))
 
     def edits(line: str, earlier: str) -> int | None:
-        (a, words), (b, others) = split(line), split(earlier)
+        (a, triples), (b, others) = split(line), split(earlier)
         most = max_edits(len(a))
-        # Every word that only one of them has takes an edit.
-        if max(abs(len(a) - len(b)), len(words - others), len(others - words)) <= most and (n := word_edits(a, b)) <= most:
+        # An edit changes three sequences of three words at most.
+        if (abs(len(a) - len(b)) <= most and max(len(triples - others), len(others - triples)) <= 3 * most
+                and (n := word_edits(a, b)) <= most):
             return n
 
     for batch in batches:

@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.rows import row_key
+
 PASSAGE_WORDS = 80
 #: Inputs per passage: shares of the 256 byte values, then word length, distinct words, immediate repeats, size.
 INPUTS = 260
@@ -169,6 +171,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_i
     Rows without an id are judged by no score and are kept.
     """
     model = train_quality_model(docs, labels, id_col, text_col, label_col)
-    bad = quality_scores(docs, model, id_col, text_col).filter(F.col("score") < threshold).select(
-        F.col("id").alias("__bad")).distinct()
-    return docs.join(bad, F.col(id_col) == F.col("__bad"), "left_anti")
+    key = row_key(id_col, text_col)
+    judged = docs.filter(F.col(id_col).isNotNull()).select(key.alias("key"), F.col(text_col).alias("text"))
+    bad = quality_scores(judged, model, "key", "text").filter(F.col("score") < threshold).select(F.col("id").alias("__bad")).distinct()
+    return docs.join(bad, key == F.col("__bad"), "left_anti")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskframe.llm.components import connected_components
+from riskframe.llm.rows import row_key
 from riskframe.session import checkpointed
 
 BITS = 64
@@ -141,9 +142,11 @@ def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: st
                            max_bits: int = 2) -> DataFrame:
     """Return ``docs`` with the least id of each group of near-copies, one row for each.
 
-    Rows without an id cannot be told apart and are kept.
+    Different texts that share an id are different documents. Rows without an
+    id cannot be told apart and are kept.
     """
-    groups = near_copy_groups(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, width, max_bits)
-    extra = groups.filter("id != component").select(F.col("id").alias("__copy_id")).distinct()
-    rest = docs.filter(F.col(id_col).isNotNull()).join(extra, F.col(id_col) == F.col("__copy_id"), "left_anti")
-    return rest.dropDuplicates([id_col]).union(docs.filter(F.col(id_col).isNull()))
+    named = docs.filter(F.col(id_col).isNotNull()).withColumn("__key", row_key(id_col, text_col))
+    groups = near_copy_groups(named.select("__key", F.col(text_col).alias("text")), "__key", "text", width, max_bits)
+    extra = groups.filter("id != component").select(F.col("id").alias("__copy")).distinct()
+    rest = named.join(extra, F.col("__key") == F.col("__copy"), "left_anti")
+    return rest.dropDuplicates(["__key"]).drop("__key").union(docs.filter(F.col(id_col).isNull()))

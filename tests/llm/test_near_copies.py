@@ -2,12 +2,15 @@
 
 import random
 from itertools import combinations
+from types import SimpleNamespace
+from unittest import mock
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import lines, passages, simhash
+from riskframe.llm import decontaminate, lines, passages, quality, simhash
 from riskframe.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -139,6 +142,24 @@ def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
         "alone here\nthird", "alone here\nthird", "kept line\nfirst", "second"]
 
 
+def test_filters_judge_texts_that_share_an_id_one_by_one(spark):
+    rng = random.Random(13)
+    a, b, c = (" ".join(rng.choices(WORDS, k=40)) for _ in range(3))
+    docs = spark.createDataFrame([(1, a), (2, a), (2, b), (3, c), (3, c), (None, a)], "doc_id long, text string")
+    kept = simhash.keep_one_of_each_group(docs).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (1, a), (2, b), (3, c)])
+    leaked = spark.createDataFrame([(7, b)], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, leaked).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (1, a), (2, a), (3, c), (3, c)])
+    rule = SimpleNamespace(forward=lambda x, counts: (np.arange(len(counts)) * 0 + 0.1,))
+    good = SimpleNamespace(forward=lambda x, counts: (np.arange(len(counts)) * 0 + 0.9,))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    with mock.patch.object(quality, "train_quality_model", return_value=rule):
+        assert [r.doc_id for r in quality.keep_good_documents(docs, labels).collect()] == [None]
+    with mock.patch.object(quality, "train_quality_model", return_value=good):
+        assert quality.keep_good_documents(docs, labels).count() == 6
+
+
 def test_more_packs_for_more_words_give_the_same_lines(spark, monkeypatch):
     rng = random.Random(12)
     docs = []
