@@ -239,9 +239,10 @@ def _line_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return each.select("at.digest", F.get("parts", F.col("at.line")).alias("plain")).dropDuplicates(["digest"])
 
 
-def word_edits(a: list[str], b: list[str]) -> int:
+def word_edits(a: list[str], b: list[str], most: int | None = None) -> int:
     """Least number of inserted, deleted or replaced words that turn ``a`` into ``b``.
 
+    Stops once the number must pass ``most``, and returns one more than that.
     Columns of the distance table are kept as bits of whole numbers (Myers 1999, Hyyrö 2003).
     """
     least = min(len(a), len(b))
@@ -255,11 +256,13 @@ def word_edits(a: list[str], b: list[str]) -> int:
         places[word] = places.get(word, 0) | 1 << i
     every, last, edits = (1 << len(a)) - 1, 1 << (len(a) - 1), len(a)
     up, down = every, 0
-    for word in b:
+    for left, word in zip(range(len(b) - 1, -1, -1), b):
         same = places.get(word, 0)
         across = (((same & up) + up) ^ up) | same
         more, less = down | ~(across | up), up & across
         edits += bool(more & last) - bool(less & last)
+        if most is not None and edits - left > most:
+            return most + 1
         more, less, same = more << 1 | 1, less << 1, same | down
         up, down = (less | ~(same | more)) & every, more & same & every
     return edits
@@ -276,7 +279,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         most = max_edits(len(a))
         # An edit changes three sequences of three words at most.
         if (abs(len(a) - len(b)) <= most and max(len(triples - others), len(others - triples)) <= 3 * most
-                and (n := word_edits(a, b)) <= most):
+                and (n := word_edits(a, b, most)) <= most):
             return n
 
     for batch in batches:

@@ -181,6 +181,7 @@ def test_word_edits_match_the_distance_table():
     for _ in range(500):
         a, b = (rng.choices("abcd", k=rng.randrange(12)) for _ in range(2))
         assert lines.word_edits(a, b) == _edits(a, b)
+        assert all(min(lines.word_edits(a, b, most), most + 1) == min(_edits(a, b), most + 1) for most in range(5))
 
 
 def test_short_lines_go_when_they_repeat(spark):
