@@ -97,6 +97,21 @@ def test_neighbours_exact_and_smote_segments(spark):
                    for p in minority for q in minority if not np.array_equal(p, q))
 
 
+def test_neighbours_in_a_dense_cluster_cost_no_pairs(spark):
+    rng = np.random.default_rng(21)
+    # Made-up points: nearly all lie in a spot far smaller than the distance between the others.
+    pts = np.concatenate([0.5 + rng.random((6000, 3)) / 1e6, rng.random((40, 3))])
+    df = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(pts)], "k long, a double, b double, c double")
+    got = {}
+    for r in nearest_neighbours(df, "k", ["a", "b", "c"], k=5).collect():
+        got.setdefault(r.k, {})[r["rank"]] = r.nbr
+    assert len(got) == len(pts)
+    for i in [*range(0, 6000, 50), *range(6000, 6040)]:
+        d = np.sqrt(((pts - pts[i]) ** 2).sum(1))
+        d[i] = np.inf
+        assert [got[i][r] for r in range(1, 6)] == np.lexsort((np.arange(len(pts)), d))[:5].tolist()
+
+
 def test_neighbours_with_heavy_duplicates(spark):
     rng = np.random.default_rng(13)
     pts = [(0.5, 0.5)] * 30 + [(0.5, 0.5)] * 0 + [tuple(p) for p in rng.random((25, 2)).round(3)]
