@@ -65,6 +65,19 @@ def test_unseen_rows_are_ranked_well_in_any_number_of_tasks(spark, monkeypatch):
     assert auc(shared) == pytest.approx(auc(alone), abs=0.05)
 
 
+def test_a_fit_over_blocks_takes_the_same_splits_in_little_time(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    values = rng.integers(0, 9, size=(900, 40))
+    rows = table(spark, values, values[:, 3] * values[:, 7] + rng.integers(0, 20, 900) > 25)
+    names, settings = [f"x{i}" for i in range(40)], [Boosting(12, 3, row_share=0.8)]
+    [(alone, _)] = fit_boosted(rows, names, settings)
+    for name, size in (("TASK_ROWS", 300), ("BLOCK_ROWS", 300), ("SLICE_ROWS", 50), ("SUBTRACT_ROWS", 1)):
+        monkeypatch.setattr(boosting, name, size)
+    [(spread, seconds)] = fit_boosted(rows, names, settings)
+    assert [(t.feature, t.threshold) for t in spread.trees] == [(t.feature, t.threshold) for t in alone.trees]
+    assert seconds < 36  # one second for each level of a tree
+
+
 def test_stages_equal_shorter_fits(spark):
     rows = table(spark, [[i % 7, i % 11] for i in range(100)], [i % 7 > 3 for i in range(100)])
     [(long, _), (short, _)] = fit_boosted(rows, ["a", "b"], [Boosting(9, 2, row_share=0.7), Boosting(4, 2, row_share=0.7)])
