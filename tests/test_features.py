@@ -74,3 +74,13 @@ def test_features_same_alone_in_batch_and_after_reload(spark, small, tmp_path):
     assert alone.asDict() == together.asDict()
     assert batch.select([F.count_if(F.col(f"`{c}`").isNull()).alias(str(i))
                          for i, c in enumerate(build.columns)]).first() == tuple([0] * len(build.columns))
+
+
+def test_indicators_of_many_levels_are_spread_over_rows(spark):
+    train = spark.createDataFrame([(i, f"a{i:04}", f"b{i % 7}") for i in range(900)], "k long, x string, y string")
+    fitted = fx.OneHotDropFirst.fit(train, ["x", "y"])
+    rows = spark.createDataFrame([(1, "a0005", None), (2, "new", "b3")], "k long, x string, y string")
+    long = fitted.long(rows, "k")
+    assert long.groupBy("k", "source_column").count().where("count = if(source_column = 'x', 899, 6)").count() == 4
+    assert sorted(tuple(r) for r in long.where("value = 1").collect()) == [(1, "x", "x_a0005", 1.0), (2, "y", "y_b3", 1.0)]
+    assert long.where("value not in (0, 1)").isEmpty()
