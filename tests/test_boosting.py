@@ -78,6 +78,21 @@ def test_a_fit_over_blocks_takes_the_same_splits_in_little_time(spark, monkeypat
     assert seconds < 36  # one second for each level of a tree
 
 
+def test_features_in_packs_have_the_same_sums():
+    rng = np.random.default_rng(3)
+    bins = np.stack([rng.choice([0, 31], 5000) if i % 3 else rng.integers(0, 32, 5000) for i in range(30)] + [np.zeros(5000)]).astype(np.uint8)
+    rows = boosting.Rows(bins, rng.integers(0, 2, 5000).astype(float), np.arange(5000, dtype=np.uint64), rng.normal(size=5000))
+    packs = boosting.packs_of(bins)
+    # Ten features with all bins fill five packs; twenty with two bins and one that never varies need two.
+    assert len(packs) == 7
+    packed = boosting.PackedRows(bins, rows.labels, rows.numbers, rows.margin, packs)
+    tree = boosting.Splits(*map(np.array, ([0, -1, -1], [9, 0, 0], [1, -1, -1], [0.0] * 3)))
+    for nodes in ([1], [1, 2]):
+        for features in (np.arange(31), np.array([0, 1, 2, 9, 28])):
+            wanted = Boosting(row_share=0.8), 4, tree, nodes, features
+            assert packed.sums(*wanted) == pytest.approx(rows.sums(*wanted), abs=1e-9)
+
+
 def test_stages_equal_shorter_fits(spark):
     rows = table(spark, [[i % 7, i % 11] for i in range(100)], [i % 7 > 3 for i in range(100)])
     [(long, _), (short, _)] = fit_boosted(rows, ["a", "b"], [Boosting(9, 2, row_share=0.7), Boosting(4, 2, row_share=0.7)])
