@@ -34,8 +34,10 @@ SHORT_WORDS = 2 * RUN_WORDS
 BROADCAST_LINES = 1_000_000
 #: Keys travel in packs, one per value of their first bits: ten, and more beyond so many words a pack.
 PACK_BITS, PACK_WORDS = 10, 1 << 23
-#: Each word flips one of 256 bits of its line's sketch, so that an edit changes two at most.
+#: Each word flips one of 256 bits of its line's sketch, and another one each time that it repeats. An edit changes two at most.
 SKETCH = ["bits0", "bits1", "bits2", "bits3"]
+#: Lines with more words than that sketch has bits get a second one of so many bits.
+LONG_WORDS, LONG_BITS = 64 * len(SKETCH), 2048
 #: Characters that are split and hashed at a time; longer texts go alone.
 CHARS = 1 << 19
 #: Which characters are white space; none lies above U+3000.
@@ -123,11 +125,31 @@ def deletion_keys(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     return np.append(without[inside], total[:, -1]), np.append(np.nonzero(inside)[0], np.arange(len(sizes)))
 
 
-def sketches(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Four whole numbers per line: which of 256 kinds of words it has an odd number of."""
-    kinds = np.repeat(np.arange(len(sizes)), sizes) * 256 + (hashes >> np.uint64(56)).astype(np.int64)
-    odd = np.bincount(kinds, minlength=256 * len(sizes)) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, 4)
+def word_marks(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(mark, line) per word; a word's mark also depends on how often its line has had it before."""
+    line = np.repeat(np.arange(len(sizes)), sizes)
+    pairs = hashes + _mixed(line.astype(np.uint64))
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    begins = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)])
+    before = np.arange(len(pairs)) - np.repeat(begins, np.diff(begins, append=len(pairs)))
+    return _mixed(hashes[order] + _mixed(before.astype(np.uint64))), line[order]
+
+
+def sketches(marks: np.ndarray, line: np.ndarray, lines: int, bits: int) -> np.ndarray:
+    """So many bits per line, as whole numbers: which kinds of marks it has an odd number of."""
+    kinds = line * bits + (marks % np.uint64(1 << 32) * np.uint64(bits) >> np.uint64(32)).astype(np.int64)
+    odd = np.bincount(kinds, minlength=bits * lines) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).reshape(-1, bits // 64)
+
+
+def long_sketches(marks: np.ndarray, line: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """The second sketch of long lines; other lines have an empty one."""
+    long = sizes > LONG_WORDS
+    ends = np.cumsum(long)
+    words = long[line]
+    bits = sketches(marks[words], ends[line[words]] - 1, int(long.sum()), LONG_BITS)
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends * (LONG_BITS // 64)).astype(np.int32)), pa.array(bits.ravel()))
 
 
 def line_keys(hashes: np.ndarray, sizes: np.ndarray, own: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,7 +178,7 @@ def line_keys(hashes: np.ndarray, sizes: np.ndarray, own: bool = False) -> tuple
 
 
 def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
-    """Return (id, version, line, digest, spare, words) and the sketch per line.
+    """Return (id, version, line, digest, spare, words) and the sketches per line.
 
     ``spare`` is the number of keys that a line need not look for; it is null
     for lines under ``min_words``.
@@ -171,15 +193,17 @@ def _line_places(docs: DataFrame, min_words: int) -> DataFrame:
             spare = np.bincount(owner[new], minlength=len(found.sizes)) - np.maximum(1, found.sizes // 10) - 1
             spare = np.where(found.sizes > SHORT_WORDS, np.maximum(0, spare), 0).astype(np.int32)
             row = pa.array(found.row)
+            marks, line = word_marks(found.hashes, found.sizes)
             yield pa.RecordBatch.from_arrays([
                 part.column(0).take(row), part.column(1).take(row), pa.array(found.number.astype(np.int32)),
                 pa.array(found.digest.view(np.int64)), pa.array(spare, mask=found.sizes < min_words),
-                pa.array(found.sizes.astype(np.int32)), *(pa.array(bits) for bits in sketches(found.hashes, found.sizes).T.copy())],
-                ["id", "version", "line", "digest", "spare", "words", *SKETCH])
+                pa.array(found.sizes.astype(np.int32)), long_sketches(marks, line, found.sizes),
+                *(pa.array(bits) for bits in sketches(marks, line, len(found.sizes), 64 * len(SKETCH)).T.copy())],
+                ["id", "version", "line", "digest", "spare", "words", "more_bits", *SKETCH])
 
     kind = docs.schema["id"].dataType.simpleString()
     return docs.mapInArrow(place, f"id {kind}, version long, line int, digest long, spare int, words int, "
-                                  f"{', '.join(f'{b} long' for b in SKETCH)}")
+                                  f"more_bits array<long>, {', '.join(f'{b} long' for b in SKETCH)}")
 
 
 def _shared_keys(docs: DataFrame, min_words: int, more_bits: int) -> DataFrame:
@@ -305,12 +329,15 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame
         "key", "digest", (F.col("looks") & (F.row_number().over(common_first) > F.col("spare"))).alias("chosen")), "line-keys")
     wanted = shared.filter("chosen").select("key").distinct()
     lines = stored(shared.join(wanted, "key", "left_semi").join(
-        firsts.select("digest", "first", "words", *SKETCH), "digest"), "key-lines")
+        firsts.select("digest", "first", "words", "more_bits", *SKETCH), "digest"), "key-lines")
     looking = lines.filter("chosen").alias("x")
     place = firsts.schema["first"].dataType.simpleString()
     most = "greatest(1, x.words div 10)"
     changed = " + ".join(f"bit_count(x.{b} ^ y.{b})" for b in SKETCH)
-    possible = F.expr(f"x.key = y.key and y.first < x.first and abs(x.words - y.words) <= {most} and {changed} <= 2 * {most}")
+    # Null if only one of the lines is long.
+    more_changed = "aggregate(zip_with(x.more_bits, y.more_bits, (a, b) -> bit_count(a ^ b)), 0, (n, m) -> n + m)"
+    possible = F.expr(f"x.key = y.key and y.first < x.first and abs(x.words - y.words) <= {most} and {changed} <= 2 * {most} "
+                      f"and coalesce({more_changed}, 0) <= 2 * {most}")
 
     def pairs(looking: DataFrame, earlier: DataFrame) -> DataFrame:
         return stored(looking.join(earlier.alias("y"), possible).select(
@@ -324,7 +351,7 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_words: int) -> DataFrame
             _verified, f"digest long, near {place}, edits int")
         return stored(checked.groupBy("digest").agg(F.min(F.struct("near", "edits")).alias("e")).select("digest", "e.*"), "near-lines")
 
-    earliest = lines.groupBy("key").agg(F.min(F.struct("first", "digest", "words", *SKETCH)).alias("e")).select("key", "e.*")
+    earliest = lines.groupBy("key").agg(F.min(F.struct("first", "digest", "words", "more_bits", *SKETCH)).alias("e")).select("key", "e.*")
     settled = close(pairs(looking, earliest))
     return settled.union(close(pairs(looking.join(settled.select("digest"), "digest", "left_anti").alias("x"), lines)))
 
@@ -337,7 +364,7 @@ def _repeated(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> Da
     places = stored(_line_places(texts, min_words), "lines")
     here = F.struct("id", "version", "line")
     firsts = stored(places.groupBy("digest").agg(
-        F.min(here).alias("first"), F.max(here).alias("last"), *(F.max(c).alias(c) for c in ["spare", "words", *SKETCH])).withColumn(
+        F.min(here).alias("first"), F.max(here).alias("last"), *(F.max(c).alias(c) for c in ["spare", "words", "more_bits", *SKETCH])).withColumn(
         "repeated", F.col("first") != F.col("last")).drop("last"), "distinct-lines")
     near = _near_lines(texts, firsts, min_words)
     drops = firsts.select("digest", "first", "repeated").join(near, "digest", "left").filter("near is not null or repeated")

@@ -184,6 +184,26 @@ def test_word_edits_match_the_distance_table():
         assert all(min(lines.word_edits(a, b, most), most + 1) == min(_edits(a, b), most + 1) for most in range(5))
 
 
+def test_sketches_tell_lines_apart_that_repeat_each_word_or_are_long():
+    def sketch(*texts):
+        found = lines.split_lines(pa.array(texts))
+        marks = lines.word_marks(found.hashes, found.sizes)
+        long = [np.array(bits, np.int64) for bits in lines.long_sketches(*marks, found.sizes).to_pylist()]
+        return lines.sketches(*marks, len(texts), 256), long
+
+    def changed(a, b):
+        return int(np.bitwise_count((a ^ b).view(np.uint64)).sum())
+
+    # Word lists made up for the test.
+    (a, b), short = sketch(*(" ".join(f"{name}{i}" for i in range(20) for _ in range(4)) for name in "ab"))
+    assert changed(a, b) > 2 * lines.max_edits(80) and not len(short[0])
+    words = [f"w{i % 300}" for i in range(700)]
+    edited = [*words[:100], "new", *words[101:400], *words[401:], "more"]
+    plain, (first, near, other) = sketch(" ".join(words), " ".join(edited), " ".join(f"v{i}" for i in range(700)))
+    assert changed(first, other) > 2 * lines.max_edits(700)
+    assert changed(first, near) <= 6 and changed(plain[0], plain[1]) <= 6
+
+
 def test_short_lines_go_when_they_repeat(spark):
     docs = spark.createDataFrame([(1, "Contents\nfirst text"), (2, "contents\n\nsecond text")], "doc_id long, text string")
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()} == {
